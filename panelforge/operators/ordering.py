@@ -30,6 +30,9 @@ def pin(df: DataFrame) -> DataFrame:
     The folder is the shared ``spark.checkpoint.dir`` of the cluster, so the
     result survives the loss of any executor.
     """
+    from panelforge.plans.workspace import shared_root
+
+    shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -36,6 +36,20 @@ def year_values(df: DataFrame, first: int | None = None, last: int | None = None
     return out
 
 
+def parse_years(
+    df: DataFrame, keep: Sequence[str], first: int | None = None, last: int | None = None
+) -> tuple[DataFrame, dict[int, Column]]:
+    """Project ``keep`` plus one parsed double column per year; return it and the year columns.
+
+    Parsing once into its own column means each cell's text is matched and
+    cast once, however many expressions read the value afterwards (Spark
+    does not inline a non-trivial expression that is read more than once).
+    """
+    values = year_values(df, first, last)
+    parsed = df.select(*[col(k) for k in keep], *[v.alias(f"__v{y}") for y, v in values.items()])
+    return parsed, {y: F.col(f"__v{y}") for y in values}
+
+
 def _cells(values: dict[int, Column]) -> Column:
     """Array of (year, value) structs in year order, missing values included."""
     return F.array(*[F.struct(F.lit(y).alias("year"), v.alias("value")) for y, v in sorted(values.items())])
@@ -51,14 +65,14 @@ def long_form(df: DataFrame, ids: Sequence[str]) -> DataFrame:
     Repeated input rows give repeated output rows; the row count equals
     the number of numeric cells.
     """
-    values = year_values(df)
-    return df.select(*[col(i) for i in ids], F.inline(_present(values)))
+    parsed, values = parse_years(df, ids)
+    return parsed.select(*[col(i) for i in ids], F.inline(_present(values)))
 
 
 def latest_value(df: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Per row with a value: latest_year, value, first_year and years_reported."""
-    arr = _present(year_values(df))
-    with_arr = df.select(*[col(k) for k in key], arr.alias("__v")).where(F.size("__v") > 0)
+    parsed, values = parse_years(df, key)
+    with_arr = parsed.select(*[col(k) for k in key], _present(values).alias("__v")).where(F.size("__v") > 0)
     return with_arr.select(
         *[col(k) for k in key],
         F.element_at("__v", -1)["year"].cast("int").alias("latest_year"),
@@ -73,7 +87,7 @@ def year_over_year(df: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame:
 
     ``pct_change`` is null when the previous value is 0.
     """
-    values = year_values(df)
+    parsed, values = parse_years(df, key)
     steps = []
     for y in sorted(values):
         if y - 1 not in values:
@@ -91,12 +105,12 @@ def year_over_year(df: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame:
             )
         )
     present = F.filter(F.array(*steps), lambda s: s.isNotNull())
-    return df.select(*[col(k) for k in key], F.inline(present))
+    return parsed.select(*[col(k) for k in key], F.inline(present))
 
 
 def rolling_mean(df: DataFrame, span: int = 3, key: Sequence[str] = SERIES_KEY, out: str = "mean3") -> DataFrame:
     """Per row and year y whose ``span`` years ending at y all have values: their mean."""
-    values = year_values(df)
+    parsed, values = parse_years(df, key)
     means = []
     for y in sorted(values):
         years = [y - k for k in range(span - 1, -1, -1)]
@@ -108,41 +122,44 @@ def rolling_mean(df: DataFrame, span: int = 3, key: Sequence[str] = SERIES_KEY,
             F.when(complete, F.struct(F.lit(y).alias("year"), (reduce(add, cells) / F.lit(float(span))).alias(out)))
         )
     present = F.filter(F.array(*means), lambda s: s.isNotNull())
-    return df.select(*[col(k) for k in key], F.inline(present))
+    return parsed.select(*[col(k) for k in key], F.inline(present))
 
 
-def linear_trend(values: dict[int, Column]) -> dict[str, Column]:
-    """Least-squares line of value against year over the present values of one row.
+def linear_trend(df: DataFrame, keep: Sequence[str], first: int, last: int) -> DataFrame:
+    """Least-squares line of value against year over the present values of each row.
 
-    Returns n, slope, and mean_year/mean_value (the line passes through
-    them). Computed in centred form for numerical stability.
+    Returns ``keep`` plus n, slope, mean_year and mean_value (the line passes
+    through the means). Computed in centred form for numerical stability,
+    one projection per stage so no sub-expression is evaluated twice.
     """
+    parsed, values = parse_years(df, keep, first, last)
+    vcols = [v for _, v in sorted(values.items())]
     present = {y: v.isNotNull() for y, v in values.items()}
     n = reduce(add, [F.when(p, 1).otherwise(0) for p in present.values()])
     sum_x = reduce(add, [F.when(present[y], F.lit(float(y))).otherwise(0.0) for y in values])
     sum_y = reduce(add, [F.coalesce(v, F.lit(0.0)) for v in values.values()])
-    mean_x = F.try_divide(sum_x, n)
-    mean_y = F.try_divide(sum_y, n)
-    sxy = reduce(
-        add,
-        [F.when(present[y], (F.lit(float(y)) - mean_x) * (v - mean_y)).otherwise(0.0) for y, v in values.items()],
+    sums = parsed.select(*[col(k) for k in keep], *vcols, n.alias("n"), sum_x.alias("__sx"), sum_y.alias("__sy"))
+    centred = sums.select(
+        *[col(k) for k in keep],
+        *vcols,
+        "n",
+        F.try_divide(F.col("__sx"), F.col("n")).alias("mean_year"),
+        F.try_divide(F.col("__sy"), F.col("n")).alias("mean_value"),
     )
-    sxx = reduce(
-        add, [F.when(present[y], (F.lit(float(y)) - mean_x) * (F.lit(float(y)) - mean_x)).otherwise(0.0) for y in values]
-    )
-    return {"n": n, "slope": F.try_divide(sxy, sxx), "mean_year": mean_x, "mean_value": mean_y}
+    mx, my = F.col("mean_year"), F.col("mean_value")
+    sxy = reduce(add, [F.when(present[y], (F.lit(float(y)) - mx) * (v - my)).otherwise(0.0) for y, v in values.items()])
+    sxx = reduce(add, [F.when(present[y], (F.lit(float(y)) - mx) * (F.lit(float(y)) - mx)).otherwise(0.0) for y in values])
+    return centred.select(*[col(k) for k in keep], "n", F.try_divide(sxy, sxx).alias("slope"), "mean_year", "mean_value")
 
 
 def trend_slope(
     df: DataFrame, first: int = 2013, last: int = 2022, min_years: int = 2, key: Sequence[str] = SERIES_KEY
 ) -> DataFrame:
     """Per row with at least ``min_years`` values in [first, last]: n_years, slope, level at ``first``."""
-    t = linear_trend(year_values(df, first, last))
-    level = t["mean_value"] + t["slope"] * (F.lit(float(first)) - t["mean_year"])
-    return (
-        df.select(*[col(k) for k in key], t["n"].alias("n_years"), t["slope"].alias("slope"), level.alias(f"level_{first}"))
-        .where(F.col("n_years") >= min_years)
-        .withColumn("n_years", F.col("n_years").cast("int"))
+    t = linear_trend(df, key, first, last)
+    level = F.col("mean_value") + F.col("slope") * (F.lit(float(first)) - F.col("mean_year"))
+    return t.where(F.col("n") >= min_years).select(
+        *[col(k) for k in key], F.col("n").cast("int").alias("n_years"), "slope", level.alias(f"level_{first}")
     )
 
 
@@ -155,26 +172,24 @@ def trend_forecast(
     key: Sequence[str] = ("country_name",),
 ) -> DataFrame:
     """Per row with at least ``min_years`` values in [first, last]: slope and the line at ``horizons``."""
-    t = linear_trend(year_values(df, first, last))
+    t = linear_trend(df, key, first, last)
     projections = [
-        (t["mean_value"] + t["slope"] * (F.lit(float(h)) - t["mean_year"])).alias(f"forecast_{h}") for h in horizons
+        (F.col("mean_value") + F.col("slope") * (F.lit(float(h)) - F.col("mean_year"))).alias(f"forecast_{h}")
+        for h in horizons
     ]
-    return (
-        df.select(*[col(k) for k in key], t["n"].cast("int").alias("n_years"), t["slope"].alias("slope"), *projections)
-        .where(F.col("n_years") >= min_years)
+    return t.where(F.col("n") >= min_years).select(
+        *[col(k) for k in key], F.col("n").cast("int").alias("n_years"), "slope", *projections
     )
 
 
 def growth_rate(df: DataFrame, start: int = 2013, end: int = 2023, key: str = "country_name") -> DataFrame:
     """Average annual growth between two years, for rows positive in both."""
     values = year_values(df, start, end)
-    a, b = values[start], values[end]
-    return df.select(
-        col(key),
-        a.alias(f"pop_{start}"),
-        b.alias(f"pop_{end}"),
-        (F.pow(F.try_divide(b, a), F.lit(1.0 / (end - start))) - F.lit(1.0)).alias("annual_growth"),
-    ).where((F.col(f"pop_{start}") > 0) & (F.col(f"pop_{end}") > 0))
+    ends = df.select(col(key), values[start].alias(f"pop_{start}"), values[end].alias(f"pop_{end}"))
+    a, b = F.col(f"pop_{start}"), F.col(f"pop_{end}")
+    return ends.where((a > 0) & (b > 0)).select(
+        col(key), a, b, (F.pow(F.try_divide(b, a), F.lit(1.0 / (end - start))) - F.lit(1.0)).alias("annual_growth")
+    )
 
 
 def interpolate_gaps(df: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame:
@@ -187,7 +202,8 @@ def interpolate_gaps(df: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFram
     window adds no shuffle.
     """
     key = list(key)
-    cells = df.select(*[col(k) for k in key], F.inline(_cells(year_values(df))))
+    parsed, values = parse_years(df, key)
+    cells = parsed.select(*[col(k) for k in key], F.inline(_cells(values)))
     by_year = Window.partitionBy(*[col(k) for k in key]).orderBy("year")
     before = by_year.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after = by_year.rowsBetween(Window.currentRow, Window.unboundedFollowing)
@@ -211,14 +227,15 @@ def interpolate_gaps(df: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFram
 
 def unit_slips(df: DataFrame, factor: float = 100.0, min_values: int = 3, key: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Cells above ``factor`` times their row's median (rows with ``min_values`` values, median > 0)."""
-    values = year_values(df)
+    parsed, values = parse_years(df, key)
     present = _present(values)
-    sorted_values = F.array_sort(F.transform(present, lambda c: c["value"]))
+    arrays = parsed.select(*[col(k) for k in key], present.alias("__v"))
+    sorted_values = F.array_sort(F.transform("__v", lambda c: c["value"]))
     n = F.size(sorted_values)
     mid = F.element_at(sorted_values, (F.floor(n / 2) + 1).cast("int"))
     low_mid = F.element_at(sorted_values, F.floor(n / 2).cast("int"))
     median = F.when(n % 2 == 1, mid).otherwise((low_mid + mid) / 2.0)
-    rows = df.select(*[col(k) for k in key], present.alias("__v"), n.alias("__n"), median.alias("row_median"))
+    rows = arrays.select(*[col(k) for k in key], "__v", F.size("__v").alias("__n"), median.alias("row_median"))
     rows = rows.where((F.col("__n") >= min_values) & (F.col("row_median") > 0))
     slips = F.filter("__v", lambda c: c["value"] > F.lit(factor) * F.col("row_median"))
     return rows.select(*[col(k) for k in key], "row_median", F.inline(slips)).select(
@@ -236,9 +253,9 @@ def year_coverage(df: DataFrame, indicator: str = "indicator_name") -> DataFrame
     One aggregation grouped by indicator with one counter per year; partial
     aggregation keeps a very common indicator cheap.
     """
-    values = year_values(df)
+    parsed, values = parse_years(df, [indicator])
     years = sorted(values)
-    agg = df.groupBy(col(indicator)).agg(
+    agg = parsed.groupBy(col(indicator)).agg(
         F.count(F.lit(1)).alias("rows"), *[F.count(values[y]).alias(f"__r{y}") for y in years]
     )
     cells = F.array(*[F.struct(F.lit(y).alias("year"), F.col(f"__r{y}").alias("reported")) for y in years])

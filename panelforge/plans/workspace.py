@@ -9,6 +9,7 @@ executor loss. The folder is read from the session, never invented here.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -19,12 +20,24 @@ class WorkspaceError(RuntimeError):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when none is configured."""
+    """The session's shared checkpoint folder.
+
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    When neither is set and Spark runs in local mode, where every executor
+    is a thread of this one machine, a fresh local folder is created and
+    set as the checkpoint folder. On a cluster an unset folder is an error.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
     if not root:
-        raise WorkspaceError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+        if not sc.master.startswith("local"):
+            raise WorkspaceError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from panelforge.functions.names import col
 from panelforge.operators import filters, means, ordering, pairs
 from panelforge.operators import profile as prof
-from panelforge.plans import zones
+from panelforge.plans import sqlparts, zones
 from panelforge.plans.presets import (
     DEFAULT_SPEC,
     ENTITY,
@@ -208,7 +208,7 @@ def column_info(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, deviation, min, quartiles and max of every numeric refined column."""
-    return prof.describe_numeric(ordering.pin(refined_frame(spark, tables_dir)))
+    return prof.describe_numeric(ordering.pin(refined_frame(spark, tables_dir))).drop("position")
 
 
 def describe_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,3 +242,154 @@ def measure_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = to_json_records(refined, key=REFINED_KEY)
     write_json_lines(records.select("record"), Workspace.for_tables(spark, tables_dir).path("refined_json"))
     return records
+
+
+# --- reference SQL (DuckDB, over views named after the input tables) ------------
+
+_T = sqlparts.with_ctes(sqlparts.TRUSTED_CTE)
+_V = sqlparts.with_ctes(sqlparts.TRUSTED_CTE, sqlparts.VALIDATED_CTE)
+_R = sqlparts.with_ctes(sqlparts.TRUSTED_CTE, sqlparts.VALIDATED_CTE, sqlparts.REFINED_CTE)
+_LE_TOTAL = sqlparts.ident(measure_name(LIFE_EXPECTANCY_TOTAL))
+_MEAN_COLS = [sqlparts.ident(str(y)) for y in sqlparts.MEAN_YEARS]
+_PRESENT_N = "(" + " + ".join(f"(CASE WHEN {c} IS NULL THEN 0 ELSE 1 END)" for c in _MEAN_COLS) + ")"
+_PRESENT_SUM = "(" + " + ".join(f"coalesce({c}, 0.0)" for c in _MEAN_COLS) + ")"
+_STRICT = sqlparts.strict_mean(sqlparts.MEAN_YEARS)
+_REFINED_MEASURES = [measure_name(n) for n in sorted(STUDY_INDICATORS)]
+_REFINED_COLUMNS = [(0, REFINED_KEY, "string")] + [(i + 1, m, "float") for i, m in enumerate(_REFINED_MEASURES)]
+
+LIFE_EXPECTANCY_BELOW_70_SQL = _R + f'SELECT "Country", {_LE_TOTAL} FROM refined WHERE {_LE_TOTAL} < 70'
+
+REFINE_COUNTRY_AVERAGES_SQL = _R + "SELECT * FROM refined"
+
+SELECT_STUDY_WINDOW_SQL = (
+    "SELECT country_name, indicator_name, "
+    + ", ".join(f"{sqlparts.num(f'y{y}')} AS {sqlparts.ident(str(y))}" for y in sqlparts.TRUSTED_YEARS)
+    + " FROM panel"
+)
+
+FILTER_STUDY_INDICATORS_SQL = (
+    "SELECT country_name, country_code, indicator_name, indicator_code, "
+    + ", ".join(f"y{y} AS {sqlparts.ident(str(y))}" for y in sqlparts.YEARS)
+    + f" FROM panel WHERE indicator_name IN ({sqlparts.STUDY_LIST})"
+)
+
+CLEAN_PANEL_TO_TRUSTED_SQL = _T + "SELECT * FROM trusted"
+
+DISTINCT_INDICATORS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY indicator_name) - 1 AS INTEGER) AS position, indicator_name "
+    "FROM (SELECT DISTINCT indicator_name FROM panel WHERE indicator_name IS NOT NULL)"
+)
+
+DISTINCT_ENTITIES_SQL = _T + "SELECT DISTINCT country_name FROM trusted WHERE country_name IS NOT NULL"
+
+ENTITY_SLICE_SQL = _T + f"SELECT * FROM trusted WHERE country_name = {sqlparts.lit(DEFAULT_ENTITY)}"
+
+SORT_PANEL_BY_INDICATOR_SQL = _T + "SELECT * FROM trusted ORDER BY indicator_name ASC, country_name ASC NULLS FIRST"
+
+PERIOD_MEAN_STRICT_SQL = _T + f"SELECT country_name, indicator_name, {_STRICT} AS avg FROM trusted"
+
+PERIOD_MEAN_SKIP_MISSING_SQL = _T + (
+    f"SELECT country_name, indicator_name, CAST({_PRESENT_N} AS INTEGER) AS n_years, "
+    f"CASE WHEN {_PRESENT_N} > 0 THEN {_PRESENT_SUM} / {_PRESENT_N} END AS avg FROM trusted"
+)
+
+PERIOD_MEAN_INCLUDE_LAST_SQL = _T + (
+    f"SELECT country_name, indicator_name, {sqlparts.strict_mean(sqlparts.TRUSTED_YEARS)} AS avg FROM trusted"
+)
+
+FILL_MISSING_AVERAGES_SQL = _T + f"SELECT country_name, indicator_name, coalesce({_STRICT}, 0.0) AS avg FROM trusted"
+
+NARROW_TO_FLOAT_SQL = _T + (
+    f"SELECT country_name, indicator_name, CAST(coalesce({_STRICT}, 0.0) AS FLOAT) AS avg FROM trusted"
+)
+
+PANEL_QUARANTINE_SQL = _T + (
+    ", conflicts AS (SELECT country_name, indicator_name FROM (SELECT DISTINCT * FROM trusted WHERE country_name IS NOT NULL) "
+    "GROUP BY country_name, indicator_name HAVING count(*) > 1), "
+    "flagged AS (SELECT t.*, CASE WHEN t.country_name IS NULL THEN 'null_country' "
+    "WHEN c.country_name IS NOT NULL THEN 'conflicting_pair' END AS reason FROM trusted t LEFT JOIN conflicts c "
+    "ON t.country_name = c.country_name AND t.indicator_name = c.indicator_name) "
+    "SELECT *, count(*) AS copies FROM flagged WHERE reason IS NOT NULL GROUP BY ALL"
+)
+
+ZEROED_AVERAGES_AUDIT_SQL = _V + (
+    f"SELECT country_name, indicator_name, CAST({len(_MEAN_COLS)} - {_PRESENT_N} AS INTEGER) AS missing_years, "
+    f"CASE WHEN {_PRESENT_N} > 0 THEN {_PRESENT_SUM} / {_PRESENT_N} END AS present_mean "
+    f"FROM validated WHERE {_PRESENT_N} < {len(_MEAN_COLS)}"
+)
+
+ENTITY_WINDOW_COVERAGE_SQL = _V + (
+    f"SELECT country_name, CAST(count_if({_PRESENT_N} = {len(_MEAN_COLS)}) AS INTEGER) AS complete, "
+    f"CAST(count_if({_PRESENT_N} > 0 AND {_PRESENT_N} < {len(_MEAN_COLS)}) AS INTEGER) AS partial, "
+    f"CAST(count_if({_PRESENT_N} = 0) AS INTEGER) AS empty, "
+    f"CAST({len(STUDY_INDICATORS)} - count(*) AS INTEGER) AS absent FROM validated GROUP BY country_name"
+)
+
+TABLE_SHAPE_SQL = _R + (
+    "SELECT count(*) AS row_count, CAST(1 + (SELECT count(DISTINCT indicator_name) FROM trusted) AS INTEGER) AS column_count "
+    "FROM refined"
+)
+
+COLUMN_INFO_SQL = _R + " UNION ALL ".join(
+    f"SELECT CAST({i} AS INTEGER) AS position, {sqlparts.lit(n)} AS column_name, {sqlparts.lit(t)} AS data_type, "
+    f"count({sqlparts.ident(n)}) AS non_null FROM refined"
+    for i, n, t in _REFINED_COLUMNS
+)
+
+
+def _numeric_stats(name: str) -> str:
+    x = f"CAST({sqlparts.ident(name)} AS DOUBLE)"
+    return (
+        f"count({x}) AS count, avg({x}) AS mean, stddev_samp({x}) AS std, min({x}) AS min, "
+        f"quantile_cont({x}, 0.25) AS p25, quantile_cont({x}, 0.5) AS p50, quantile_cont({x}, 0.75) AS p75, "
+        f"max({x}) AS max"
+    )
+
+
+DESCRIBE_NUMERIC_SQL = _R + " UNION ALL ".join(
+    f"SELECT {sqlparts.lit(m)} AS column_name, {_numeric_stats(m)} FROM refined" for m in _REFINED_MEASURES
+)
+
+_TOP_COUNTRY = '(SELECT "Country" FROM refined WHERE "Country" IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 ASC LIMIT 1)'
+_TOP_FREQ = '(SELECT count(*) FROM refined WHERE "Country" IS NOT NULL GROUP BY "Country" ORDER BY count(*) DESC, "Country" ASC LIMIT 1)'
+
+DESCRIBE_CATEGORICAL_SQL = _R + (
+    f"""SELECT 'Country' AS column_name, count("Country") AS count, count(DISTINCT "Country") AS "unique", """
+    f"{_TOP_COUNTRY} AS top, {_TOP_FREQ} AS freq FROM refined"
+)
+
+DISTINCT_VALUE_COUNTS_SQL = _R + " UNION ALL ".join(
+    f"SELECT {sqlparts.lit(n)} AS column_name, count(DISTINCT {sqlparts.ident(n)}) AS distinct_values, "
+    f"count(DISTINCT {sqlparts.ident(n)}) > 1 AS more_than_one FROM refined"
+    for _, n, _ in _REFINED_COLUMNS
+)
+
+REFINED_PROFILE_SQL = _R + " UNION ALL ".join(
+    [
+        f"SELECT CAST(0 AS INTEGER) AS position, 'Country' AS column_name, 'string' AS data_type, count(*) AS table_rows, "
+        f'count("Country") AS non_null, count(DISTINCT "Country") AS distinct_values, '
+        "CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS std, CAST(NULL AS DOUBLE) AS min, CAST(NULL AS DOUBLE) AS p25, "
+        "CAST(NULL AS DOUBLE) AS p50, CAST(NULL AS DOUBLE) AS p75, CAST(NULL AS DOUBLE) AS max, "
+        f"{_TOP_COUNTRY} AS top, {_TOP_FREQ} AS top_freq FROM refined"
+    ]
+    + [
+        f"SELECT CAST({i} AS INTEGER), {sqlparts.lit(m)}, 'float', count(*), count({sqlparts.ident(m)}), "
+        f"count(DISTINCT {sqlparts.ident(m)}), "
+        + ", ".join(
+            f"{agg}(CAST({sqlparts.ident(m)} AS DOUBLE){extra})"
+            for agg, extra in [
+                ("avg", ""),
+                ("stddev_samp", ""),
+                ("min", ""),
+                ("quantile_cont", ", 0.25"),
+                ("quantile_cont", ", 0.5"),
+                ("quantile_cont", ", 0.75"),
+                ("max", ""),
+            ]
+        )
+        + ", CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT) FROM refined"
+        for i, _, m in [(i, None, m) for i, m, t in _REFINED_COLUMNS if t == "float"]
+    ]
+)
+
+SELECT_CATEGORICAL_COLUMNS_SQL = _R + 'SELECT "Country" FROM refined'

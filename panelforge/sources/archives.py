@@ -10,27 +10,38 @@ to Spark, and nothing reaches the driver.
 
 Members are written to a temporary name and then moved into place, so a
 task that is retried after an executor loss rewrites the same files.
+
+The executor functions use only the standard library, pandas and pyarrow,
+so this module is shipped to the Python workers by value: the package does
+not have to be installed on the executors.
 """
 
 from __future__ import annotations
 
 import io
 import posixpath
+import sys
 import uuid
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MANIFEST_SCHEMA = "archive string, member string, dest string, bytes bigint, ok boolean, error string"
+# Columns of Spark's binaryFile source, declared so file streams need no inference.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 VALIDITY_SCHEMA = "path string, opens boolean, has_panel boolean, unsafe_members int"
 
 # Name of the panel member inside a release archive.
 PANEL_MEMBER = "IndicatorsData.csv"
 
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def snapshot_id(path: Column) -> Column:
     """Snapshot id of an archive path: the text after ``snapshot=`` up to the next ``/``."""
     return F.nullif(F.regexp_extract(path, r"snapshot=([^/]*)", 1), F.lit(""))
