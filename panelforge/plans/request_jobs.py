@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelforge.operators import lookup, requests
-from panelforge.plans.presets import REFINED_KEY
+from panelforge.operators.lookup import GREETING_ROUTE, LISTING_ROUTE, MEASURE_ROUTE
+from panelforge.plans import sqlparts
+from panelforge.plans.presets import REFINED_KEY, STUDY_INDICATORS, measure_name
 from panelforge.plans.zone_jobs import refined_zone
 from panelforge.sources.tables import TableSet
 
@@ -39,3 +41,54 @@ def unresolved_requests_by_day(spark: SparkSession, tables_dir: str) -> DataFram
 def approx_request_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lookup parameters (stripped, lower-cased) with at least 5% of the requests."""
     return requests.heavy_hitters(TableSet(spark, tables_dir).api_requests(), 0.05)
+
+
+# --- reference SQL (DuckDB, over views named after the input tables) ------------
+
+# Unicode white space, as the lookup strips it from both sides of a name.
+_SPACE = "[\\x{0009}-\\x{000D}\\x{0020}\\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+_NORM = f"lower(regexp_replace(column_param, '^{_SPACE}+|{_SPACE}+$', '', 'g'))"
+_COLUMNS = [REFINED_KEY] + [measure_name(n) for n in sorted(STUDY_INDICATORS)]
+
+RESOLVE_MEASURE_REQUESTS_SQL = (
+    "WITH cols(pos, norm, stored) AS (VALUES "
+    + ", ".join(f"({i}, {sqlparts.lit(c.strip().lower())}, {sqlparts.lit(c)})" for i, c in enumerate(_COLUMNS))
+    + "), reqs AS (SELECT DISTINCT * FROM api_requests), "
+    f"matched AS (SELECT r.*, (SELECT stored FROM cols WHERE cols.norm = {_NORM} ORDER BY pos LIMIT 1) AS m FROM reqs r), "
+    "outcomes AS (SELECT request_id, received_at, route, CASE "
+    f"WHEN route = {sqlparts.lit(GREETING_ROUTE)} THEN 'greeting' WHEN route = {sqlparts.lit(LISTING_ROUTE)} THEN 'listing' "
+    f"WHEN route <> {sqlparts.lit(MEASURE_ROUTE)} THEN 'unknown_route' "
+    "WHEN column_param IS NULL OR column_param = '' THEN 'missing' WHEN m IS NULL THEN 'not_found' "
+    f"WHEN m = {sqlparts.lit(REFINED_KEY)} THEN 'key_column' ELSE 'ok' END AS outcome, m FROM matched) "
+    "SELECT request_id, received_at, route, outcome, CASE WHEN outcome = 'ok' THEN m END AS measure FROM outcomes"
+)
+
+_RESOLVED = RESOLVE_MEASURE_REQUESTS_SQL.replace(
+    "SELECT request_id, received_at, route, outcome, CASE WHEN outcome = 'ok' THEN m END AS measure FROM outcomes",
+    ", resolved AS (SELECT request_id, received_at, route, outcome, CASE WHEN outcome = 'ok' THEN m END AS measure "
+    "FROM outcomes) ",
+)
+
+TOP_REQUESTED_MEASURES_SQL = _RESOLVED + (
+    "SELECT measure, requests, rnk AS rank FROM (SELECT measure, count(*) AS requests, "
+    "CAST(rank() OVER (ORDER BY count(*) DESC) AS INTEGER) AS rnk FROM resolved WHERE outcome = 'ok' GROUP BY measure) "
+    "WHERE rnk <= 3"
+)
+
+UNRESOLVED_REQUESTS_BY_DAY_SQL = _RESOLVED + (
+    "SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, outcome, count(*) AS requests FROM resolved "
+    "WHERE outcome IN ('missing', 'key_column', 'not_found') GROUP BY 1, 2"
+)
+
+APPROX_REQUEST_HEAVY_HITTERS_SQL = (
+    f"WITH p AS (SELECT {_NORM} AS param FROM (SELECT DISTINCT * FROM api_requests) "
+    f"WHERE route = {sqlparts.lit(MEASURE_ROUTE)} AND column_param IS NOT NULL) "
+    "SELECT param, count(*) / (SELECT count(*) FROM p) AS estimated_share FROM p GROUP BY param "
+    "HAVING count(*) / (SELECT count(*) FROM p) >= 0.05"
+)
+
+AVAILABLE_DATA_COLUMNS_SQL = (
+    sqlparts.with_ctes(sqlparts.TRUSTED_CTE)
+    + "SELECT CAST(row_number() OVER (ORDER BY indicator_name) - 1 AS INTEGER) AS position, 'Avg ' || indicator_name "
+    "AS column_name FROM (SELECT DISTINCT indicator_name FROM trusted)"
+)

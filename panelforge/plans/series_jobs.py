@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelforge.functions.names import col
 from panelforge.operators import pairs, series
+from panelforge.plans import sqlparts
 from panelforge.operators.metadata import name_variants
 from panelforge.operators.robust import trimmed_means
 from panelforge.plans.presets import ENTITY, INDICATOR, LIFE_EXPECTANCY_TOTAL, POPULATION, STUDY_INDICATORS
@@ -107,3 +108,98 @@ def approx_distinct_areas_per_indicator(spark: SparkSession, tables_dir: str) ->
         .groupBy(INDICATOR)
         .agg(F.approx_count_distinct("country_code", rsd=0.01).cast("bigint").alias("areas_estimate"))
     )
+
+
+# --- reference SQL (DuckDB, over views named after the input tables) ------------
+
+_C = sqlparts.with_ctes(sqlparts.CLEAN_CTE, sqlparts.CLEAN_LONG_CTE)
+_CELLS = sqlparts.with_ctes(sqlparts.CLEAN_CTE, sqlparts.CLEAN_CELLS_CTE)
+
+PANEL_LONG_FORM_SQL = (
+    "SELECT country_name, country_code, indicator_name, indicator_code, CAST(substr(yname, 2) AS INTEGER) AS year, "
+    f"{sqlparts.num('txt')} AS value FROM (UNPIVOT panel ON {sqlparts.year_list(sqlparts.YEARS)} INTO NAME yname VALUE txt) "
+    f"WHERE {sqlparts.num('txt')} IS NOT NULL"
+)
+
+LATEST_AVAILABLE_VALUE_SQL = _C + (
+    "SELECT country_name, indicator_name, CAST(max(year) AS INTEGER) AS latest_year, arg_max(value, year) AS value, "
+    "CAST(min(year) AS INTEGER) AS first_year, CAST(count(*) AS INTEGER) AS years_reported "
+    "FROM clean_long GROUP BY country_name, indicator_name"
+)
+
+YEAR_OVER_YEAR_CHANGE_SQL = _C + (
+    "SELECT a.country_name, a.indicator_name, a.year, a.value - b.value AS change, "
+    "CASE WHEN b.value <> 0 THEN 100.0 * (a.value - b.value) / b.value END AS pct_change "
+    "FROM clean_long a JOIN clean_long b ON a.country_name = b.country_name AND a.indicator_name = b.indicator_name "
+    "AND b.year = a.year - 1"
+)
+
+ROLLING_THREE_YEAR_MEAN_SQL = _C + (
+    "SELECT c.country_name, c.indicator_name, c.year, (a.value + b.value + c.value) / 3.0 AS mean3 "
+    "FROM clean_long c JOIN clean_long b ON b.country_name = c.country_name AND b.indicator_name = c.indicator_name "
+    "AND b.year = c.year - 1 JOIN clean_long a ON a.country_name = c.country_name AND a.indicator_name = c.indicator_name "
+    "AND a.year = c.year - 2"
+)
+
+INDICATOR_TREND_SLOPE_SQL = _C + (
+    "SELECT country_name, indicator_name, CAST(count(*) AS INTEGER) AS n_years, regr_slope(value, year) AS slope, "
+    "avg(value) - regr_slope(value, year) * (avg(year) - 2013) AS level_2013 "
+    "FROM clean_long WHERE year BETWEEN 2013 AND 2022 GROUP BY country_name, indicator_name HAVING count(*) >= 2"
+)
+
+LIFE_EXPECTANCY_TREND_FORECAST_SQL = _C + (
+    "SELECT country_name, CAST(count(*) AS INTEGER) AS n_years, regr_slope(value, year) AS slope, "
+    "avg(value) + regr_slope(value, year) * (2025 - avg(year)) AS forecast_2025, "
+    "avg(value) + regr_slope(value, year) * (2030 - avg(year)) AS forecast_2030 "
+    f"FROM clean_long WHERE year BETWEEN 2013 AND 2023 AND indicator_name = {sqlparts.lit(LIFE_EXPECTANCY_TOTAL)} "
+    "GROUP BY country_name HAVING count(*) >= 5"
+)
+
+POPULATION_GROWTH_RATE_SQL = sqlparts.with_ctes(sqlparts.CLEAN_CTE) + (
+    f"SELECT country_name, p13 AS pop_2013, p23 AS pop_2023, pow(p23 / p13, 0.1) - 1 AS annual_growth FROM "
+    f"(SELECT country_name, {sqlparts.num('y2013')} AS p13, {sqlparts.num('y2023')} AS p23 FROM clean "
+    f"WHERE indicator_name = {sqlparts.lit(POPULATION)}) WHERE p13 > 0 AND p23 > 0"
+)
+
+IMPUTE_MISSING_YEARS_SQL = _CELLS + (
+    "SELECT country_name, indicator_name, year, coalesce(value, pv + (nv - pv) * ((year - py) / (ny - py))) AS value, "
+    "value IS NULL AS imputed FROM (SELECT *, "
+    "last_value(value IGNORE NULLS) OVER (PARTITION BY country_name, indicator_name ORDER BY year "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pv, "
+    "last_value(CASE WHEN value IS NOT NULL THEN year END IGNORE NULLS) OVER (PARTITION BY country_name, indicator_name "
+    "ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS py, "
+    "first_value(value IGNORE NULLS) OVER (PARTITION BY country_name, indicator_name ORDER BY year "
+    "ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS nv, "
+    "first_value(CASE WHEN value IS NOT NULL THEN year END IGNORE NULLS) OVER (PARTITION BY country_name, indicator_name "
+    "ORDER BY year ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS ny FROM clean_cells) "
+    "WHERE py IS NOT NULL AND ny IS NOT NULL"
+)
+
+UNIT_SLIP_OUTLIERS_SQL = _C + (
+    ", medians AS (SELECT country_name, indicator_name, median(value) AS m FROM clean_long "
+    "GROUP BY country_name, indicator_name HAVING count(*) >= 3) "
+    "SELECT l.country_name, l.indicator_name, l.year, l.value, m.m AS row_median, l.value / m.m AS ratio "
+    "FROM clean_long l JOIN medians m ON l.country_name = m.country_name AND l.indicator_name = m.indicator_name "
+    "WHERE m.m > 0 AND l.value > 100 * m.m"
+)
+
+INDICATOR_YEAR_COVERAGE_SQL = _CELLS + (
+    "SELECT indicator_name, year, count(*) AS rows, count(value) AS reported, count(value) / count(*) AS share "
+    "FROM clean_cells GROUP BY indicator_name, year"
+)
+
+DUPLICATE_PANEL_KEYS_SQL = (
+    "SELECT country_name, indicator_name, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows, "
+    "count(*) > 1 AS conflicting FROM (SELECT *, count(*) AS n FROM panel "
+    "WHERE country_name IS NOT NULL AND indicator_name IS NOT NULL GROUP BY ALL) "
+    "GROUP BY country_name, indicator_name HAVING sum(n) > 1"
+)
+
+_NORMALIZE = "regexp_replace(regexp_replace(lower({x}), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')"
+
+INDICATOR_NAME_VARIANTS_SQL = (
+    "WITH study(name) AS (VALUES " + ", ".join(f"({sqlparts.lit(n)})" for n in STUDY_INDICATORS) + "), "
+    "names AS (SELECT indicator_name AS variant, count(*) AS rows FROM panel WHERE indicator_name IS NOT NULL GROUP BY 1) "
+    f"SELECT variant, s.name AS study_indicator, rows FROM names JOIN study s ON {_NORMALIZE.format(x='variant')} = "
+    f"{_NORMALIZE.format(x='s.name')} WHERE variant NOT IN (SELECT name FROM study)"
+)

@@ -79,7 +79,7 @@ CLEAN_LONG_CTE = (
 CLEAN_CELLS_CTE = (
     "clean_cells AS (SELECT country_name, country_code, indicator_name, indicator_code, "
     "CAST(substr(yname, 2) AS INTEGER) AS year, " + num("txt") + " AS value "
-    f"FROM (UNPIVOT INCLUDE NULLS clean ON {year_list(YEARS)} INTO NAME yname VALUE txt))"
+    f"FROM clean UNPIVOT INCLUDE NULLS (txt FOR yname IN ({year_list(YEARS)})))"
 )
 
 

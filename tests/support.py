@@ -52,7 +52,7 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        if v == 0:
+        if abs(v) < 1e-9:
             return 0.0
         mag = math.floor(math.log10(abs(v)))
         return round(v, digits - 1 - mag)
@@ -65,19 +65,29 @@ def _norm(v, digits: int):
     return v
 
 
-def normalized(rows, digits: int = 9) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
+def _key(row) -> tuple:
+    return tuple(("f", _norm(v, 6)) if isinstance(v, float) else ("v", str(_norm(v, 6))) for v in row)
 
 
-def compare(spark_df, tables_dir: str, sql: str, digits: int = 9) -> tuple[bool, str]:
-    """Compare a Spark result with reference SQL as multisets, floats to ``digits`` significant digits."""
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    return _norm(a, 12) == _norm(b, 12)
+
+
+def compare(spark_df, tables_dir: str, sql: str, rel: float = 1e-9) -> tuple[bool, str]:
+    """Compare a Spark result with reference SQL as multisets; floats match to a relative tolerance."""
     names, expected = duck_rows(tables_dir, sql)
     got = [tuple(r) for r in spark_df.collect()]
     if list(spark_df.columns) != names:
         return False, f"columns differ: {spark_df.columns} vs {names}"
-    a, b = normalized(got, digits), normalized(expected, digits)
-    if a == b:
-        return True, f"{len(got)} rows match"
-    only_spark = list((a - b).items())[:3]
-    only_sql = list((b - a).items())[:3]
-    return False, f"{len(got)} vs {len(expected)} rows; spark only {only_spark}; sql only {only_sql}"
+    if len(got) != len(expected):
+        return False, f"{len(got)} rows vs {len(expected)} expected"
+    a = sorted(got, key=_key)
+    b = sorted((tuple(r) for r in expected), key=_key)
+    for x, y in zip(a, b):
+        if len(x) != len(y) or not all(_close(u, v, rel) for u, v in zip(x, y)):
+            return False, f"first difference: spark {x} vs sql {y}"
+    return True, f"{len(got)} rows match"
