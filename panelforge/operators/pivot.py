@@ -81,6 +81,8 @@ def refine_averages(
     null entity are held back; an entity with no kept pair gets no row.
     """
     years = list(years)
+    if not names:
+        return trusted.where(F.lit(False)).select(col(key).alias(key_alias))
     trusted = trusted.where(col(key).isNotNull() & col(indicator).isin(list(names)))
     row = F.struct(*[col(y).cast("double").alias(y) for y in years])
     aggs = []
