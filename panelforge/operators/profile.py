@@ -270,3 +270,26 @@ def approx_quartiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
         "column_name", *[F.col("__q")[i].alias(n) for i, n in enumerate(QUARTILE_NAMES)]
     )
 
+
+
+def chart_series(df: DataFrame, key: str, measure: str | None = None, kind: str = "bar") -> DataFrame:
+    """The data behind a chart of one numeric column: key and measure, ordered by key.
+
+    ``measure`` defaults to the first numeric column. A line chart needs
+    more than one distinct value; when the column has fewer, the result is
+    empty, while a bar chart always gets every row. Rows are ordered by the
+    key, not by storage position, so the x axis is stable across runs.
+    """
+    if measure is None:
+        names = [c for c in numeric_columns(df) if c != key]
+        if not names:
+            raise ValueError("the table has no numeric column to chart")
+        measure = names[0]
+    if kind not in ("bar", "line"):
+        raise ValueError(f"kind must be 'bar' or 'line', not {kind!r}")
+    out = df.select(col(key), col(measure))
+    if kind == "line":
+        distinct = out.select(_as_double(col(measure)).alias("v")).where(F.col("v").isNotNull()).distinct()
+        if distinct.limit(2).count() < 2:
+            return out.where(F.lit(False))
+    return out.orderBy(col(key))

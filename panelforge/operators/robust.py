@@ -6,16 +6,24 @@ until a round drops nothing or fewer than ``min_values`` remain.
 
 Because every round keeps the values inside an interval, the kept set after
 any number of rounds is the input restricted to the intersection of those
-intervals. So the values are pinned once and never rewritten; a round is one
+intervals. So the values are read as they are and never rewritten; a round is one
 distributed aggregation over ``values JOIN bounds`` (the bounds table has one
 row per still-active group), followed by a small state update. A group that
 holds a third of all values is aggregated partially on every map task like
-any other. The per-group state is checkpointed each round so the lineage
-stays flat, and only a count of active groups reaches the driver.
+any other. The values are cached (they are read once per round and are cheap
+to recompute from their short lineage if an executor is lost).
+
+The state has one row per group, not per value. When the number of groups
+is at most ``max_broadcast_groups`` (checked with a count), the bounds live
+on the driver and are broadcast into each round's join, so a round is a
+single job. Beyond that bound the state stays distributed and is
+checkpointed every round so the lineage stays flat; only a count of active
+groups reaches the driver.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,14 +37,60 @@ def trimmed_means(
     value: str,
     k: float = 3.0,
     min_values: int = 3,
+    max_broadcast_groups: int = 100_000,
 ) -> DataFrame:
     """Per group with at least ``min_values`` values: n_all, n_kept, rounds, mean, std.
 
     ``rounds`` counts the rounds that dropped something. The loop has no cap
     on rounds: every continuing round drops at least one value, so it ends.
     """
-    vals = pin(values.select(col(group).alias("g"), col(value).cast("double").alias("v")).where(F.col("v").isNotNull()))
-    counts = vals.groupBy("g").agg(F.count(F.lit(1)).alias("n_all")).where(F.col("n_all") >= min_values)
+    vals = (
+        values.select(col(group).alias("g"), col(value).cast("double").alias("v"))
+        .where(F.col("v").isNotNull())
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        counts = vals.groupBy("g").agg(F.count(F.lit(1)).alias("n_all")).where(F.col("n_all") >= min_values)
+        if counts.count() <= max_broadcast_groups:
+            return _trim_with_local_bounds(vals, counts, group, k, min_values)
+        return _trim_with_distributed_state(vals, pin(counts), group, k, min_values)
+    finally:
+        vals.unpersist()
+
+
+def _trim_with_local_bounds(vals: DataFrame, counts: DataFrame, group: str, k: float, min_values: int) -> DataFrame:
+    """Rounds with the per-group bounds held on the driver (a size-checked, bounded table)."""
+    spark = vals.sparkSession
+    state = {r["g"]: {"n_all": r["n_all"], "lo": float("-inf"), "hi": float("inf"), "prev": None, "rounds": 0}
+             for r in counts.collect()}
+    done: dict = {}
+    key_type = vals.schema["g"].dataType.simpleString()
+    bounds_schema = f"g {key_type}, lo double, hi double"
+    while state:
+        bounds = spark.createDataFrame([(g, s["lo"], s["hi"]) for g, s in state.items()], bounds_schema)
+        kept = vals.join(F.broadcast(bounds), "g").where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
+        stats = {r["g"]: r for r in kept.groupBy("g").agg(
+            F.count(F.lit(1)).alias("n"), F.avg("v").alias("m"), F.stddev_samp("v").alias("s")
+        ).collect()}
+        for g in list(state):
+            st = state[g]
+            row = stats.get(g)
+            n = row["n"] if row else 0
+            m = row["m"] if row else None
+            sd = row["s"] if row else None
+            if st["prev"] is not None and n < st["prev"]:
+                st["rounds"] += 1
+            if (st["prev"] is not None and n == st["prev"]) or n < min_values:
+                done[g] = (g, st["n_all"], n, st["rounds"], m, sd)
+                del state[g]
+                continue
+            st["lo"], st["hi"], st["prev"] = max(st["lo"], m - k * sd), min(st["hi"], m + k * sd), n
+    schema = f"`{group}` {key_type}, n_all bigint, n_kept bigint, rounds int, mean double, std double"
+    return spark.createDataFrame(list(done.values()), schema)
+
+
+def _trim_with_distributed_state(vals: DataFrame, counts: DataFrame, group: str, k: float, min_values: int) -> DataFrame:
+    """Rounds with the per-group state kept as a checkpointed DataFrame."""
     state = pin(
         counts.select(
             "g",
@@ -74,6 +128,7 @@ def trimmed_means(
             F.when(stop, F.col("s")).alias("std"),
         )
         state = pin(state.where(F.col("done")).unionByName(updated))
+    state = pin(state)
     return state.select(
         F.col("g").alias(group),
         F.col("n_all").cast("bigint"),

@@ -236,6 +236,16 @@ def approx_refined_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.approx_quartiles(refined_frame(spark, tables_dir))
 
 
+def refined_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first five refined rows in Country order, as the dashboard previews them."""
+    return filters.preview(refined_frame(spark, tables_dir), 5, by=[REFINED_KEY])
+
+
+def life_expectancy_chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bar-chart series of the first refined measure, ordered by Country."""
+    return prof.chart_series(refined_frame(spark, tables_dir), REFINED_KEY, None, "bar")
+
+
 def measure_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every refined row as a JSON object; also written as JSON lines beside the refined zone."""
     refined = refined_zone(spark, tables_dir)
@@ -393,3 +403,7 @@ REFINED_PROFILE_SQL = _R + " UNION ALL ".join(
 )
 
 SELECT_CATEGORICAL_COLUMNS_SQL = _R + 'SELECT "Country" FROM refined'
+
+REFINED_PREVIEW_SQL = _R + 'SELECT * FROM refined ORDER BY "Country" LIMIT 5'
+
+LIFE_EXPECTANCY_CHART_SERIES_SQL = _R + f'SELECT "Country", {sqlparts.ident(_REFINED_MEASURES[0])} FROM refined ORDER BY "Country"'

@@ -26,7 +26,8 @@ def _brute_trim(values, k=3.0, min_values=3):
     return len(kept), rounds, m, s
 
 
-def test_trimmed_means_match_brute_force(spark):
+@pytest.mark.parametrize("max_broadcast_groups", [100_000, 0], ids=["bounds on driver", "distributed state"])
+def test_trimmed_means_match_brute_force(spark, max_broadcast_groups):
     rng = random.Random(5)
     groups = {
         "flat": [10.0 + rng.random() for _ in range(40)],
@@ -37,7 +38,7 @@ def test_trimmed_means_match_brute_force(spark):
     }
     rows = [(g, v) for g, vs in groups.items() for v in vs] + [("nulls", None), ("nulls", 1.0)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
-    got = {r["g"]: r for r in trimmed_means(df, "g", "v").collect()}
+    got = {r["g"]: r for r in trimmed_means(df, "g", "v", max_broadcast_groups=max_broadcast_groups).collect()}
     assert set(got) == {"flat", "outliers", "nested", "hot"}
     for g, vs in groups.items():
         if g not in got:
