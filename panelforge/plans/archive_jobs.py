@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
@@ -99,6 +101,26 @@ def latest_valid_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return newest_valid_snapshot(TableSet(spark, tables_dir).release_archives())
 
 
+def refresh_zones_on_new_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land all archives, then let the refresh stream rebuild the zones from the newest clean snapshot.
+
+    Each call uses a fresh raw zone and stream checkpoint under the
+    workspace, so it shows what one refresh over the whole landing does;
+    returns the refined table it built (empty when no snapshot is usable).
+    """
+    from panelforge.streaming.refresh import refresh_zones
+
+    ws = Workspace.for_tables(spark, tables_dir)
+    run = ws.path("refresh", uuid.uuid4().hex)
+    manifest = land_to_zone(spark, TableSet(spark, tables_dir).release_archives(), f"{run}/raw", f"{run}/manifest")
+    rebuilt = refresh_zones(
+        spark, f"{run}/raw", f"{run}/trusted", f"{run}/refined", f"{run}/checkpoint", DEFAULT_SPEC, f"{run}/manifest"
+    )
+    if not rebuilt:
+        return manifest.sparkSession.createDataFrame([], "Country string")
+    return read_zone(spark, f"{run}/refined")
+
+
 def scheduled_ingest_and_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land all archives, then rebuild trusted and refined from the newest snapshot if none failed."""
     ws = Workspace.for_tables(spark, tables_dir)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelforge.plans import zones
 from panelforge.plans.presets import DEFAULT_SPEC, StudySpec
-from panelforge.sources.archives import BINARY_FILE_SCHEMA, PANEL_MEMBER
+from panelforge.sources.archives import BINARY_FILE_SCHEMA, PANEL_MEMBER, snapshot_id
 from panelforge.sources.panel import read_panel_csv
 
 _SNAPSHOT_IN_RAW = r"/([^/]+)/" + PANEL_MEMBER.replace(".", r"\.") + "$"
@@ -31,6 +31,11 @@ def built_snapshot(spark: SparkSession, marker_path: str) -> str | None:
     return row["snapshot_id"] if row else None
 
 
+def failed_snapshots(manifest: DataFrame) -> DataFrame:
+    """Snapshot ids with at least one failed manifest row (an archive that did not open or an unsafe member)."""
+    return manifest.where(~F.col("ok")).select(snapshot_id(F.col("archive")).alias("s")).where(F.col("s").isNotNull()).distinct()
+
+
 def refresh_zones(
     spark: SparkSession,
     raw_root: str,
@@ -38,17 +43,22 @@ def refresh_zones(
     refined_path: str,
     checkpoint_dir: str,
     spec: StudySpec = DEFAULT_SPEC,
+    manifest_path: str | None = None,
 ) -> list[str]:
     """Consume newly landed panel files and rebuild from the newest snapshot when it is new.
 
-    Returns the snapshot ids rebuilt in this run (empty when nothing newer
-    arrived). Runs with ``availableNow`` and stops when caught up.
+    With ``manifest_path``, snapshots that have a failed manifest row are
+    never used. Returns the snapshot ids rebuilt in this run (empty when
+    nothing newer arrived). Runs with ``availableNow`` and stops when
+    caught up.
     """
     marker = refined_path.rstrip("/") + "_snapshot"
     rebuilt: list[str] = []
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
         ids = batch.select(F.regexp_extract("path", _SNAPSHOT_IN_RAW, 1).alias("s")).where(F.col("s") != "")
+        if manifest_path:
+            ids = ids.join(failed_snapshots(spark.read.parquet(manifest_path)), "s", "left_anti")
         newest = ids.agg(F.max("s")).first()[0]
         current = built_snapshot(spark, marker)
         if newest is None or (current is not None and newest <= current):
