@@ -14,7 +14,6 @@ single task.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -100,8 +99,3 @@ def ranked_distinct(df: DataFrame, column: str, position: str = "position") -> D
     out = global_positions(values, [F.col(f"`{column}`")], position)
     return out.select(F.col(position).cast("int").alias(position), F.col(f"`{column}`"))
 
-
-def quantile_positions(n: int, q: float) -> tuple[int, int, float]:
-    """Neighbour indices and weight for the interpolated q-quantile of n sorted values."""
-    at = (n - 1) * q
-    return math.floor(at), math.ceil(at), at - math.floor(at)

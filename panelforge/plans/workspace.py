@@ -3,7 +3,8 @@
 Jobs that must write (zones, manifests, quarantines, stream sinks and their
 checkpoints) put their files under the cluster's shared checkpoint folder,
 ``spark.checkpoint.dir``, which every executor can reach and which survives
-executor loss. The folder is read from the session, never invented here.
+executor loss. The folder is read from the session; only in local mode,
+where the executors share this machine's disk, is one created when unset.
 """
 
 from __future__ import annotations

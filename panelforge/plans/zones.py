@@ -7,9 +7,9 @@
   Rows that cannot be placed (null entity, a pair with conflicting rows)
   are held back and written to a quarantine beside the refined zone.
 
-At most two Spark actions touch the trusted data on the way to refined: one
-to list the study indicators present (skipped when the spec pins them) and
-the write itself.
+Two Spark actions take the trusted data to refined: one to list the study
+indicators present (skipped when the spec pins them) and the write itself;
+the quarantine is a third, separate write.
 """
 
 from __future__ import annotations
