@@ -4,7 +4,7 @@ from panelforge.sources.archives import archive_validity, land_archives, snapsho
 from panelforge.sources.panel import read_panel_csv, standardize_year_names
 from panelforge.sources.records import to_json_records, write_json_lines
 from panelforge.sources.tables import TableSet
-from panelforge.sources.zones import ZoneError, read_zone, register_table, write_zone
+from panelforge.sources.zones import ZoneError, read_zone, register_table, write_zone, zone_status
 
 __all__ = [
     "TableSet",
@@ -19,4 +19,5 @@ __all__ = [
     "to_json_records",
     "write_json_lines",
     "write_zone",
+    "zone_status",
 ]

@@ -30,6 +30,25 @@ def read_zone(spark: SparkSession, path: str, require: Sequence[str] = ()) -> Da
     return df
 
 
+def zone_status(spark: SparkSession, path: str) -> str:
+    """``missing``, ``unreadable``, ``empty`` or ``ok`` for the zone at ``path``.
+
+    Existence is checked with the cluster's file system client; readability
+    by resolving the Parquet schema; emptiness by looking for a single row.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return "missing"
+    try:
+        df = spark.read.parquet(path)
+        has_row = df.limit(1).count() > 0
+    except Exception:
+        return "unreadable"
+    return "ok" if has_row else "empty"
+
+
 def write_zone(df: DataFrame, path: str) -> None:
     """Replace the zone at ``path`` with ``df`` as unpartitioned Parquet."""
     df.write.mode("overwrite").parquet(path)

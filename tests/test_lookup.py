@@ -10,7 +10,7 @@ import pytest
 from panelforge.operators import lookup
 from panelforge.plans import zones
 from panelforge.sources.records import to_json_records
-from panelforge.sources.zones import ZoneError, read_zone
+from panelforge.sources.zones import ZoneError, read_zone, zone_status
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +92,14 @@ def test_json_record_round_trip(refined):
 def test_json_keeps_nulls(spark):
     df = spark.createDataFrame([("A", None)], "Country string, `Avg x` float")
     assert json.loads(to_json_records(df).first()["record"]) == {"Country": "A", "Avg x": None}
+
+
+def test_zone_status_tells_inputs_apart(spark, tmp_path):
+    assert zone_status(spark, str(tmp_path / "nothing")) == "missing"
+    spark.createDataFrame([], "Country string").write.parquet(str(tmp_path / "empty"))
+    assert zone_status(spark, str(tmp_path / "empty")) == "empty"
+    spark.createDataFrame([("A",)], "Country string").write.parquet(str(tmp_path / "full"))
+    assert zone_status(spark, str(tmp_path / "full")) == "ok"
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part-0.parquet").write_bytes(b"not parquet")  # deliberately corrupt, made up for the test
+    assert zone_status(spark, str(tmp_path / "broken")) == "unreadable"
