@@ -55,7 +55,7 @@ RESOLVE_MEASURE_REQUESTS_SQL = (
     + ", ".join(f"({i}, {sqlparts.lit(c.strip().lower())}, {sqlparts.lit(c)})" for i, c in enumerate(_COLUMNS))
     + "), reqs AS (SELECT DISTINCT * FROM api_requests), "
     f"matched AS (SELECT r.*, (SELECT stored FROM cols WHERE cols.norm = {_NORM} ORDER BY pos LIMIT 1) AS m FROM reqs r), "
-    "outcomes AS (SELECT request_id, received_at, route, CASE "
+    "outcomes AS (SELECT request_id, timezone('UTC', received_at) AS received_at, route, CASE "
     f"WHEN route = {sqlparts.lit(GREETING_ROUTE)} THEN 'greeting' WHEN route = {sqlparts.lit(LISTING_ROUTE)} THEN 'listing' "
     f"WHEN route <> {sqlparts.lit(MEASURE_ROUTE)} THEN 'unknown_route' "
     "WHEN column_param IS NULL OR column_param = '' THEN 'missing' WHEN m IS NULL THEN 'not_found' "
@@ -76,7 +76,7 @@ TOP_REQUESTED_MEASURES_SQL = _RESOLVED + (
 )
 
 UNRESOLVED_REQUESTS_BY_DAY_SQL = _RESOLVED + (
-    "SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, outcome, count(*) AS requests FROM resolved "
+    "SELECT CAST(received_at AS DATE) AS day, outcome, count(*) AS requests FROM resolved "
     "WHERE outcome IN ('missing', 'key_column', 'not_found') GROUP BY 1, 2"
 )
 
