@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.functions.names import col
+from panelforge.functions.names import col, quote
 from panelforge.operators import filters, means, ordering, pairs
 from panelforge.operators import profile as prof
 from panelforge.plans import sqlparts, zones
@@ -27,7 +27,7 @@ from panelforge.plans.presets import (
 from panelforge.plans.workspace import Workspace
 from panelforge.sources.records import to_json_records, write_json_lines
 from panelforge.sources.tables import TableSet
-from panelforge.sources.zones import read_zone, write_zone
+from panelforge.sources.zones import read_zone, register_table, write_zone
 
 # The threshold of the historical life-expectancy query, in years.
 LIFE_EXPECTANCY_LIMIT = 70.0
@@ -196,6 +196,25 @@ def life_expectancy_below_70(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Catalog names under which the refined zone is exposed to SQL.
+CATALOG_DATABASE = "indicators"
+CATALOG_TABLE = "refined_averages"
+
+
+def catalog_life_expectancy_below_70(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The below-70 query as SQL over a catalog table defined on the refined zone.
+
+    The zone is built, exposed as an external Parquet table (no copy) and
+    queried with a lower-case, backticked column name, as an analyst would
+    in a SQL console; Catalyst pushes the comparison into the Parquet scan.
+    """
+    ws = Workspace.for_tables(spark, tables_dir)
+    refined_zone(spark, tables_dir)
+    table = register_table(spark, CATALOG_TABLE, ws.refined, database=CATALOG_DATABASE)
+    measure = quote(measure_name(LIFE_EXPECTANCY_TOTAL).lower())
+    return spark.sql(f"SELECT country AS Country, {measure} FROM {table} WHERE {measure} < {LIFE_EXPECTANCY_LIMIT}")
+
+
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row and column counts of the refined table."""
     return prof.table_shape(refined_frame(spark, tables_dir))
@@ -269,6 +288,11 @@ _REFINED_COLUMNS = [(0, REFINED_KEY, "string")] + [(i + 1, m, "float") for i, m
 
 LIFE_EXPECTANCY_BELOW_70_SQL = _R + f'SELECT "Country", {_LE_TOTAL} FROM refined WHERE {_LE_TOTAL} < 70'
 
+CATALOG_LIFE_EXPECTANCY_BELOW_70_SQL = _R + (
+    f'SELECT "Country", {_LE_TOTAL} AS {sqlparts.ident(measure_name(LIFE_EXPECTANCY_TOTAL).lower())} '
+    f"FROM refined WHERE {_LE_TOTAL} < 70"
+)
+
 REFINE_COUNTRY_AVERAGES_SQL = _R + "SELECT * FROM refined"
 
 SELECT_STUDY_WINDOW_SQL = (
