@@ -92,20 +92,14 @@ def _write_member(filesystem, zf: zipfile.ZipFile, info: zipfile.ZipInfo, target
     filesystem.move(staging, target)
 
 
-def _expand(batches: Iterator[pd.DataFrame], dest: str) -> Iterator[pd.DataFrame]:
-    filesystem, root = _filesystem(dest)
-    root = root.rstrip("/")
-    shown_root = dest.rstrip("/")
-    for batch in batches:
-        rows = []
-        for path, content in zip(batch["path"], batch["content"]):
-            snap = _snapshot_of(path)
-            try:
-                zf = _open_zip(bytes(content))
-                members = [i for i in zf.infolist() if not i.is_dir()]
-            except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, ValueError, EOFError) as exc:
-                rows.append((path, None, None, None, False, f"archive does not open: {exc}"))
-                continue
+def _expand_one(path: str, opener, filesystem, root: str, shown_root: str) -> list[tuple]:
+    """Manifest rows of one archive; ``opener`` returns a file-like object of its bytes."""
+    snap = _snapshot_of(path)
+    rows = []
+    try:
+        with opener() as source:
+            zf = zipfile.ZipFile(source)
+            members = [i for i in zf.infolist() if not i.is_dir()]
             for info in members:
                 name = info.filename
                 if is_unsafe_member(name):
@@ -118,9 +112,39 @@ def _expand(batches: Iterator[pd.DataFrame], dest: str) -> Iterator[pd.DataFrame
                     rows.append((path, name, None, None, False, f"member not written: {exc}"))
                     continue
                 rows.append((path, name, f"{shown_root}/{rel}", int(info.file_size), True, None))
-        yield pd.DataFrame(rows, columns=["archive", "member", "dest", "bytes", "ok", "error"]).astype(
-            {"bytes": "Int64", "ok": "bool"}
-        )
+    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, ValueError, EOFError) as exc:
+        return [(path, None, None, None, False, f"archive does not open: {exc}")]
+    return rows
+
+
+def _manifest_frame(rows: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=["archive", "member", "dest", "bytes", "ok", "error"]).astype(
+        {"bytes": "Int64", "ok": "bool"}
+    )
+
+
+def _expand(batches: Iterator[pd.DataFrame], dest: str) -> Iterator[pd.DataFrame]:
+    filesystem, root = _filesystem(dest)
+    root, shown_root = root.rstrip("/"), dest.rstrip("/")
+    for batch in batches:
+        rows = []
+        for path, content in zip(batch["path"], batch["content"]):
+            data = bytes(content)
+            rows += _expand_one(path, lambda: io.BytesIO(data), filesystem, root, shown_root)
+        yield _manifest_frame(rows)
+
+
+def _expand_paths(batches: Iterator[pd.DataFrame], dest: str) -> Iterator[pd.DataFrame]:
+    from urllib.parse import unquote
+
+    filesystem, root = _filesystem(dest)
+    root, shown_root = root.rstrip("/"), dest.rstrip("/")
+    for batch in batches:
+        rows = []
+        for path in batch["path"]:
+            source_fs, source = _filesystem(unquote(path))
+            rows += _expand_one(path, lambda: source_fs.open_input_file(source), filesystem, root, shown_root)
+        yield _manifest_frame(rows)
 
 
 def land_archives(archives: DataFrame, dest: str, partitions: int | None = None) -> DataFrame:
@@ -139,6 +163,20 @@ def land_archives(archives: DataFrame, dest: str, partitions: int | None = None)
     return spread.mapInPandas(lambda it: _expand(it, dest), MANIFEST_SCHEMA)
 
 
+def land_archive_files(archive_paths: DataFrame, dest: str, partitions: int | None = None) -> DataFrame:
+    """Like :func:`land_archives`, but each task opens its archives by ``path`` itself.
+
+    The input needs only a ``path`` column (for example Spark's
+    ``binaryFile`` listing with ``content`` pruned away), so archive bytes
+    never travel through Spark rows: no size limit on a single archive and
+    only paths are shuffled when archives are spread over tasks. Members
+    are read from the archive's central directory one at a time.
+    """
+    n = partitions or archive_paths.sparkSession.sparkContext.defaultParallelism
+    spread = archive_paths.select("path").repartition(n, "path")
+    return spread.mapInPandas(lambda it: _expand_paths(it, dest), MANIFEST_SCHEMA)
+
+
 def _check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []

@@ -128,3 +128,18 @@ def test_refresh_uses_newest_snapshot_only(spark, tmp_path):
     assert refresh_zones(spark, raw, trusted, refined, checkpoint) == []
     assert sorted(map(tuple, spark.read.parquet(refined).collect())) == after_three
 
+
+
+def test_landing_by_path_equals_landing_by_content(spark, tmp_path):
+    from panelforge.sources.archives import land_archive_files
+
+    landing = str(tmp_path / "landing")
+    _drop(landing, "snapshot=20260101T000000-000001/release (1).zip", GOOD, 1_700_000_000)
+    _drop(landing, "snapshot=20260102T000000-000002/bad.zip", b"PK", 1_700_000_100)
+    _drop(landing, "snapshot=20260103T000000-000003/release.zip", UNSAFE, 1_700_000_200)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing)
+    by_path = land_archive_files(listing.select("path"), str(tmp_path / "a")).collect()
+    by_content = land_archives(listing.select("path", "content"), str(tmp_path / "b")).collect()
+    key = lambda r: (r["archive"], r["member"] or "", r["bytes"] or -1, r["ok"])
+    assert sorted(map(key, by_path)) == sorted(map(key, by_content))
+    assert len(by_path) == 5
