@@ -21,6 +21,20 @@ def available_data_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookup.available_measures(refined_zone(spark, tables_dir), REFINED_KEY)
 
 
+# The measure most often asked for, spelled as callers usually send it.
+DEFAULT_MEASURE_REQUEST = "  avg life expectancy at birth, total (years) "
+
+
+def measure_for_all_countries(spark: SparkSession, tables_dir: str, name: str = DEFAULT_MEASURE_REQUEST) -> DataFrame:
+    """The lookup service's main answer: Country and one loosely named measure for every refined row.
+
+    The name is stripped and lower-cased against the stored names; the
+    result carries the stored spelling. A missing name or the key column
+    raise ValueError, an unknown name KeyError listing the measures.
+    """
+    return lookup.lookup_measure(refined_zone(spark, tables_dir), name, REFINED_KEY)
+
+
 def resolve_measure_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged request resolved against the refined measures, as the service answers it."""
     refined = refined_zone(spark, tables_dir)
@@ -87,6 +101,10 @@ APPROX_REQUEST_HEAVY_HITTERS_SQL = (
     "HAVING count(*) / (SELECT count(*) FROM p) >= 0.05"
 )
 
+MEASURE_FOR_ALL_COUNTRIES_SQL = sqlparts.with_ctes(
+    sqlparts.TRUSTED_CTE, sqlparts.VALIDATED_CTE, sqlparts.REFINED_CTE
+) + f'SELECT "Country", {sqlparts.ident(measure_name(STUDY_INDICATORS[2]))} FROM refined'
+
 AVAILABLE_DATA_COLUMNS_SQL = (
     sqlparts.with_ctes(sqlparts.TRUSTED_CTE)
     + "SELECT CAST(row_number() OVER (ORDER BY indicator_name) - 1 AS INTEGER) AS position, 'Avg ' || indicator_name "
