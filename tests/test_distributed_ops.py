@@ -77,3 +77,18 @@ def test_exact_quantiles_match_numpy_with_heavy_ties(spark):
     for g, vs in data.items():
         want = np.percentile(np.array(vs), [25, 50, 75])
         assert [got[g]["a"], got[g]["b"], got[g]["c"]] == pytest.approx(list(want), rel=1e-12, abs=1e-12), g
+
+
+def test_sketch_quartiles_meet_rank_bound_with_ties(spark):
+    from panelforge.operators.profile import approx_quartiles
+
+    rng = random.Random(6)
+    vals = [0.0] * 600 + [round(rng.uniform(1, 100), 3) for _ in range(400)]
+    df = spark.createDataFrame([(v,) for v in vals], "`Avg m` float")
+    row = approx_quartiles(df).first()
+    stored = sorted(float(np.float32(v)) for v in vals)
+    n = len(stored)
+    for q, v in zip((0.25, 0.5, 0.75), (row["p25"], row["p50"], row["p75"])):
+        assert v in stored
+        assert sum(x < v for x in stored) <= (q + 0.01) * n + 1
+        assert sum(x <= v for x in stored) >= (q - 0.01) * n
