@@ -13,6 +13,12 @@ holds a third of all values is aggregated partially on every map task like
 any other. The values are cached (they are read once per round and are cheap
 to recompute from their short lineage if an executor is lost).
 
+Groups are split by size first. A group with at most ``max_task_values``
+values (known from a count) is small enough for one task: it is trimmed
+there with numpy, the same rule in memory, one task per group, with no
+rounds at all. Only larger groups, which may hold a large share of all
+rows, go through the distributed rounds below.
+
 The state has one row per group, not per value. When the number of groups
 is at most ``max_broadcast_groups`` (checked with a count), the bounds live
 on the driver and are broadcast into each round's join, so a round is a
@@ -38,6 +44,7 @@ def trimmed_means(
     k: float = 3.0,
     min_values: int = 3,
     max_broadcast_groups: int = 100_000,
+    max_task_values: int = 1_000_000,
 ) -> DataFrame:
     """Per group with at least ``min_values`` values: n_all, n_kept, rounds, mean, std.
 
@@ -50,14 +57,49 @@ def trimmed_means(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        counts = vals.groupBy("g").agg(F.count(F.lit(1)).alias("n_all")).where(F.col("n_all") >= min_values)
-        if counts.count() <= max_broadcast_groups:
-            return _trim_with_local_bounds(vals, counts, group, k, min_values)
-        return _trim_with_distributed_state(vals, pin(counts), group, k, min_values)
+        counts = pin(vals.groupBy("g").agg(F.count(F.lit(1)).alias("n_all")).where(F.col("n_all") >= min_values))
+        small = counts.where(F.col("n_all") <= max_task_values)
+        large = counts.where(F.col("n_all") > max_task_values)
+        parts = [_trim_in_tasks(vals.join(small.select("g"), "g"), group, k, min_values)]
+        if large.limit(1).count() > 0:
+            large_vals = vals.join(large.select("g"), "g")
+            if large.count() <= max_broadcast_groups:
+                parts.append(_trim_with_local_bounds(large_vals, large, group, k, min_values))
+            else:
+                parts.append(_trim_with_distributed_state(large_vals, large, group, k, min_values))
+        out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return pin(out)
     finally:
         vals.unpersist()
 
 
+def _trim_in_tasks(vals: DataFrame, group: str, k: float, min_values: int) -> DataFrame:
+    """Trim each (size-checked, bounded) group inside one task with numpy."""
+    key_type = vals.schema["g"].dataType.simpleString()
+    schema = f"g {key_type}, n_all bigint, n_kept bigint, rounds int, mean double, std double"
+
+    def trim(frame):
+        import numpy as np
+        import pandas as pd
+
+        v = frame["v"].to_numpy(dtype="float64")
+        kept, rounds = v, 0
+        while len(kept) >= min_values:
+            m, sd = kept.mean(), kept.std(ddof=1)
+            nxt = kept[(kept >= m - k * sd) & (kept <= m + k * sd)]
+            if len(nxt) == len(kept):
+                break
+            kept, rounds = nxt, rounds + 1
+        mean = float(kept.mean()) if len(kept) else None
+        std = float(kept.std(ddof=1)) if len(kept) > 1 else None
+        return pd.DataFrame(
+            {"g": [frame["g"].iloc[0]], "n_all": [len(v)], "n_kept": [len(kept)], "rounds": [rounds], "mean": [mean], "std": [std]}
+        )
+
+    out = vals.groupBy("g").applyInPandas(trim, schema)
+    return out.select(F.col("g").alias(group), "n_all", "n_kept", "rounds", "mean", "std")
+
+
 def _trim_with_local_bounds(vals: DataFrame, counts: DataFrame, group: str, k: float, min_values: int) -> DataFrame:
     """Rounds with the per-group bounds held on the driver (a size-checked, bounded table)."""
     spark = vals.sparkSession
@@ -128,7 +170,6 @@ def _trim_with_distributed_state(vals: DataFrame, counts: DataFrame, group: str,
             F.when(stop, F.col("s")).alias("std"),
         )
         state = pin(state.where(F.col("done")).unionByName(updated))
-    state = pin(state)
     return state.select(
         F.col("g").alias(group),
         F.col("n_all").cast("bigint"),

@@ -26,8 +26,12 @@ def _brute_trim(values, k=3.0, min_values=3):
     return len(kept), rounds, m, s
 
 
-@pytest.mark.parametrize("max_broadcast_groups", [100_000, 0], ids=["bounds on driver", "distributed state"])
-def test_trimmed_means_match_brute_force(spark, max_broadcast_groups):
+@pytest.mark.parametrize(
+    "max_task_values,max_broadcast_groups",
+    [(1_000_000, 100_000), (100, 100_000), (100, 0), (0, 0)],
+    ids=["all in tasks", "large groups with bounds on driver", "large groups with distributed state", "all distributed"],
+)
+def test_trimmed_means_match_brute_force(spark, max_task_values, max_broadcast_groups):
     rng = random.Random(5)
     groups = {
         "flat": [10.0 + rng.random() for _ in range(40)],
@@ -38,7 +42,8 @@ def test_trimmed_means_match_brute_force(spark, max_broadcast_groups):
     }
     rows = [(g, v) for g, vs in groups.items() for v in vs] + [("nulls", None), ("nulls", 1.0)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
-    got = {r["g"]: r for r in trimmed_means(df, "g", "v", max_broadcast_groups=max_broadcast_groups).collect()}
+    out = trimmed_means(df, "g", "v", max_broadcast_groups=max_broadcast_groups, max_task_values=max_task_values)
+    got = {r["g"]: r for r in out.collect()}
     assert set(got) == {"flat", "outliers", "nested", "hot"}
     for g, vs in groups.items():
         if g not in got:
