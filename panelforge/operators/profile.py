@@ -9,6 +9,8 @@ one row per column of the profiled table, so they are schema-sized.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -64,18 +66,19 @@ def _columns_frame(df: DataFrame, names: list[str]) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, schema)
 
 
-def _long(df: DataFrame, names: list[str], value: Column, tiebreak: bool = False) -> DataFrame:
-    """One row per (row, column): position, column_name, value (typed by ``value``'s builder)."""
+def _long(
+    df: DataFrame, names: list[str], value: Callable[[Column], Column], tiebreak: bool = False
+) -> DataFrame:
+    """One row per (row, column): position, column_name and ``value(column)``.
+
+    With ``tiebreak`` a hash of the whole row is kept beside the cell, so a
+    later sort can spread runs of equal values over several partitions.
+    """
     index = {f.name: i for i, f in enumerate(df.schema.fields)}
-    cells = []
-    for n in names:
-        cells.append(
-            F.struct(
-                F.lit(index[n]).alias("position"),
-                F.lit(n).alias("column_name"),
-                value(col(n)).alias("value") if callable(value) else value,
-            )
-        )
+    cells = [
+        F.struct(F.lit(index[n]).alias("position"), F.lit(n).alias("column_name"), value(col(n)).alias("value"))
+        for n in names
+    ]
     extra = [F.xxhash64(*[col(c) for c in df.columns]).alias("__tb")] if tiebreak else []
     exploded = df.select(F.explode(F.array(*cells)).alias("__cell"), *extra)
     return exploded.select("__cell.*", *(["__tb"] if tiebreak else []))
