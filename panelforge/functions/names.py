@@ -25,6 +25,15 @@ def col(name: str) -> Column:
     return F.col(quote(name))
 
 
+def col_or_null(df, name: str, dtype: str = "float") -> Column:
+    """Column ``name`` of ``df``, or a typed null when the column is absent.
+
+    Refined tables only hold a measure for indicators present in the data;
+    a query about an absent one then sees no values instead of failing.
+    """
+    return col(name) if name in df.columns else F.lit(None).cast(dtype)
+
+
 def strip_lower(text: Column) -> Column:
     """Strip surrounding white space and lower-case, as loose lookups compare names."""
     return F.lower(F.regexp_replace(text, _EDGE_SPACE, ""))

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelforge.functions.names import col
+from panelforge.functions.names import col, col_or_null
 
 
 def filter_indicators(df: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
@@ -31,9 +31,11 @@ def below_threshold(df: DataFrame, key: str, measure: str, limit: float) -> Data
     """Key and measure of the rows whose measure is strictly below ``limit``.
 
     The comparison runs on the stored type, so a 32-bit average that rounded
-    up to the limit no longer qualifies.
+    up to the limit no longer qualifies. A measure absent from the table
+    gives no rows.
     """
-    return df.where(col(measure) < F.lit(limit)).select(col(key), col(measure))
+    m = col_or_null(df, measure)
+    return df.where(m < F.lit(limit)).select(col(key), m.alias(measure))
 
 
 def sort_panel(df: DataFrame, *by: str | Column) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelforge.functions.names import col
+from panelforge.functions.names import col, col_or_null
 
 
 def gender_gap(refined: DataFrame, female: str, male: str, key: str = "Country") -> DataFrame:
@@ -14,7 +14,7 @@ def gender_gap(refined: DataFrame, female: str, male: str, key: str = "Country")
     A refined 0 stands for a missing year, so it is skipped rather than
     read as a value. The gap is computed on the stored floats widened to double.
     """
-    f, m = col(female), col(male)
+    f, m = col_or_null(refined, female), col_or_null(refined, male)
     return refined.where(f.isNotNull() & m.isNotNull() & (f > 0) & (m > 0)).select(
         col(key),
         f.alias("female"),
@@ -34,7 +34,8 @@ def country_regions(economies: DataFrame) -> DataFrame:
 
 def regional_means(refined: DataFrame, economies: DataFrame, measure: str, key: str = "Country") -> DataFrame:
     """Per region: countries with the measure above 0, their mean, min and max."""
-    values = refined.where(col(measure) > 0).select(col(key).alias("__k"), col(measure).cast("double").alias("__v"))
+    m = col_or_null(refined, measure)
+    values = refined.where(m > 0).select(col(key).alias("__k"), m.cast("double").alias("__v"))
     regions = country_regions(economies)
     joined = values.join(regions, values["__k"] == regions["table_name"])
     return joined.groupBy("region").agg(
@@ -53,7 +54,8 @@ def weighted_regional_means(
     ``weights`` holds (country_name, weight) with one row per name; rows
     without a positive weight are left out.
     """
-    values = refined.where(col(measure) > 0).select(col(key).alias("__k"), col(measure).cast("double").alias("__v"))
+    m = col_or_null(refined, measure)
+    values = refined.where(m > 0).select(col(key).alias("__k"), m.cast("double").alias("__v"))
     regions = country_regions(economies)
     w = weights.where(F.col("weight") > 0).select(F.col("country_name").alias("__k"), "weight")
     joined = values.join(regions, values["__k"] == regions["table_name"]).join(w, "__k")

@@ -88,3 +88,17 @@ def test_names_with_quotes_commas_dots_survive(spark):
     spec = StudySpec(indicators=(odd,))
     got = _refined(golden.panel(spark, rows), spec)
     assert got["Alpha"][measure_name(odd)] == 74.5
+
+
+def test_queries_on_an_absent_measure_return_no_rows(spark):
+    from panelforge.operators import filters, regional
+    from panelforge.plans.presets import LIFE_EXPECTANCY_TOTAL
+
+    df = golden.panel(spark).where(~F.col("indicator_name").startswith("Life expectancy"))
+    refined = zones.refine(zones.trusted_rows(df))
+    total = measure_name(LIFE_EXPECTANCY_TOTAL)
+    assert total not in refined.columns
+    below = filters.below_threshold(refined, "Country", total, 70)
+    assert below.columns == ["Country", total] and below.count() == 0
+    gap = regional.gender_gap(refined, measure_name(I1), measure_name(I2))
+    assert gap.count() == 0
