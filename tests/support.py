@@ -6,7 +6,6 @@ import datetime
 import math
 import os
 import tempfile
-from collections import Counter
 
 import duckdb
 
