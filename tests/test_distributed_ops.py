@@ -68,7 +68,8 @@ def test_ranked_distinct(spark):
     assert [tuple(r) for r in ranked_distinct(df, "x").orderBy("position").collect()] == [(0, "C"), (1, "a"), (2, "b")]
 
 
-def test_exact_quantiles_match_numpy_with_heavy_ties(spark):
+@pytest.mark.parametrize("max_task_values", [1_000_000, 0], ids=["percentile aggregate", "distributed sort"])
+def test_exact_quantiles_match_numpy_with_heavy_ties(spark, max_task_values):
     rng = random.Random(2)
     data = {
         "ties": [0.0] * 700 + [rng.random() * 100 for _ in range(300)],
@@ -78,7 +79,8 @@ def test_exact_quantiles_match_numpy_with_heavy_ties(spark):
     }
     rows = [(g, v, rng.random()) for g, vs in data.items() for v in vs] + [("spread", None, 0.5)]
     df = spark.createDataFrame(rows, "g string, v double, tb double").repartition(6)
-    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], ["a", "b", "c"], F.col("tb")).collect()}
+    quantiles = exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], ["a", "b", "c"], F.col("tb"), max_task_values)
+    got = {r["g"]: r for r in quantiles.collect()}
     for g, vs in data.items():
         want = np.percentile(np.array(vs), [25, 50, 75])
         assert [got[g]["a"], got[g]["b"], got[g]["c"]] == pytest.approx(list(want), rel=1e-12, abs=1e-12), g
