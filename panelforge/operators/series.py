@@ -2,8 +2,9 @@
 
 Most of these run row by row: a clean panel row already holds its whole
 series (one column per year), so changes, moving means, trends and outlier
-tests are array expressions over that row, evaluated JVM-side with no
-shuffle. Only interpolation uses a window, partitioned by the series key,
+tests are column expressions over that row, evaluated JVM-side with no
+shuffle; rows per year come from ``unpivot``, which Spark plans as a
+code-generated Expand. Only interpolation uses a window, partitioned by the series key,
 whose groups are at most one row per year.
 
 Inputs are clean rows (see :func:`panelforge.operators.pairs.unique_rows_per_pair`)
@@ -50,6 +51,17 @@ def parse_years(
     return parsed, {y: F.col(f"__v{y}") for y in values}
 
 
+def _unpivot(parsed: DataFrame, keep: Sequence[str], columns: dict[int, Column], name: str) -> DataFrame:
+    """One row per kept row and year: ``keep``, year and the year's column as ``name``.
+
+    ``columns`` maps each year to a column of ``parsed`` (all of one type).
+    Spark plans this as an Expand, which stays inside whole-stage codegen.
+    """
+    staged = parsed.select(*[col(k) for k in keep], *[c.alias(f"__u{y}") for y, c in sorted(columns.items())])
+    long = staged.unpivot([col(k) for k in keep], [F.col(f"__u{y}") for y in sorted(columns)], "__y", name)
+    return long.select(*[col(k) for k in keep], F.substring("__y", 4, 4).cast("int").alias("year"), F.col(name))
+
+
 def _cells(values: dict[int, Column]) -> Column:
     """Array of (year, value) structs in year order, missing values included."""
     return F.array(*[F.struct(F.lit(y).alias("year"), v.alias("value")) for y, v in sorted(values.items())])
@@ -66,20 +78,24 @@ def long_form(df: DataFrame, ids: Sequence[str]) -> DataFrame:
     the number of numeric cells.
     """
     parsed, values = parse_years(df, ids)
-    return parsed.select(*[col(i) for i in ids], F.inline(_present(values)))
+    return _unpivot(parsed, ids, values, "value").where(F.col("value").isNotNull())
 
 
 def latest_value(df: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Per row with a value: latest_year, value, first_year and years_reported."""
     parsed, values = parse_years(df, key)
-    with_arr = parsed.select(*[col(k) for k in key], _present(values).alias("__v")).where(F.size("__v") > 0)
-    return with_arr.select(
+    newest_first = sorted(values, reverse=True)
+    latest_year = F.coalesce(*[F.when(values[y].isNotNull(), F.lit(y)) for y in newest_first])
+    latest = F.coalesce(*[values[y] for y in newest_first])
+    first_year = F.coalesce(*[F.when(values[y].isNotNull(), F.lit(y)) for y in sorted(values)])
+    reported = reduce(add, [F.when(v.isNotNull(), 1).otherwise(0) for v in values.values()])
+    return parsed.select(
         *[col(k) for k in key],
-        F.element_at("__v", -1)["year"].cast("int").alias("latest_year"),
-        F.element_at("__v", -1)["value"].alias("value"),
-        F.element_at("__v", 1)["year"].cast("int").alias("first_year"),
-        F.size("__v").cast("int").alias("years_reported"),
-    )
+        latest_year.cast("int").alias("latest_year"),
+        latest.alias("value"),
+        first_year.cast("int").alias("first_year"),
+        reported.cast("int").alias("years_reported"),
+    ).where(F.col("latest_year").isNotNull())
 
 
 def year_over_year(df: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame:
@@ -88,41 +104,35 @@ def year_over_year(df: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame:
     ``pct_change`` is null when the previous value is 0.
     """
     parsed, values = parse_years(df, key)
-    steps = []
+    steps = {}
     for y in sorted(values):
         if y - 1 not in values:
             continue
         cur, prev = values[y], values[y - 1]
         change = cur - prev
-        steps.append(
-            F.when(
-                cur.isNotNull() & prev.isNotNull(),
-                F.struct(
-                    F.lit(y).alias("year"),
-                    change.alias("change"),
-                    F.when(prev != 0, F.try_divide(F.lit(100.0) * change, prev)).alias("pct_change"),
-                ),
-            )
+        steps[y] = F.when(
+            cur.isNotNull() & prev.isNotNull(),
+            F.struct(
+                change.alias("change"),
+                F.when(prev != 0, F.try_divide(F.lit(100.0) * change, prev)).alias("pct_change"),
+            ),
         )
-    present = F.filter(F.array(*steps), lambda s: s.isNotNull())
-    return parsed.select(*[col(k) for k in key], F.inline(present))
+    long = _unpivot(parsed, key, steps, "__s").where(F.col("__s").isNotNull())
+    return long.select(*[col(k) for k in key], "year", "__s.change", "__s.pct_change")
 
 
 def rolling_mean(df: DataFrame, span: int = 3, key: Sequence[str] = SERIES_KEY, out: str = "mean3") -> DataFrame:
     """Per row and year y whose ``span`` years ending at y all have values: their mean."""
     parsed, values = parse_years(df, key)
-    means = []
+    means = {}
     for y in sorted(values):
         years = [y - k for k in range(span - 1, -1, -1)]
         if any(v not in values for v in years):
             continue
         cells = [values[v] for v in years]
         complete = reduce(lambda a, b: a & b, [c.isNotNull() for c in cells])
-        means.append(
-            F.when(complete, F.struct(F.lit(y).alias("year"), (reduce(add, cells) / F.lit(float(span))).alias(out)))
-        )
-    present = F.filter(F.array(*means), lambda s: s.isNotNull())
-    return parsed.select(*[col(k) for k in key], F.inline(present))
+        means[y] = F.when(complete, reduce(add, cells) / F.lit(float(span)))
+    return _unpivot(parsed, key, means, out).where(F.col(out).isNotNull())
 
 
 def linear_trend(df: DataFrame, keep: Sequence[str], first: int, last: int) -> DataFrame:
@@ -203,6 +213,8 @@ def interpolate_gaps(df: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFram
     """
     key = list(key)
     parsed, values = parse_years(df, key)
+    # inline (a Generate) keeps the clean rows' hash partitioning by series key,
+    # so the window below needs no exchange; an unpivot (Expand) would drop it.
     cells = parsed.select(*[col(k) for k in key], F.inline(_cells(values)))
     by_year = Window.partitionBy(*[col(k) for k in key]).orderBy("year")
     before = by_year.rowsBetween(Window.unboundedPreceding, Window.currentRow)

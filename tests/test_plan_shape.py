@@ -45,3 +45,12 @@ def test_catalog_table_over_refined_zone(spark, tmp_path):
     write_zone(zones.refine(zones.trusted_rows(golden.panel(spark).where("country_name <> 'Gamma'"))), path)
     spark.catalog.refreshTable(name)
     assert spark.table(name).count() == 3
+
+
+def test_interpolation_window_reuses_the_validation_shuffle(spark, small_tables):
+    from panelforge.plans import series_jobs
+
+    df = series_jobs.impute_missing_years(spark, small_tables)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert plan.count("Exchange") == 1 and "Window" in plan, plan
