@@ -36,8 +36,9 @@ def shared_root(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise WorkspaceError("set spark.checkpoint.dir to a shared folder before running jobs that write")
         root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
+    elif not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
