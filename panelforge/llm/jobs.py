@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from panelforge.llm.bpe import decode_documents, encode_documents
 from panelforge.llm.decontaminate import benchmark_passages
+from panelforge.llm.language_model import score_texts
 from panelforge.llm.licenses import scan_licenses
-from panelforge.llm.quality import fit_quality_model, quality_scores
+from panelforge.llm.neighbours import nearest_vectors
+from panelforge.llm.quality import fit_quality_model, quality_score
 from panelforge.llm.repeats import remove_repeats
 from panelforge.llm.sharding import assign_shards
 from panelforge.llm.simhash import simhash_groups
@@ -85,7 +87,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = TableSet(spark, tables_dir)
     docs, labels = tables.table("documents"), tables.table("labels")
     model = fit_quality_model(docs, labels.where(~held_out("doc_id", 5, 0)))
-    scored = quality_scores(docs, model)
+    scored = docs.select("doc_id", quality_score(model).alias("score"))
     return scored.select(
         "doc_id",
         held_out("doc_id", 5, 0).alias("held_out"),
@@ -108,5 +110,20 @@ def token_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None =
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What removing strings of 400 bytes that occur twice or more leaves of every document."""
-    kept = remove_repeats(TableSet(spark, tables_dir).table("documents"), length=400)
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    left = remove_repeats(TableSet(spark, tables_dir).table("documents"), length=400)
+    counts = [f"stripped.{c}" for c in ("n_bytes", "n_removed", "n_spans")]
+    return left.select("doc_id", *counts, F.sha2("stripped.kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    table = TableSet(spark, tables_dir).table("embeddings")
+    return nearest_vectors(table, table.where(F.col("vec_id") % 20 == 0), nearest=20)
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document; a seventh of the documents is held out from learning."""
+    docs = TableSet(spark, tables_dir).table("documents")
+    apart = held_out("doc_id", 7, 2)
+    scored = score_texts(docs, docs.where(~apart))
+    return scored.select("doc_id", apart.alias("held_out"), *scored.columns[1:])

@@ -10,7 +10,7 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.llm.common import text_bytes
@@ -152,13 +152,11 @@ def fit_quality_model(
     return fit_trees(rows, sample.column("label").to_numpy())
 
 
-def quality_scores(docs: DataFrame, model: BoostedTrees, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, score) of every whole document; null and empty texts are scored by their zero statistics."""
+def quality_score(model: BoostedTrees, text: str = "text") -> Column:
+    """Score of each whole text in a column; null and empty texts are scored by their zero statistics."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = np.array([text_statistics(t.as_py()) for t in batch.column(1)]).reshape(-1, STATISTICS)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(rows))], names=["id", "score"])
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(np.array([text_statistics(t.as_py()) for t in texts]).reshape(-1, STATISTICS)))
 
-    rows = docs.select(F.col(key).cast("long").alias("id"), text_bytes(text).alias("text"))
-    return rows.mapInArrow(run, "id long, score double").withColumnRenamed("id", key)
+    return scored(text_bytes(text))

@@ -228,8 +228,19 @@ def merged_spans(ranges: list[dict]) -> list[tuple[int, int]]:
     return [(lo, hi) for lo, hi in spans]
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every document without its repeated strings: (key, n_bytes, n_removed, n_spans, kept).
+def _without(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+    rows = []
+    for text, own in zip(texts, ranges, strict=True):
+        data, cuts = text.as_py(), merged_spans(own.as_py() or [])
+        starts, ends = [*(lo for lo, _ in cuts), len(data)], [0, *(hi for _, hi in cuts)]
+        kept = b"".join(data[lo:hi] for lo, hi in zip(ends, starts, strict=True))
+        rows.append({"kept": kept, "n_bytes": len(data), "n_removed": len(data) - len(kept), "n_spans": len(cuts)})
+    kinds = [("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]
+    return pa.array(rows, pa.struct(kinds))
+
+
+def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text", into: str = "stripped") -> DataFrame:
+    """``docs`` with each text stripped of its repeated strings: (kept, n_bytes, n_removed, n_spans) in ``into``.
 
     Removes each byte covered by a string of ``length`` bytes that starts
     anywhere else too, in the same document or another, judged on the texts as
@@ -241,24 +252,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text
     in a run-length index per group of keys. Null and empty texts keep
     nothing; rows that repeat a document lose what they share.
     """
-    rows = docs.select(F.col(key).alias("key"), text_bytes(text).alias("text")).withColumn("row", F.xxhash64("key", "text"))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), F.col(key).alias("key"), text_bytes(text).alias("text"))
+    rows = rows.withColumn("row", F.xxhash64("key", "text"))
     found = repeated_ranges(rows.where(F.octet_length("text") >= length), length)
-
-    def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, removed, spans, kept = [], [], [], []
-            for value, ranges in zip(batch.column(1), batch.column(2), strict=True):
-                data, cuts = value.as_py(), merged_spans(ranges.as_py() or [])
-                ends = [0, *(hi for _, hi in cuts)]
-                starts = [*(lo for lo, _ in cuts), len(data)]
-                kept.append(b"".join(data[lo:hi] for lo, hi in zip(ends, starts, strict=True)))
-                sizes.append(len(data))
-                removed.append(len(data) - len(kept[-1]))
-                spans.append(len(cuts))
-            counts = [pa.array(c, pa.int64()) for c in (sizes, removed, spans)]
-            names = ["id", "n_bytes", "n_removed", "n_spans", "kept"]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *counts, pa.array(kept, pa.binary())], names=names)
-
-    joined = rows.join(found, "row", "left").select(F.col("key").cast("long").alias("id"), "text", "ranges")
-    stripped = joined.mapInArrow(strip, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
-    return stripped.withColumnRenamed("id", key)
+    without = F.arrow_udf(_without, "struct<kept: binary, n_bytes: long, n_removed: long, n_spans: long>")
+    return rows.join(found, "row", "left").select("doc", without("text", "ranges").alias("own")).select("doc.*", F.col("own").alias(into))
