@@ -50,7 +50,8 @@ class PrunedGraph:
         self.edges[nodes] = self._pruned(nodes, candidates)
         source = np.repeat(nodes, DEGREE)
         target = self.edges[nodes].ravel()
-        source, target = source[target >= 0], target[target >= 0]
+        new = (target >= 0) & ~(self.edges[target] == source[:, None]).any(axis=1)
+        source, target = source[new], target[new]
         order = target.argsort(kind="stable")
         source, target = source[order], target[order]
         nodes, first, counts = np.unique(target, return_index=True, return_counts=True)

@@ -1,0 +1,76 @@
+"""Quality trees and the language model: held-out accuracy, exact word counts, gradients."""
+
+from __future__ import annotations
+
+import math
+import random
+from collections import Counter
+
+import numpy as np
+import pytest
+
+from panelforge.llm.language_model import END, Lexicon, RecurrentModel, score_texts
+from panelforge.llm.quality import fit_quality_model, fit_trees, quality_score
+
+
+def test_trees_learn_a_rule_and_keep_to_it(spark, documents):
+    rnd = random.Random(8)
+    words = [f"word{i}" for i in range(500)]
+    texts, labels = [None, ""], []
+    for _ in range(600):
+        good = rnd.random() < 0.7
+        texts.append(" ".join(w if good else f"{w}!!" for w in rnd.choices(words, k=rnd.randrange(5, 80))))
+        labels.append((len(texts) - 1, int(good)))
+    docs = documents(texts)
+    table = spark.createDataFrame([*labels[:400], (0, None)], "doc_id long, quality int")
+    model = fit_quality_model(docs, table)
+    scores = {r["doc_id"]: r["score"] for r in docs.select("doc_id", quality_score(model).alias("score")).collect()}
+    assert all(0 <= s <= 1 for s in scores.values())
+    assert np.mean([(scores[i] >= 0.5) == label for i, label in labels[400:]]) > 0.97
+    assert fit_quality_model(docs, table.limit(0)).score(np.zeros((1, 15))).tolist() == [0.5]
+
+
+def test_trees_with_one_label_score_its_share():
+    model = fit_trees(np.random.default_rng(0).random((8, 15)), np.ones(8))
+    assert model.score(np.zeros((2, 15))) == pytest.approx([0.9, 0.9])
+
+
+def test_counts_are_exact_and_the_model_beats_them(documents):
+    rnd = random.Random(9)
+    texts = [None, "", "UNSEEN ünseen"]
+    for _ in range(1500):
+        start = rnd.randrange(40)
+        texts.append(" ".join(f"w{(start + i) % 40}" for i in range(rnd.randrange(1, 60))))
+    docs = documents(texts)
+    rows = {r["doc_id"]: r for r in score_texts(docs, docs.where("doc_id >= 300")).collect()}
+    tokens = [[*(t or "").encode().lower().split(), END] for t in texts]
+    counts = Counter(w for own in tokens[300:] for w in own)
+    total, distinct = sum(counts.values()), len(counts)
+    for i, own in enumerate(tokens):
+        base = sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in own)
+        assert rows[i]["base_score"] == pytest.approx(base)
+        assert (rows[i]["n_tokens"], rows[i]["n_known"]) == (len(own), sum(counts[w] > 0 for w in own))
+        assert rows[i]["train_tokens"] == total
+    held_out = range(3, 300)
+    assert sum(rows[i]["score"] for i in held_out) > sum(rows[i]["base_score"] for i in held_out)
+
+
+def test_no_training_text_leaves_every_word_unknown(documents):
+    docs = documents(["a b"])
+    row = score_texts(docs, docs.limit(0)).first()
+    assert (row["n_known"], row["train_tokens"], row["base_score"]) == (0, 0, 0.0)
+
+
+def test_gradients_match_differences():
+    lexicon = Lexicon({END: 0, b"a": 1, b"b": 2}, np.array([3, 5, 2]), np.zeros(24), 10, 3)
+    model = RecurrentModel(RecurrentModel.from_counts(lexicon).flat.astype(np.float64))
+    symbols = np.array([[0, 1, 2, 4100, 1], [0, 2, 2, 0, -1]])
+    gradient = model.gradients(symbols)
+    texts = [symbols[0, 1:], symbols[1, 1:4]]
+    for at in np.argsort(-np.abs(gradient))[:40:4]:
+        changed = []
+        for shift in (1e-3, -1e-3):
+            flat = model.flat.copy()
+            flat[at] += shift
+            changed.append(-RecurrentModel(flat).text_scores(texts).sum() / 7)
+        assert gradient[at] == pytest.approx((changed[0] - changed[1]) / 2e-3, rel=0.02, abs=1e-4)
