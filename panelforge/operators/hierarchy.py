@@ -9,6 +9,8 @@ times the depth, never all pairs of areas.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +40,8 @@ def unique_areas(economies: DataFrame) -> DataFrame:
 def ancestors(areas: DataFrame) -> DataFrame:
     """(country_code, ancestor_code, depth) for every area and every area above it.
 
-    Stops when no area climbs further; a cycle in ``parent_code`` would be
-    cut once a path revisits its own starting area.
+    Stops when no area finds a new one above it, so cycles in
+    ``parent_code``, and areas below one, end too. Each pair has its smallest depth.
     """
     edges = areas.select(F.col("country_code").alias("child"), F.col("parent_code").alias("parent")).where(
         F.col("parent").isNotNull()
@@ -47,16 +49,19 @@ def ancestors(areas: DataFrame) -> DataFrame:
     frontier = pin(
         edges.select(F.col("child").alias("country_code"), F.col("parent").alias("ancestor_code"), F.lit(1).alias("depth"))
     )
-    found = frontier
+    levels = [frontier]
     while frontier.limit(1).count() > 0:
         step = (
             frontier.join(edges, frontier["ancestor_code"] == edges["child"])
             .select("country_code", F.col("parent").alias("ancestor_code"), (F.col("depth") + 1).alias("depth"))
             .where(F.col("ancestor_code") != F.col("country_code"))
+            .distinct()
         )
+        for level in levels:
+            step = step.join(level.select("country_code", "ancestor_code"), ["country_code", "ancestor_code"], "left_anti")
         frontier = pin(step)
-        found = pin(found.unionByName(frontier))
-    return found
+        levels.append(frontier)
+    return reduce(DataFrame.unionByName, levels)
 
 
 def district_rollup(economies: DataFrame, populations: DataFrame, year_label: str = "district_total") -> DataFrame:

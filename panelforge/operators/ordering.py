@@ -59,46 +59,24 @@ def exact_quantiles(
     fractions: Sequence[float],
     names: Sequence[str],
     tiebreak: Column | None = None,
-    max_task_values: int = 1_000_000,
 ) -> DataFrame:
     """Exact quantiles per group, interpolated linearly at position (n - 1) * q.
 
     ``long`` holds one value per row; nulls are ignored. Returns the group
-    columns plus one column per name in ``names``.
-
-    The largest group's size is counted first. When no group holds more
-    than ``max_task_values`` values, Spark's exact ``percentile`` aggregate
-    (the same interpolation) runs in one JVM-side job, each group's values
-    held by one task. Otherwise the values are sorted once across the
-    cluster and only the two neighbours of each wanted position are kept
-    and interpolated, so no group is ever gathered in one task.
-    """
-    present = long.where(F.col(value).isNotNull())
-    largest = present.groupBy(*groups).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0] or 0
-    if largest <= max_task_values:
-        q = F.percentile(F.col(value), [float(f) for f in fractions])
-        return present.groupBy(*groups).agg(q.alias("__q")).select(
-            *groups, *[F.col("__q")[i].alias(n) for i, n in enumerate(names)]
-        )
-    return _sorted_quantiles(long, groups, value, fractions, names, tiebreak)
-
+    columns plus one column per name in ``names``. The groups are few, such
+    as the columns of a table, while each may hold any number of values.
 
-def _sorted_quantiles(
-    long: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    fractions: Sequence[float],
-    names: Sequence[str],
-    tiebreak: Column | None,
-) -> DataFrame:
-    """Exact quantiles from one cluster-wide sort, for groups too large for one task."""
+    The values are sorted once across the cluster and only the two neighbours
+    of each wanted position are kept and interpolated, so no group is ever
+    gathered in one task.
+    """
     vals = long.where(F.col(value).isNotNull()).withColumn(
         "__tb", tiebreak if tiebreak is not None else F.lit(0)
     )
     order = [F.col(g) for g in groups] + [F.col(value), F.col("__tb")]
     ranked = global_positions(vals.select(*groups, value, "__tb"), order, "__pos")
     spans = ranked.groupBy(*groups).agg(F.min("__pos").alias("__start"), F.count(F.lit(1)).alias("__n"))
-    placed = ranked.join(spans, on=list(groups)).withColumn("__r", F.col("__pos") - F.col("__start"))
+    placed = ranked.join(F.broadcast(spans), on=list(groups)).withColumn("__r", F.col("__pos") - F.col("__start"))
 
     wanted = F.lit(False)
     picks = []

@@ -23,7 +23,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from panelforge.functions.names import col
+from panelforge.functions.names import col, quote
 from panelforge.operators.ordering import exact_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -296,3 +296,15 @@ def chart_series(df: DataFrame, key: str, measure: str | None = None, kind: str
         if distinct.limit(2).count() < 2:
             return out.where(F.lit(False))
     return out.orderBy(col(key))
+
+
+def line_series(df: DataFrame, key: str) -> DataFrame:
+    """(measure, key, value) of every 32-bit float column with more than one distinct value, in column order."""
+    names = [f.name for f in df.schema.fields if f.dataType.simpleString() == "float"]
+    counts = df.agg(F.lit(0), *(F.count_distinct(col(n)) for n in names)).first()[1:]
+    varied = [n for n, count in zip(names, counts, strict=True) if count > 1]
+    schema = f"measure string, {quote(key)} string, value float"
+    if not varied:
+        return df.sparkSession.createDataFrame([], schema)
+    cells = F.array(*(F.struct(F.lit(i).alias("at"), F.lit(n).alias("measure"), col(n).alias("value")) for i, n in enumerate(varied)))
+    return df.select(col(key), F.inline(cells)).orderBy("at", col(key)).select("measure", col(key), "value")

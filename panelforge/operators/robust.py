@@ -2,7 +2,8 @@
 
 Each round computes, per group, the mean and sample deviation of the values
 still kept and drops the values farther than ``k`` deviations from the mean,
-until a round drops nothing or fewer than ``min_values`` remain.
+until a round drops nothing, all kept values are equal, or fewer than
+``min_values`` remain.
 
 Because every round keeps the values inside an interval, the kept set after
 any number of rounds is the input restricted to the intersection of those
@@ -11,20 +12,8 @@ distributed aggregation over ``values JOIN bounds`` (the bounds table has one
 row per still-active group), followed by a small state update. A group that
 holds a third of all values is aggregated partially on every map task like
 any other. The values are cached (they are read once per round and are cheap
-to recompute from their short lineage if an executor is lost).
-
-Groups are split by size first. A group with at most ``max_task_values``
-values (known from a count) is small enough for one task: it is trimmed
-there with numpy, the same rule in memory, one task per group, with no
-rounds at all. Only larger groups, which may hold a large share of all
-rows, go through the distributed rounds below.
-
-The state has one row per group, not per value. When the number of groups
-is at most ``max_broadcast_groups`` (checked with a count), the bounds live
-on the driver and are broadcast into each round's join, so a round is a
-single job. Beyond that bound the state stays distributed and is
-checkpointed every round so the lineage stays flat; only a count of active
-groups reaches the driver.
+to recompute from their short lineage if an executor is lost), and the state
+is checkpointed every round.
 """
 
 from __future__ import annotations
@@ -37,15 +26,7 @@ from panelforge.functions.names import col
 from panelforge.operators.ordering import pin
 
 
-def trimmed_means(
-    values: DataFrame,
-    group: str,
-    value: str,
-    k: float = 3.0,
-    min_values: int = 3,
-    max_broadcast_groups: int = 100_000,
-    max_task_values: int = 1_000_000,
-) -> DataFrame:
+def trimmed_means(values: DataFrame, group: str, value: str, k: float = 3.0, min_values: int = 3) -> DataFrame:
     """Per group with at least ``min_values`` values: n_all, n_kept, rounds, mean, std.
 
     ``rounds`` counts the rounds that dropped something. The loop has no cap
@@ -57,82 +38,13 @@ def trimmed_means(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        counts = pin(vals.groupBy("g").agg(F.count(F.lit(1)).alias("n_all")).where(F.col("n_all") >= min_values))
-        small = counts.where(F.col("n_all") <= max_task_values)
-        large = counts.where(F.col("n_all") > max_task_values)
-        parts = [_trim_in_tasks(vals.join(small.select("g"), "g"), group, k, min_values)]
-        if large.limit(1).count() > 0:
-            large_vals = vals.join(large.select("g"), "g")
-            if large.count() <= max_broadcast_groups:
-                parts.append(_trim_with_local_bounds(large_vals, large, group, k, min_values))
-            else:
-                parts.append(_trim_with_distributed_state(large_vals, large, group, k, min_values))
-        out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return pin(out)
+        return _trim_rounds(vals, k, min_values).withColumnRenamed("g", group)
     finally:
         vals.unpersist()
 
 
-def _trim_in_tasks(vals: DataFrame, group: str, k: float, min_values: int) -> DataFrame:
-    """Trim each (size-checked, bounded) group inside one task with numpy."""
-    key_type = vals.schema["g"].dataType.simpleString()
-    schema = f"g {key_type}, n_all bigint, n_kept bigint, rounds int, mean double, std double"
-
-    def trim(frame):
-        import numpy as np
-        import pandas as pd
-
-        v = frame["v"].to_numpy(dtype="float64")
-        kept, rounds = v, 0
-        while len(kept) >= min_values:
-            m, sd = kept.mean(), kept.std(ddof=1)
-            nxt = kept[(kept >= m - k * sd) & (kept <= m + k * sd)]
-            if len(nxt) == len(kept):
-                break
-            kept, rounds = nxt, rounds + 1
-        mean = float(kept.mean()) if len(kept) else None
-        std = float(kept.std(ddof=1)) if len(kept) > 1 else None
-        return pd.DataFrame(
-            {"g": [frame["g"].iloc[0]], "n_all": [len(v)], "n_kept": [len(kept)], "rounds": [rounds], "mean": [mean], "std": [std]}
-        )
-
-    out = vals.groupBy("g").applyInPandas(trim, schema)
-    return out.select(F.col("g").alias(group), "n_all", "n_kept", "rounds", "mean", "std")
-
-
-def _trim_with_local_bounds(vals: DataFrame, counts: DataFrame, group: str, k: float, min_values: int) -> DataFrame:
-    """Rounds with the per-group bounds held on the driver (a size-checked, bounded table)."""
-    spark = vals.sparkSession
-    state = {r["g"]: {"n_all": r["n_all"], "lo": float("-inf"), "hi": float("inf"), "prev": None, "rounds": 0}
-             for r in counts.collect()}
-    done: dict = {}
-    key_type = vals.schema["g"].dataType.simpleString()
-    bounds_schema = f"g {key_type}, lo double, hi double"
-    while state:
-        bounds = spark.createDataFrame([(g, s["lo"], s["hi"]) for g, s in state.items()], bounds_schema)
-        kept = vals.join(F.broadcast(bounds), "g").where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-        stats = {r["g"]: r for r in kept.groupBy("g").agg(
-            F.count(F.lit(1)).alias("n"), F.avg("v").alias("m"), F.stddev_samp("v").alias("s")
-        ).collect()}
-        for g in list(state):
-            st = state[g]
-            row = stats.get(g)
-            n = row["n"] if row else 0
-            m = row["m"] if row else None
-            sd = row["s"] if row else None
-            if st["prev"] is not None and n < st["prev"]:
-                st["rounds"] += 1
-            if (st["prev"] is not None and n == st["prev"]) or n < min_values:
-                done[g] = (g, st["n_all"], n, st["rounds"], m, sd)
-                del state[g]
-                continue
-            st["lo"], st["hi"], st["prev"] = max(st["lo"], m - k * sd), min(st["hi"], m + k * sd), n
-    schema = f"`{group}` {key_type}, n_all bigint, n_kept bigint, rounds int, mean double, std double"
-    return spark.createDataFrame(list(done.values()), schema)
-
-
-def _trim_with_distributed_state(vals: DataFrame, counts: DataFrame, group: str, k: float, min_values: int) -> DataFrame:
-    """Rounds with the per-group state kept as a checkpointed DataFrame."""
+def _trim_rounds(vals: DataFrame, k: float, min_values: int) -> DataFrame:
+    counts = vals.groupBy("g").agg(F.count(F.lit(1)).alias("n_all")).where(F.col("n_all") >= min_values)
     state = pin(
         counts.select(
             "g",
@@ -151,11 +63,21 @@ def _trim_with_distributed_state(vals: DataFrame, counts: DataFrame, group: str,
         active = state.where(~F.col("done"))
         kept = vals.join(active.select("g", "lo", "hi"), "g").where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
         stats = kept.groupBy("g").agg(
-            F.count(F.lit(1)).alias("n"), F.avg("v").alias("m"), F.stddev_samp("v").alias("s")
+            F.count(F.lit(1)).alias("n"),
+            F.avg("v").alias("m"),
+            F.stddev_samp("v").alias("s"),
+            F.min("v").alias("least"),
+            F.max("v").alias("most"),
+        )
+        # The computed mean of equal values may miss them by a rounding error.
+        equal = F.col("least") == F.col("most")
+        stats = stats.withColumn("m", F.when(equal, F.col("least")).otherwise(F.col("m"))).withColumn(
+            "s", F.when(equal & (F.col("n") > 1), 0.0).otherwise(F.col("s"))
         )
         step = active.drop("n_kept", "mean", "std").join(stats, "g", "left").withColumn("n", F.coalesce("n", F.lit(0)))
         dropped_before = F.col("prev_n").isNotNull() & (F.col("n") < F.col("prev_n"))
         stop = (F.col("prev_n").isNotNull() & (F.col("n") == F.col("prev_n"))) | (F.col("n") < min_values)
+        stop = stop | F.coalesce(equal, F.lit(False))
         spread = F.lit(k) * F.col("s")
         updated = step.select(
             "g",
@@ -171,7 +93,7 @@ def _trim_with_distributed_state(vals: DataFrame, counts: DataFrame, group: str,
         )
         state = pin(state.where(F.col("done")).unionByName(updated))
     return state.select(
-        F.col("g").alias(group),
+        "g",
         F.col("n_all").cast("bigint"),
         F.col("n_kept").cast("bigint"),
         F.col("rounds").cast("int"),

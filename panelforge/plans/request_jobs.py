@@ -8,7 +8,7 @@ from panelforge.operators import lookup, requests
 from panelforge.operators.lookup import GREETING_ROUTE, LISTING_ROUTE, MEASURE_ROUTE
 from panelforge.plans import sqlparts
 from panelforge.plans.presets import REFINED_KEY, STUDY_INDICATORS, measure_name
-from panelforge.plans.zone_jobs import refined_zone
+from panelforge.plans.zone_jobs import refined_frame
 from panelforge.sources.tables import TableSet
 
 
@@ -18,7 +18,7 @@ def available_data_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     Reads the refined zone as the service does and fails when it cannot be
     read or lacks the key column.
     """
-    return lookup.available_measures(refined_zone(spark, tables_dir), REFINED_KEY)
+    return lookup.available_measures(refined_frame(spark, tables_dir), REFINED_KEY)
 
 
 # The measure most often asked for, spelled as callers usually send it.
@@ -32,12 +32,12 @@ def measure_for_all_countries(spark: SparkSession, tables_dir: str, name: str =
     result carries the stored spelling. A missing name or the key column
     raise ValueError, an unknown name KeyError listing the measures.
     """
-    return lookup.lookup_measure(refined_zone(spark, tables_dir), name, REFINED_KEY)
+    return lookup.lookup_measure(refined_frame(spark, tables_dir), name, REFINED_KEY)
 
 
 def resolve_measure_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged request resolved against the refined measures, as the service answers it."""
-    refined = refined_zone(spark, tables_dir)
+    refined = refined_frame(spark, tables_dir)
     reqs = requests.unique_requests(TableSet(spark, tables_dir).api_requests())
     return lookup.resolve_requests(reqs, refined.columns, REFINED_KEY)
 

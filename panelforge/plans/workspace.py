@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -55,6 +56,11 @@ class Workspace:
         tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
         return cls(f"{shared_root(spark)}/panelforge/{tag}")
 
+    @classmethod
+    def for_build(cls, spark: SparkSession, tables_dir: str) -> Workspace:
+        """A workspace of its own for one build, so that no later build replaces files a result still reads."""
+        return cls(cls.for_tables(spark, tables_dir).path("builds", uuid4().hex))
+
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType, StringType, StructField, StructType
 
 from panelforge.functions.names import col, quote
 from panelforge.operators import filters, means, ordering, pairs
@@ -38,14 +39,17 @@ def trusted_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zones.trusted_rows(TableSet(spark, tables_dir).panel(), DEFAULT_SPEC)
 
 
-def refined_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The refined table computed from the raw panel (not written)."""
-    return zones.refine(trusted_frame(spark, tables_dir), DEFAULT_SPEC)
+def refined_frame(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> DataFrame:
+    """The refined table computed from the raw panel (not written); ``names`` limits it to some indicators."""
+    trusted = trusted_frame(spark, tables_dir)
+    if names is not None:
+        trusted = filters.filter_indicators(trusted, INDICATOR, names)
+    return zones.refine(trusted, DEFAULT_SPEC, names)
 
 
-def refined_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refined_zone(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
     """Build trusted, refined and quarantine zones from the raw panel; return refined as read back."""
-    ws = Workspace.for_tables(spark, tables_dir)
+    ws = ws or Workspace.for_build(spark, tables_dir)
     return zones.build_zones(
         spark, TableSet(spark, tables_dir).panel(), ws.trusted, ws.refined, DEFAULT_SPEC, ws.quarantine
     )
@@ -68,7 +72,7 @@ def filter_study_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_panel_to_trusted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the trusted zone (keys, study window, study indicators) and return it."""
-    ws = Workspace.for_tables(spark, tables_dir)
+    ws = Workspace.for_build(spark, tables_dir)
     return zones.clean_to_trusted(spark, TableSet(spark, tables_dir).panel(), ws.trusted, DEFAULT_SPEC)
 
 
@@ -138,7 +142,7 @@ def narrow_to_float(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def panel_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trusted rows held back by the refine step; written beside the refined zone."""
-    ws = Workspace.for_tables(spark, tables_dir)
+    ws = Workspace.for_build(spark, tables_dir)
     write_zone(zones.quarantine(trusted_frame(spark, tables_dir)), ws.quarantine)
     return read_zone(spark, ws.quarantine)
 
@@ -192,7 +196,7 @@ def refine_country_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def life_expectancy_below_70(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entities whose refined total life expectancy is below 70 years."""
     return filters.below_threshold(
-        refined_frame(spark, tables_dir), REFINED_KEY, measure_name(LIFE_EXPECTANCY_TOTAL), LIFE_EXPECTANCY_LIMIT
+        refined_frame(spark, tables_dir, [LIFE_EXPECTANCY_TOTAL]), REFINED_KEY, measure_name(LIFE_EXPECTANCY_TOTAL), LIFE_EXPECTANCY_LIMIT
     )
 
 
@@ -208,9 +212,11 @@ def catalog_life_expectancy_below_70(spark: SparkSession, tables_dir: str) -> Da
     queried with a lower-case, backticked column name, as an analyst would
     in a SQL console; Catalyst pushes the comparison into the Parquet scan.
     """
-    ws = Workspace.for_tables(spark, tables_dir)
-    refined_zone(spark, tables_dir)
-    table = register_table(spark, CATALOG_TABLE, ws.refined, database=CATALOG_DATABASE)
+    ws = Workspace.for_build(spark, tables_dir)
+    refined_zone(spark, tables_dir, ws)
+    measures = [StructField(measure_name(i).lower(), FloatType()) for i in STUDY_INDICATORS]
+    schema = StructType([StructField(REFINED_KEY.lower(), StringType()), *measures])
+    table = register_table(spark, CATALOG_TABLE, ws.refined, schema, database=CATALOG_DATABASE)
     measure = quote(measure_name(LIFE_EXPECTANCY_TOTAL).lower())
     return spark.sql(f"SELECT country AS Country, {measure} FROM {table} WHERE {measure} < {LIFE_EXPECTANCY_LIMIT}")
 
@@ -227,7 +233,7 @@ def column_info(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, deviation, min, quartiles and max of every numeric refined column."""
-    return prof.describe_numeric(ordering.pin(refined_frame(spark, tables_dir))).drop("position")
+    return prof.describe_numeric(ordering.pin(refined_frame(spark, tables_dir))).orderBy("position").drop("position")
 
 
 def describe_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,11 +271,16 @@ def life_expectancy_chart_series(spark: SparkSession, tables_dir: str) -> DataFr
     return prof.chart_series(refined_frame(spark, tables_dir), REFINED_KEY, None, "bar")
 
 
+def measure_line_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The line-chart series of every refined measure that has more than one distinct value."""
+    return prof.line_series(ordering.pin(refined_frame(spark, tables_dir)), REFINED_KEY)
+
+
 def measure_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every refined row as a JSON object; also written as JSON lines beside the refined zone."""
     refined = refined_zone(spark, tables_dir)
     records = to_json_records(refined, key=REFINED_KEY)
-    write_json_lines(records.select("record"), Workspace.for_tables(spark, tables_dir).path("refined_json"))
+    write_json_lines(records.select("record"), Workspace.for_build(spark, tables_dir).path("refined_json"))
     return records
 
 

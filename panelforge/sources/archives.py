@@ -83,12 +83,16 @@ def _write_member(filesystem, zf: zipfile.ZipFile, info: zipfile.ZipInfo, target
     parent = posixpath.dirname(target)
     filesystem.create_dir(parent, recursive=True)
     staging = f"{parent}/.{posixpath.basename(target)}.{uuid.uuid4().hex}.part"
-    with zf.open(info) as src, filesystem.open_output_stream(staging) as out:
-        while True:
-            chunk = src.read(1 << 20)
-            if not chunk:
-                break
-            out.write(chunk)
+    try:
+        with zf.open(info) as src, filesystem.open_output_stream(staging) as out:
+            while True:
+                chunk = src.read(1 << 20)
+                if not chunk:
+                    break
+                out.write(chunk)
+    except Exception:
+        filesystem.delete_file(staging)
+        raise
     filesystem.move(staging, target)
 
 

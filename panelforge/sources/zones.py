@@ -1,12 +1,12 @@
 """The storage zones: raw, trusted and refined Parquet datasets.
 
-A zone is replaced whole on every write (Spark's overwrite mode), never
-partially patched, so a reader always sees the result of one run.
+A zone is replaced whole on every write, never partially patched.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -50,8 +50,19 @@ def zone_status(spark: SparkSession, path: str) -> str:
 
 
 def write_zone(df: DataFrame, path: str) -> None:
-    """Replace the zone at ``path`` with ``df`` as unpartitioned Parquet."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace the zone at ``path`` with ``df`` as unpartitioned Parquet.
+
+    The rows are computed into a folder of their own first and then copied, so
+    a job that fails leaves the zone as it was.
+    """
+    spark, staged = df.sparkSession, f"{path.rstrip('/')}__{uuid4().hex}"
+    staged_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged)
+    files = staged_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        df.write.parquet(staged)
+        spark.read.schema(df.schema).parquet(staged).write.mode("overwrite").parquet(path)
+    finally:
+        files.delete(staged_path, True)
 
 
 def register_table(

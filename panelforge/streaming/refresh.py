@@ -18,16 +18,20 @@ from panelforge.plans import zones
 from panelforge.plans.presets import DEFAULT_SPEC, StudySpec
 from panelforge.sources.archives import BINARY_FILE_SCHEMA, PANEL_MEMBER, snapshot_id
 from panelforge.sources.panel import read_panel_csv
+from panelforge.sources.zones import read_zone, zone_status
 
 _SNAPSHOT_IN_RAW = r"/([^/]+)/" + PANEL_MEMBER.replace(".", r"\.") + "$"
 
 
 def built_snapshot(spark: SparkSession, marker_path: str) -> str | None:
-    """The snapshot id the zones were last built from, or None before the first build."""
-    try:
-        row = spark.read.parquet(marker_path).first()
-    except Exception:
+    """The snapshot id the zones were last built from, or None before the first build.
+
+    A record that exists but can't be read is an error: an older snapshot
+    must not replace a newer one because storage failed for a moment.
+    """
+    if zone_status(spark, marker_path) == "missing":
         return None
+    row = read_zone(spark, marker_path).first()
     return row["snapshot_id"] if row else None
 
 
@@ -64,7 +68,7 @@ def refresh_zones(
         if newest is None or (current is not None and newest <= current):
             return
         csv_path = f"{raw_root.rstrip('/')}/{newest}/{PANEL_MEMBER}"
-        zones.build_zones(spark, read_panel_csv(spark, csv_path), trusted_path, refined_path, spec)
+        zones.build_zones(spark, read_panel_csv(spark, csv_path), trusted_path, refined_path, spec, refined_path.rstrip("/") + "_quarantine")
         spark.createDataFrame([(newest,)], "snapshot_id string").write.mode("overwrite").parquet(marker)
         rebuilt.append(newest)
 
