@@ -17,6 +17,10 @@ from panelforge.llm.common import pinned, text_bytes
 SEED, PIECE_WINDOWS = 32, 4096
 #: Windows hashed at once, so that a huge text needs little memory.
 SLICE = 1 << 20
+#: Slots, less one, of the bitmaps that spare single keys and pieces the later steps.
+SIEVE_MASK = (1 << 27) - 1
+#: Pieces that a run-length index holds on average.
+GROUP_PIECES = 1024
 
 
 def _seed_hashes(data: np.ndarray, seed: int) -> np.ndarray:
@@ -30,13 +34,13 @@ def _seed_hashes(data: np.ndarray, seed: int) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
-def pieces(text: bytes, length: int) -> Iterator[tuple[int, int, int, int, bool]]:
-    """Cut a text's windows of ``length`` bytes into pieces that equal windows share a key of.
+def key_runs(text: bytes, length: int) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of windows of ``length`` bytes that share a key, slice by slice.
 
     A window's key is the smallest hash among its short strings, so equal
     windows have equal keys wherever they stand, and neighbours mostly share
-    one. Yields (start, windows, key, content hash, whether the key's string
-    repeats nearby) of each run of windows with one key.
+    one. Yields (slice start, slice, run starts, run ends, keys, whether the
+    key's string repeats in the slice).
     """
     seed = 1 << (min(SEED, length).bit_length() - 1)
     reach = length - seed + 1
@@ -50,14 +54,52 @@ def pieces(text: bytes, length: int) -> Iterator[tuple[int, int, int, int, bool]
         windows = len(part) - length + 1
         least = np.minimum(least[:windows], least[reach - size :])
         starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-        ends = np.append(starts[1:], windows)
         low, times = np.unique(hashes[hashes <= least.max()], return_counts=True)
-        repeats = np.isin(least[starts], low[times > 1])
-        for start, end, key, again in zip(starts.tolist(), ends.tolist(), least[starts].view(np.int64).tolist(), repeats.tolist(), strict=True):
+        keys = least[starts]
+        yield at, part, starts, np.append(starts[1:], windows), keys, np.isin(keys, low[times > 1])
+
+
+def _bitmap(slots: DataFrame) -> np.ndarray:
+    """Fixed-size bitmap of the given slots (from 1), whatever their number."""
+    parts = slots.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
+    )
+    bits = np.zeros((SIEVE_MASK + 1) // 8, dtype=np.uint8)
+    for row in parts.toLocalIterator():
+        at = (row["part"] - 1) * len(row["bits"])
+        bits[at : at + len(row["bits"])] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return bits
+
+
+def repeated_keys(rows: DataFrame, length: int) -> np.ndarray:
+    """Bitmap of the keys that occur more than once; others pass it only by chance."""
+    mask = np.uint64(SIEVE_MASK)
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros(0, dtype=np.uint64)]
+            for value in batch.column(0):
+                for *_, keys, again in key_runs(value.as_py(), length):
+                    found += [keys & mask, keys[again] & mask]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).astype(np.int64) + 1)], names=["slot"])
+
+    counted = rows.select("text").mapInArrow(slots, "slot long").groupBy("slot").agg(F.count("*").alias("n"))
+    return _bitmap(counted.where("n > 1"))
+
+
+def pieces(text: bytes, length: int, sieve: np.ndarray) -> Iterator[tuple[int, int, int, int, bool]]:
+    """Pieces of a text whose keys pass the sieve: (start, windows, key, content hash, key repeats nearby)."""
+    for at, part, *runs in key_runs(text, length):
+        slots = (runs[2] & np.uint64(SIEVE_MASK)).astype(np.int64)
+        kept = (sieve[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+        starts, ends, keys, again = (column[kept] for column in runs)
+        for start, end, key, repeats in zip(
+            starts.tolist(), ends.tolist(), keys.view(np.int64).tolist(), again.tolist(), strict=True
+        ):
             for first in range(start, end, PIECE_WINDOWS):
                 last = min(first + PIECE_WINDOWS, end)
                 content = xxhash.xxh64_intdigest(part[first : last - 1 + length]) - 2**63
-                yield at + first, last - first, key, content, again
+                yield at + first, last - first, key, content, repeats
 
 
 class RunLengthIndex:
@@ -75,7 +117,7 @@ class RunLengthIndex:
         self.text = np.frombuffer(data, dtype=np.uint8)
         self.starts = np.cumsum([0, *(len(text) + 1 for text in collection)])
         sizes = np.diff(self.starts)
-        self.left = np.repeat(self.starts[1:], sizes) - 1 - np.arange(len(data))
+        self.left = (np.repeat(self.starts[1:], sizes) - 1 - np.arange(len(data))).astype(np.int32)
         padded = np.concatenate([self.text, np.zeros(8, dtype=np.uint8)])
         words = np.zeros(len(data), dtype=np.uint64)
         for step in range(8):
@@ -143,45 +185,58 @@ def _indexed(group: pd.DataFrame, length: int) -> pd.DataFrame:
     return group.loc[(group["copies"] == 1) & (group["ranges"].map(len) > 0), ["key", "content", "ranges"]]
 
 
-def repeated_ranges(docs: DataFrame, length: int, row: str = "row", text: str = "text", index_pieces: int = 8192) -> DataFrame:
+def repeated_ranges(docs: DataFrame, length: int, row: str = "row", text: str = "text", index_pieces: int = 4096) -> DataFrame:
     """(row, ranges) of the bytes that a string of ``length`` bytes found elsewhere covers.
 
     ``row`` identifies equal rows. Only rows with such bytes are returned;
     ranges are in order and may overlap.
     """
+    rows = docs.select(F.col(row).alias("row"), F.col(text).alias("text"))
+    sieve = docs.sparkSession.sparkContext.broadcast(repeated_keys(rows, length))
     place = pa.struct([("start", pa.int64()), ("windows", pa.int64()), ("key", pa.int64()), ("content", pa.int64()), ("again", pa.bool_())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, value in enumerate(batch.column(1)):
-                columns = list(zip(*pieces(value.as_py(), length), strict=True))
+                columns = list(zip(*pieces(value.as_py(), length, sieve.value), strict=True))
                 if columns:
                     same = pa.array([batch.column(0)[i].as_py()] * len(columns[0]), pa.int64())
                     arrays = [pa.array(c, f.type) for c, f in zip(columns, place, strict=True)]
                     yield pa.RecordBatch.from_arrays([same, *arrays], names=["row", *(f.name for f in place)])
 
-    rows = docs.select(F.col(row).alias("row"), F.col(text).alias("text"))
     cuts = pinned(rows.mapInArrow(cut, "row long, start long, windows long, key long, content long, again boolean"))
-    distinct = cuts.groupBy("key", "content").agg(
-        F.count("*").alias("copies"), F.max("again").alias("again"), F.min(F.struct("row", "start", "windows")).alias("at")
+    distinct = pinned(
+        cuts.groupBy("key", "content").agg(
+            F.count("*").alias("copies"), F.max("again").alias("again"), F.min(F.struct("row", "start", "windows")).alias("at")
+        )
     )
     keys = distinct.groupBy("key").agg(F.count("*").alias("variants"), F.max("again").alias("again"))
     # A key with one piece needs no index: its windows repeat only as the whole piece does.
-    mixed = (
-        distinct.drop("again").join(keys.where("variants > 1 or again"), "key").select("key", "content", "copies", "variants", "at.*")
+    mixed = pinned(
+        distinct.drop("again")
+        .join(keys.where("variants > 1 or again"), "key")
+        .select("key", "content", "copies", "variants", F.col("at.row").alias("row"), F.col("at.start").alias("start"))
     )
-    wanted = mixed.groupBy("row").agg(F.collect_list(F.struct("key", "content", "copies", "variants", "start", "windows")).alias("wanted"))
+    place_slot = F.col("key").bitwiseXOR(F.col("content")).bitwiseXOR(F.col("row")).bitwiseXOR(F.col("start"))
+    wanted = docs.sparkSession.sparkContext.broadcast(_bitmap(mixed.select((place_slot.bitwiseAND(SIEVE_MASK) + 1).alias("slot"))))
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for own, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                text = value.as_py()
+                for start, windows, key, content, _ in pieces(text, length, sieve.value):
+                    slot = (key ^ content ^ own ^ start) & SIEVE_MASK
+                    if wanted.value[slot >> 3] >> (slot & 7) & 1:
+                        found.append({"key": key, "content": content, "piece": text[start : start + windows - 1 + length]})
+            yield pa.RecordBatch.from_pylist(found, pa.schema([("key", pa.int64()), ("content", pa.int64()), ("piece", pa.binary())]))
+
+    copied = rows.mapInArrow(copy, "key long, content long, piece binary")
     size = F.lit(length - 1)
-    texts = (
-        rows.join(wanted, "row")
-        .select("text", F.explode("wanted").alias("w"))
-        .select(
-            "w.key", "w.content", "w.copies", "w.variants",
-            F.substring("text", (F.col("w.start") + 1).cast("int"), (F.col("w.windows") + size).cast("int")).alias("piece"),
-        )
+    texts = pinned(
+        copied.join(mixed.select("key", "content", "copies", "variants"), ["key", "content"]).dropDuplicates(["key", "content"])
     )
-    texts = pinned(texts.dropDuplicates(["key", "content"]))
-    groups = max(1, texts.count() // (index_pieces // 2))
+    groups = max(1, texts.count() // GROUP_PIECES)
     ranges = "array<struct<lo: long, hi: long>>"
     shared = (
         texts.where(F.col("variants") <= index_pieces)

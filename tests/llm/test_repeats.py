@@ -22,7 +22,7 @@ def plain_removal(texts: list[bytes], length: int) -> list[bytes]:
     return kept
 
 
-@pytest.mark.parametrize(("length", "index_pieces"), [(50, 8192), (50, 6), (20, 8192)])
+@pytest.mark.parametrize(("length", "index_pieces"), [(50, 4096), (50, 6), (20, 4096)])
 def test_removal_matches_window_counts(documents, monkeypatch, length, index_pieces):
     rnd = random.Random(5)
 
