@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PAIRED_SPACE, BETWEEN_WORDS = re.compile(r"\s\s"), re.compile(r"(?<=\S)(?= \S)")
 #: Distinct words whose ids a Python worker keeps; the least recently used give way.
-KEPT_WORDS = 1 << 19
+KEPT_WORDS = 1 << 18
 
 
 def parsed_ranks(table: bytes) -> dict[bytes, int]:
@@ -53,7 +53,7 @@ def _chunk_encoder(table: bytes) -> Callable[[str], bytes]:
     """A worker's encoder of text chunks into 32-bit ids; it keeps what earlier batches and tasks taught it."""
     ranks, split = parsed_ranks(table), regex.compile(SPLIT_PATTERN).findall
     word_ids = lru_cache(maxsize=KEPT_WORDS)(lambda word: array("i", merged(word.encode(), ranks)).tobytes())
-    return lru_cache(maxsize=KEPT_WORDS // 2)(lambda chunk: b"".join(map(word_ids, split(chunk))))
+    return lru_cache(maxsize=KEPT_WORDS)(lambda chunk: b"".join(map(word_ids, split(chunk))))
 
 
 def chunks(text: str) -> list[str]:
@@ -75,7 +75,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, key: str = "doc_id", text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _chunk_encoder(table)
-        for batch in batches:
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, len(whole), 500)):
             ids = [b"".join(map(encode, chunks(value.as_py()))) for value in batch.column(1)]
             ends = pa.array([0, *accumulate(len(own) // 4 for own in ids)], pa.int32())
             flat = pa.array(np.frombuffer(b"".join(ids), dtype=np.int32))
