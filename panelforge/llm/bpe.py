@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PAIRED_SPACE, BETWEEN_WORDS = re.compile(r"\s\s"), re.compile(r"(?<=\S)(?= \S)")
 #: Distinct words whose ids a Python worker keeps; the least recently used give way.
-KEPT_WORDS = 1 << 18
+KEPT_WORDS = 1 << 17
 
 
 def parsed_ranks(table: bytes) -> dict[bytes, int]:

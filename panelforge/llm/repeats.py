@@ -10,6 +10,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelforge.llm.common import pinned, text_bytes
 
@@ -20,7 +21,7 @@ SLICE = 1 << 20
 #: Slots, less one, of the bitmaps that spare single keys and pieces the later steps.
 SIEVE_MASK = (1 << 27) - 1
 #: Pieces that a run-length index holds on average.
-GROUP_PIECES = 1024
+GROUP_PIECES = 512
 
 
 def _seed_hashes(data: np.ndarray, seed: int) -> np.ndarray:
@@ -283,15 +284,17 @@ def merged_spans(ranges: list[dict]) -> list[tuple[int, int]]:
     return [(lo, hi) for lo, hi in spans]
 
 
-def _without(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-    rows = []
-    for text, own in zip(texts, ranges, strict=True):
-        data, cuts = text.as_py(), merged_spans(own.as_py() or [])
-        starts, ends = [*(lo for lo, _ in cuts), len(data)], [0, *(hi for _, hi in cuts)]
-        kept = b"".join(data[lo:hi] for lo, hi in zip(ends, starts, strict=True))
-        rows.append({"kept": kept, "n_bytes": len(data), "n_removed": len(data) - len(kept), "n_spans": len(cuts)})
+def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc, text, ranges) to (doc, own), a few hundred documents at a time to keep memory low."""
     kinds = [("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]
-    return pa.array(rows, pa.struct(kinds))
+    for batch in (whole.slice(at, 250) for whole in batches for at in range(0, len(whole), 250)):
+        rows = []
+        for text, own in zip(batch.column(1), batch.column(2), strict=True):
+            data, cuts = text.as_py(), merged_spans(own.as_py() or [])
+            starts, ends = [*(lo for lo, _ in cuts), len(data)], [0, *(hi for _, hi in cuts)]
+            kept = b"".join(data[lo:hi] for lo, hi in zip(ends, starts, strict=True))
+            rows.append({"kept": kept, "n_bytes": len(data), "n_removed": len(data) - len(kept), "n_spans": len(cuts)})
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.struct(kinds))], names=["doc", "own"])
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text", into: str = "stripped") -> DataFrame:
@@ -310,5 +313,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), F.col(key).alias("key"), text_bytes(text).alias("text"))
     rows = rows.withColumn("row", F.xxhash64("key", "text"))
     found = repeated_ranges(rows.where(F.octet_length("text") >= length), length)
-    without = F.arrow_udf(_without, "struct<kept: binary, n_bytes: long, n_removed: long, n_spans: long>")
-    return rows.join(found, "row", "left").select("doc", without("text", "ranges").alias("own")).select("doc.*", F.col("own").alias(into))
+    own = T.StructType([T.StructField("kept", T.BinaryType()), *(T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans"))])
+    schema = T.StructType([rows.schema["doc"], T.StructField("own", own)])
+    joined = rows.join(found, "row", "left").select("doc", "text", "ranges")
+    return joined.mapInArrow(_without, schema).select("doc.*", F.col("own").alias(into))
