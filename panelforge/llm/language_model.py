@@ -62,7 +62,9 @@ class Lexicon:
 
     def read(self, text: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         """Symbols of a text's tokens, places of its common words, and its other words."""
-        words = [*text.lower().split(), END]
+        return self.symbols([*text.lower().split(), END])
+
+    def symbols(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         place = np.fromiter((self.place.get(w, -1) for w in words), dtype=np.int64, count=len(words))
         rare = list(compress(words, (place < 0).tolist()))
         symbols = self.symbol[place] if len(self.symbol) else np.zeros(len(words), dtype=np.int64)
@@ -291,9 +293,9 @@ def train_model(docs: DataFrame, lexicon: Lexicon, rounds: int = 2, rate: float
                     parts.append(batch.column(0)[0].as_py())
                     for text in batch.column(1):
                         data = text.as_py()
-                        symbols = np.concatenate([[0], known.read(data)[0]])
-                        at = xxhash.xxh64_intdigest(data, turn) % max(1, len(symbols) - TRAIN_STEPS)
-                        yield symbols[at : at + TRAIN_STEPS + 1]
+                        words = [END, *data.lower().split(), END]
+                        at = xxhash.xxh64_intdigest(data, turn) % max(1, len(words) - TRAIN_STEPS)
+                        yield known.symbols(words[at : at + TRAIN_STEPS + 1])[0]
 
             flat, tokens = _trained_part(RecurrentModel(start.value), windows(), rate)
             if tokens:
