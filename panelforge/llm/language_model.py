@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress
+from itertools import compress, repeat
 
 import numpy as np
 import pandas as pd
@@ -34,9 +34,16 @@ def tail_class(word: bytes) -> int:
     return 2 * min((len(word) - 1) // 2, TAIL_LENGTHS - 1) + (not word.isascii())
 
 
-def softmax_log(logits: np.ndarray) -> np.ndarray:
-    logits = logits - logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+def softmax_logs(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log softmax of the chosen row in every column, and the sum of each column's exponentials.
+
+    ``logits`` is overwritten with these exponentials, scaled so that none overflows.
+    """
+    logits -= logits.max(axis=0)
+    logs = logits[chosen, np.arange(len(chosen))]
+    np.exp(logits, out=logits)
+    sums = logits.sum(axis=0)
+    return logs - np.log(sums), sums
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -65,7 +72,7 @@ class Lexicon:
         return self.symbols([*text.lower().split(), END])
 
     def symbols(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        place = np.fromiter((self.place.get(w, -1) for w in words), dtype=np.int64, count=len(words))
+        place = np.fromiter(map(self.place.get, words, repeat(-1)), dtype=np.int64, count=len(words))
         rare = list(compress(words, (place < 0).tolist()))
         symbols = self.symbol[place] if len(self.symbol) else np.zeros(len(words), dtype=np.int64)
         symbols[place < 0] = [MODEL_WORDS + (tail_class(w) if w else 0) for w in rare]
@@ -120,28 +127,30 @@ class RecurrentModel:
         With ``grown``, adds the loss's gradients to it and returns those of the states.
         """
         group = np.where(targets < MODEL_WORDS, targets // CLASS_WORDS, targets - MODEL_WORDS + CLASSES)
-        logs = softmax_log(states @ self.classes + self.class_bias)
-        rows = np.arange(len(targets))
-        total, pull = logs[rows, group], None
+        shares = self.classes.T @ states.T + self.class_bias[:, None]
+        total, sums = softmax_logs(shares, group)
+        pull = None
         if grown:
-            error = np.exp(logs)
-            error[rows, group] -= 1
-            grown.classes += states.T @ error
-            grown.class_bias += error.sum(axis=0)
-            pull = error @ self.classes.T
+            shares /= sums
+            shares[group, np.arange(len(group))] -= 1
+            grown.classes += (shares @ states).T
+            grown.class_bias += shares.sum(axis=1)
+            pull = (self.classes @ shares).T
         order = group.argsort(kind="stable")
         ends = np.searchsorted(group[order], np.arange(CLASSES + 1))
+        sorted_states, spots = states[order], targets[order] % CLASS_WORDS
         for c in np.flatnonzero(np.diff(ends)):
-            own = order[ends[c] : ends[c + 1]]
-            inside = softmax_log(states[own] @ self.words[c].T + self.word_bias[c])
-            spot = (np.arange(len(own)), targets[own] % CLASS_WORDS)
-            total[own] += inside[spot]
+            part = slice(ends[c], ends[c + 1])
+            own, spot = sorted_states[part], spots[part]
+            shares = self.words[c] @ own.T + self.word_bias[c][:, None]
+            logs, sums = softmax_logs(shares, spot)
+            total[order[part]] += logs
             if grown:
-                error = np.exp(inside)
-                error[spot] -= 1
-                grown.words[c] += error.T @ states[own]
-                grown.word_bias[c] += error.sum(axis=0)
-                pull[own] += error @ self.words[c]
+                shares /= sums
+                shares[spot, np.arange(len(spot))] -= 1
+                grown.words[c] += shares @ own
+                grown.word_bias[c] += shares.sum(axis=1)
+                pull[order[part]] += shares.T @ self.words[c]
         return total, pull
 
     def gradients(self, symbols: np.ndarray) -> np.ndarray:
@@ -157,17 +166,22 @@ class RecurrentModel:
         pulls = np.zeros((*targets.shape, UNITS), dtype=np.float32)
         pulls[real] = self.log_chances(np.stack(states[1:])[real], targets[real], grown)[1]
         back = np.zeros_like(states[0])
+        given, past_given = (np.empty((*targets.shape, 3 * UNITS), dtype=self.flat.dtype) for _ in range(2))
         for t in range(len(inputs) - 1, -1, -1):
             keep, reset, fresh, past = trail[t]
             back = back + pulls[t]
             new = back * (1 - keep) * (1 - fresh * fresh)
-            turn = back * (states[t] - fresh) * keep * (1 - keep)
-            clear = new * past * reset * (1 - reset)
-            into = np.concatenate([turn, clear, new], axis=1)
-            np.add.at(grown.inputs, np.maximum(inputs[t], 0), into)
-            into[:, 2 * UNITS :] *= reset
-            grown.state += states[t].T @ into
-            back = back * keep + into @ self.state.T
+            given[t, :, :UNITS] = back * (states[t] - fresh) * keep * (1 - keep)
+            given[t, :, UNITS : 2 * UNITS] = new * past * reset * (1 - reset)
+            given[t, :, 2 * UNITS :] = new
+            past_given[t] = given[t]
+            past_given[t, :, 2 * UNITS :] *= reset
+            back = back * keep + past_given[t] @ self.state.T
+        grown.state += np.concatenate(states[:-1]).T @ past_given.reshape(-1, 3 * UNITS)
+        read = np.maximum(inputs, 0).ravel()
+        order = read.argsort(kind="stable")
+        symbol, first = np.unique(read[order], return_index=True)
+        grown.inputs[symbol] = np.add.reduceat(given.reshape(-1, 3 * UNITS)[order], first, axis=0)
         return grown.flat / max(1, int(real.sum()))
 
     def text_scores(self, texts: list[np.ndarray]) -> np.ndarray:
