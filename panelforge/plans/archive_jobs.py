@@ -71,9 +71,11 @@ def ingest_and_rebuild(
     landed, failed = int(summary["landed"]), int(summary["failed"])
     rebuilt = False
     if failed == 0:
-        newest = newest_valid_snapshot(archives).first()
+        # Nothing failed, so the manifest tells which snapshots are valid without opening archives again.
+        panels = manifest.where(F.col("member") == PANEL_MEMBER)
+        newest = panels.agg(F.max(snapshot_id(F.col("archive")))).first()[0]
         if newest is not None:
-            csv_path = f"{raw_root.rstrip('/')}/{newest['snapshot_id']}/{PANEL_MEMBER}"
+            csv_path = f"{raw_root.rstrip('/')}/{newest}/{PANEL_MEMBER}"
             zones.build_zones(spark, read_panel_csv(spark, csv_path), trusted_path, refined_path, spec, quarantine_path)
             rebuilt = True
     schema = StructType(
