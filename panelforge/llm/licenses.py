@@ -51,12 +51,22 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.translate(_PLAIN).split()
 
 
+def spaces_before[Text: (str, bytes)](text: Text, places: Sequence[int], space: Text) -> Iterator[int]:
+    """Number of spaces before each of some ascending places; no part of the text is counted twice."""
+    total, done = 0, 0
+    for place in places:
+        total += text.count(space, done, place)
+        done = place
+        yield total
+
+
 class NoticeSearch:
     """Bounded-error search for a list of notices.
 
     A notice with at most k edits holds one of its k + 1 pieces unchanged, so
     exact finds of the pieces lead to every match. The ``regex`` library then
-    verifies each candidate window with at most k errors.
+    verifies each candidate window with at most k errors, from its start to
+    its end, so a close match does not hide a less close one before it.
     """
 
     def __init__(self, notices: Sequence[Notice]) -> None:
@@ -65,7 +75,7 @@ class NoticeSearch:
             words, k = f" {notice.words} ", notice.max_edits
             cuts = [len(words) * i // (k + 1) for i in range(k + 2)]
             seeds = [(lo, words[lo:hi].encode()) for lo, hi in zip(cuts, cuts[1:], strict=False)]
-            fuzzy = regex.compile(rf"(?b)(?<= )(?:{regex.escape(notice.words)}){{e<={k}}}(?= )")
+            fuzzy = regex.compile(rf"(?e)(?<= )(?:{regex.escape(notice.words)}){{e<={k}}}(?= )")
             self.notices.append((notice, words.encode(), seeds, fuzzy))
 
     def spans(self, words: list[bytes]) -> Iterator[tuple[int, int, int, int]]:
@@ -81,8 +91,7 @@ class NoticeSearch:
             if not starts:
                 continue
             hits = [s for s in sorted(starts) if s >= 0 and text.startswith(exact, s)]
-            for s in hits:
-                first = text.count(b" ", 0, s)
+            for first in spaces_before(text, hits, b" "):
                 yield index, first, first + notice.words.count(" "), 0
             if notice.max_edits:
                 yield from self._edited(text, index, starts, hits)
@@ -97,15 +106,13 @@ class NoticeSearch:
                 windows[-1][1] = hi
             else:
                 windows.append([lo, hi])
-        for lo, hi in windows:
-            lo, hi = text.rfind(b" ", 0, lo + 1), text.find(b" ", hi - 1)
-            lo, hi = max(lo, 0), len(text) if hi < 0 else hi + 1
-            window = text[lo:hi].decode("utf-8", "replace")
-            for match in fuzzy.finditer(window):
-                edits = sum(match.fuzzy_counts)
-                if edits:
-                    first = text.count(b" ", 0, lo) + window.count(" ", 0, match.start()) - 1
-                    yield index, first, first + match.group().strip().count(" "), edits
+        whole = [(max(text.rfind(b" ", 0, lo + 1), 0), text.find(b" ", hi - 1)) for lo, hi in windows]
+        for (lo, hi), before in zip(whole, spaces_before(text, [lo for lo, _ in whole], b" "), strict=True):
+            window = text[lo : hi + 1 if hi >= 0 else len(text)].decode("utf-8", "replace")
+            found = [match for match in fuzzy.finditer(window) if any(match.fuzzy_counts)]
+            for match, inside in zip(found, spaces_before(window, [m.start() for m in found], " "), strict=True):
+                first = before + inside - 1
+                yield index, first, first + match.group().strip().count(" "), sum(match.fuzzy_counts)
 
 
 def scan_licenses(

@@ -15,6 +15,7 @@ def test_notices_with_and_without_edits(documents):
     texts = [
         "Under the GNU General\nPublic License, or gnu general public license.", "the GNU Genral Public Lisense v2",
         "ccc by; CC-BY 4.0", "permit license", "Mitt license? MIT licence", None, "", "MIT " * 5000 + "license",
+        "an apache licens, the apache license and apache licence", "a gnu general public license", "é mit licens " * 300,
     ]
     got = {r["doc_id"]: r for r in scan_licenses(documents(texts)).collect()}
 
@@ -28,6 +29,9 @@ def test_notices_with_and_without_edits(documents):
     assert places(4) == [("mit", 0, 1, 1), ("mit", 2, 3, 1)]
     assert (places(5), got[5]["n_words"], places(6)) == ([], 0, [])
     assert places(7) == [("mit", 4999, 5000, 0)]
+    assert sorted(places(8)) == [("apache", 1, 2, 1), ("apache", 4, 5, 0), ("apache", 7, 8, 1)]
+    assert places(9) == [("gpl", 1, 4, 0)]
+    assert places(10) == [("mit", 3 * i + 1, 3 * i + 2, 1) for i in range(300)]
 
 
 def test_passages_within_a_fifth_of_their_words(spark, documents):
