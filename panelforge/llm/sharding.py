@@ -7,8 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelforge.llm.common import pinned
+
 #: Groups in which the rows of one shard are numbered side by side.
 SLOT_GROUPS = 1024
+#: Parts into which the rows of one key and text are dealt before they are numbered.
+KEY_PARTS = 256
 
 
 def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
@@ -39,7 +43,9 @@ def assign_shards(docs: DataFrame, weights: Sequence[float], key: str = "doc_id"
     rows of a shard from 0 without gaps: rows are dealt into groups by their
     hash, groups are counted, and each group is numbered from the sum of the
     groups before it, so no shard is ever sorted in one task. Repeated keys
-    share a shard and have slots of their own.
+    share a shard and have slots of their own; their rows are spread over many
+    groups, and the dealing is kept in the shared checkpoint folder so that
+    counting and numbering see the same groups.
     """
     data = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
     grown = [*weights, sum(weights) / len(weights)]
@@ -49,7 +55,10 @@ def assign_shards(docs: DataFrame, weights: Sequence[float], key: str = "doc_id"
         F.crc32(data).alias("text_crc32"),
         rendezvous_shard(F.col(key), weights).alias("shard"),
         rendezvous_shard(F.col(key), grown).alias("grown_shard"),
-    ).withColumn("group", F.pmod(F.xxhash64("key", "text_crc32"), F.lit(SLOT_GROUPS)))
+        F.pmod(F.monotonically_increasing_id(), F.lit(KEY_PARTS)).alias("part"),
+    )
+    group = F.pmod(F.xxhash64("key", "text_crc32", "part"), F.lit(SLOT_GROUPS))
+    rows = pinned(rows.withColumn("group", group).drop("part"))
     before = Window.partitionBy("shard").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     firsts = (
         rows.groupBy("shard", "group")

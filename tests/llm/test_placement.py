@@ -27,6 +27,16 @@ def test_shards_are_stable_and_slots_have_no_gaps(documents):
     )
 
 
+def test_a_key_with_most_rows_gets_slots_without_gaps(documents):
+    rows = assign_shards(documents(["same"] * 3000 + ["x"] * 500, [5] * 3000 + [*range(100, 600)]), [1.0] * 3).collect()
+    slots = defaultdict(list)
+    for r in rows:
+        slots[r["shard"]].append(r["slot"])
+    assert sum(map(len, slots.values())) == 3500
+    assert all(sorted(own) == list(range(len(own))) for own in slots.values())
+    assert len({r["shard"] for r in rows if r["doc_id"] == 5}) == 1
+
+
 def test_weights_set_the_shares(documents):
     rows = assign_shards(documents(["x"] * 4000), [3.0, 0.0, 1.0]).collect()
     share = Counter(r["shard"] for r in rows)
