@@ -18,12 +18,14 @@ not have to be installed on the executors.
 
 from __future__ import annotations
 
+import csv
 import io
 import posixpath
 import sys
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -37,6 +39,9 @@ VALIDITY_SCHEMA = "path string, opens boolean, has_panel boolean, unsafe_members
 
 # Name of the panel member inside a release archive.
 PANEL_MEMBER = "IndicatorsData.csv"
+# Names of the panel file's first four fields, and rows of it that leave a task at once.
+PANEL_KEYS = ("country_name", "country_code", "indicator_name", "indicator_code")
+PANEL_BATCH = 20_000
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -201,3 +206,26 @@ def _check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def archive_validity(archives: DataFrame) -> DataFrame:
     """Per archive path: whether it opens, holds the panel member, and how many members are unsafe."""
     return archives.select("path", "content").mapInPandas(_check, VALIDITY_SCHEMA)
+
+
+def _read_panels(batches: Iterator[pd.DataFrame], years: Sequence[str]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for snapshot, content in zip(batch["snapshot_id"], batch["content"]):
+            with _open_zip(bytes(content)) as zf, zf.open(PANEL_MEMBER) as member:
+                lines = csv.reader(io.TextIOWrapper(member, "utf-8-sig", errors="replace", newline=""))
+                header = next(lines, [])
+                places = [*range(len(PANEL_KEYS)), *(header.index(y) if y in header else len(header) for y in years)]
+                for rows in batched(filter(None, lines), PANEL_BATCH):
+                    padded = (row[: len(header)] + [""] * (len(header) + len(PANEL_KEYS) - len(row)) for row in rows)
+                    cells = [(snapshot, *(row[p] or None for p in places)) for row in padded]
+                    yield pd.DataFrame(cells, columns=["snapshot_id", *PANEL_KEYS, *years], dtype=object)
+
+
+def panel_cells(archives: DataFrame, years: Sequence[str]) -> DataFrame:
+    """Text cells of the panel file in each archive (snapshot_id, content): keys, then ``years``.
+
+    Empty fields, and years that a file lacks, are null. A file is read in
+    parts, so its size does not matter to a task's memory.
+    """
+    schema = ", ".join(f"`{c}` string" for c in ("snapshot_id", *PANEL_KEYS, *years))
+    return archives.select("snapshot_id", "content").mapInPandas(lambda it: _read_panels(it, years), schema)
