@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by largest inner product, on pruned graphs of shards."""
+"""Exact nearest neighbours by largest inner product, searched shard by shard."""
 
 from __future__ import annotations
 
@@ -9,146 +9,27 @@ from pyspark.sql import functions as F
 
 from panelforge.llm.common import pinned
 
-#: Vectors of one graph, queries searched in one task, neighbours kept, and candidates a search holds.
-SHARD_VECTORS, QUERY_BLOCK, DEGREE, BEAM = 8192, 16_384, 32, 96
-#: How much closer to a kept neighbour than to the node a candidate must be to be pruned.
-RELAXED = 1.2
+#: Vectors of one shard, queries searched in one task, and queries scored at a time.
+SHARD_VECTORS, QUERY_BLOCK, SCORED = 8192, 16_384, 256
 
 
-class PrunedGraph:
-    """Directed graph on which greedy walks find near points by Euclidean distance.
-
-    Points join in growing batches: each batch searches the graph of the
-    points before it, keeps a diverse selection of what the search saw, and
-    is linked back from there.
-    """
-
-    def __init__(self, points: np.ndarray) -> None:
-        self.points = points.astype(np.float32)
-        self.norms = np.einsum("ij,ij->i", self.points, self.points)
-        self.edges = np.full((len(points), DEGREE), -1, dtype=np.int32)
-        rng = np.random.default_rng(11)
-        self.order = rng.permutation(len(points))
-        self.entry = self.order[:1]
-        done = 1
-        while done < len(points):
-            batch = self.order[done : done + max(16, min(done, 1024))]
-            seen, _ = self.search(self.points[batch], BEAM * 2 // 3)
-            self._link(batch, np.concatenate([seen, self._peers(batch)], axis=1))
-            done += len(batch)
-
-    def _peers(self, batch: np.ndarray) -> np.ndarray:
-        """The nearest points of a batch to each other, which its search can't see yet."""
-        near = min(8, len(batch) - 1)
-        if near < 1:
-            return np.full((len(batch), 1), -1)
-        apart = self.norms[batch] - 2 * self.points[batch] @ self.points[batch].T
-        np.fill_diagonal(apart, np.inf)
-        return batch[np.argpartition(apart, near - 1, axis=1)[:, :near]]
-
-    def _link(self, nodes: np.ndarray, candidates: np.ndarray) -> None:
-        self.edges[nodes] = self._pruned(nodes, candidates)
-        source = np.repeat(nodes, DEGREE)
-        target = self.edges[nodes].ravel()
-        new = (target >= 0) & ~(self.edges[target] == source[:, None]).any(axis=1)
-        source, target = source[new], target[new]
-        order = target.argsort(kind="stable")
-        source, target = source[order], target[order]
-        nodes, first, counts = np.unique(target, return_index=True, return_counts=True)
-        back = np.full((len(nodes), counts.max(initial=0)), -1)
-        back[np.repeat(np.arange(len(nodes)), counts), np.arange(len(target)) - np.repeat(first, counts)] = source
-        free = (self.edges[nodes] < 0).sum(axis=1) >= counts
-        for row in np.flatnonzero(free):
-            own = self.edges[nodes[row]]
-            at = np.flatnonzero(own < 0)[: counts[row]]
-            own[at] = back[row, : counts[row]]
-        full = np.flatnonzero(~free)
-        for at in range(0, len(full), 512):
-            rows = full[at : at + 512]
-            width = counts[rows].max()
-            self.edges[nodes[rows]] = self._pruned(nodes[rows], np.concatenate([self.edges[nodes[rows]], back[rows, :width]], axis=1))
-
-    def _pruned(self, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-        """Nearest candidates first, each dropping those that lie closer to it than to the node, by a margin."""
-        candidates = np.sort(candidates, axis=1)
-        again = np.diff(candidates, axis=1, prepend=-2) == 0
-        vectors = self.points[candidates]
-        apart = self._distance(self.points[nodes], vectors, self.norms[candidates], self.norms[nodes])
-        apart[again | (candidates < 0) | (candidates == nodes[:, None])] = np.inf
-        waiting, kept, rows = apart.copy(), np.full((len(nodes), DEGREE), -1, dtype=np.int32), np.arange(len(nodes))
-        for slot in range(DEGREE):
-            best = waiting.argmin(axis=1)
-            open_ = np.isfinite(waiting[rows, best])
-            if not open_.any():
-                break
-            chosen = candidates[rows, best]
-            kept[open_, slot] = chosen[open_]
-            between = self._distance(self.points[chosen], vectors, self.norms[candidates], self.norms[chosen])
-            waiting[RELAXED**2 * between <= apart] = np.inf
-            waiting[rows, best] = np.inf
-        return kept
-
-    @staticmethod
-    def _distance(own: np.ndarray, others: np.ndarray, norms: np.ndarray, own_norms: np.ndarray) -> np.ndarray:
-        dots = np.matmul(others, own[:, :, None])[:, :, 0]
-        return np.maximum(norms + own_norms[:, None] - 2 * dots, 0)
-
-    def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``beam`` nearest points each greedy walk saw, nearest first (-1 where fewer), and their scores."""
-        queries, rows = queries.astype(np.float32), np.arange(len(queries))
-        found = np.full((len(queries), beam), -1, dtype=np.int64)
-        score = np.full((len(queries), beam), np.inf, dtype=np.float32)
-        open_ = np.zeros((len(queries), beam), dtype=bool)
-        seen = np.zeros((len(queries), len(self.points)), dtype=bool)
-        found[:, 0], open_[:, 0] = self.entry[0], True
-        score[:, 0] = self.norms[self.entry[0]] - 2 * queries @ self.points[self.entry[0]]
-        seen[:, self.entry[0]] = True
-        while True:
-            active = rows[open_.any(axis=1)]
-            if not len(active):
-                return found, score
-            step = np.where(open_[active], score[active], np.inf).argmin(axis=1)
-            open_[active, step] = False
-            near = self.edges[found[active, step]].astype(np.int64)
-            fresh = (near >= 0) & ~seen[active[:, None], near]
-            seen[active[:, None], np.where(near >= 0, near, self.entry[0])] = True
-            dots = np.matmul(self.points[near], queries[active][:, :, None])[:, :, 0]
-            scores = np.where(fresh, self.norms[near] - 2 * dots, np.inf)
-            scores = np.concatenate([score[active], scores], axis=1)
-            best = scores.argpartition(beam - 1, axis=1)[:, :beam]
-            take = np.arange(len(active))[:, None]
-            score[active] = scores[take, best]
-            found[active] = np.where(np.isfinite(score[active]), np.concatenate([found[active], near], axis=1)[take, best], -1)
-            open_[active] = np.concatenate([open_[active], fresh], axis=1)[take, best] & np.isfinite(score[active])
-
-
-def _searched(index: pd.DataFrame, queries: pd.DataFrame, nearest: int, longest: float) -> pd.DataFrame:
-    """Nearest vectors of one shard for one block of queries, scored on the original vectors."""
+def _searched(index: pd.DataFrame, queries: pd.DataFrame, nearest: int) -> pd.DataFrame:
+    """Nearest vectors of one shard for one block of queries, each compared with the whole shard."""
     none = pd.DataFrame({"query_id": [], "ids": [], "score": []})
     if index.empty or queries.empty:
         return none
+    # In the order of their smallest keys, so that of equal scores the first ones stay.
+    index = index.iloc[index["ids"].str[0].argsort()]
     vectors, asked = np.stack(index["vector"].to_numpy()), np.stack(queries["vector"].to_numpy())
-    # One more dimension makes all vectors equally long, so that the nearest has the largest inner product.
-    rest = np.sqrt(np.maximum(longest - np.einsum("ij,ij->i", vectors, vectors), 0))
-    graph = PrunedGraph(np.column_stack([vectors, rest]))
-    found = []
-    for at in range(0, len(asked), 256):
-        block = asked[at : at + 256]
-        seen, _ = graph.search(np.column_stack([block, np.zeros(len(block))]), BEAM)
-        scores = np.einsum("ijk,ik->ij", vectors[seen], block)
-        scores[seen < 0] = -np.inf
-        best = (-scores).argsort(axis=1, kind="stable")[:, : nearest + 1]
-        rows, places = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-        chosen = best[rows, places]
-        found.append(
-            pd.DataFrame(
-                {
-                    "query_id": queries["id"].to_numpy()[at + rows],
-                    "ids": index["ids"].to_numpy()[seen[rows, chosen]],
-                    "score": scores[rows, chosen],
-                }
-            )
-        )
+    ids, wanted, found = index["ids"].to_numpy(), min(nearest + 1, len(index)), []
+    for at in range(0, len(asked), SCORED):
+        scores = asked[at : at + SCORED] @ vectors.T
+        scores[~np.isfinite(scores)] = -np.inf
+        least = np.partition(scores, -wanted, axis=1)[:, -wanted, None]
+        above, level = scores > least, scores == least
+        level &= level.cumsum(axis=1) <= wanted - above.sum(axis=1, keepdims=True)
+        rows, places = np.nonzero((above | level) & np.isfinite(scores))
+        found.append(pd.DataFrame({"query_id": queries["id"].to_numpy()[at + rows], "ids": ids[places], "score": scores[rows, places]}))
     return pd.concat(found)
 
 
@@ -162,9 +43,10 @@ def nearest_vectors(
     ``table``. Vectors that are null, zero, or hold null or non-finite
     components take no part, nor do rows without a key.
 
-    Equal vectors are one graph node that carries its ``nearest + 1`` smallest
-    keys, all that a query can need. Nodes are dealt into shards of bounded
-    size; each shard builds its graph and a beam search runs every query on it.
+    Equal vectors are one node that carries its ``nearest + 1`` smallest keys,
+    all that a query can need. Nodes are dealt into shards of bounded size, and
+    every query is compared with all nodes of each shard: at that size one
+    matrix product costs less than walking a graph, and it misses nothing.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -180,8 +62,7 @@ def nearest_vectors(
         .groupBy("vector")
         .agg(F.sort_array(F.collect_list("id")).alias("ids"))
     )
-    size, longest = nodes.agg(F.count("*"), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).first()
-    shards = max(1, -(-size // SHARD_VECTORS))
+    shards = max(1, -(-nodes.count() // SHARD_VECTORS))
     asked = usable(queries)
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     placed = nodes.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)))
@@ -191,7 +72,7 @@ def nearest_vectors(
     found = (
         left.groupBy("shard", "block")
         .cogroup(right.groupBy("shard", "block"))
-        .applyInPandas(lambda a, b: _searched(a, b, nearest, longest), "query_id long, ids array<long>, score double")
+        .applyInPandas(lambda a, b: _searched(a, b, nearest), "query_id long, ids array<long>, score double")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), key)
     return (

@@ -81,3 +81,23 @@ def test_neighbours_reach_brute_force(spark):
     few = table.where("vec_id < 3")
     assert nearest_vectors(few, few, nearest=20).count() == 6
     assert nearest_vectors(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_neighbours_beside_a_large_group_of_near_copies(spark):
+    rng = np.random.default_rng(0)
+    vectors = rng.normal(size=(2400, 64))
+    vectors[:800] = vectors[0] + 0.05 * rng.normal(size=(800, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = nearest_vectors(table, table.where("vec_id % 10 = 0"), nearest=20).toPandas()
+    scores = vectors[::10] @ vectors.T
+    scores[np.arange(240), np.arange(0, 2400, 10)] = -np.inf
+    best = (-scores).argsort(axis=1)[:, :20]
+    found = got.sort_values(["query_id", "rank"])["vec_id"].to_numpy().reshape(240, 20)
+    assert (found == best).all()
+
+
+def test_equal_scores_go_to_smaller_keys(spark):
+    rows = [(i, [1.0, float(i * 7 % 50)]) for i in range(50)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    query = spark.createDataFrame([(3, [1.0, 0.0])], table.schema)
+    assert [r["vec_id"] for r in nearest_vectors(table, query, nearest=5).orderBy("rank").collect()] == [0, 1, 2, 4, 5]
