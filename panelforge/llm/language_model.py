@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress, repeat
+from itertools import compress, islice, repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +23,10 @@ TAIL_LENGTHS = 12
 TAILS = 2 * TAIL_LENGTHS
 #: Words whose counts travel to the tasks; the counts of all others are joined.
 COMMON_WORDS = 200_000
-#: Steps of a training window and of a scoring window, and windows trained on together.
+#: Steps of a training window and of a scoring window, and texts trained on side by side.
 TRAIN_STEPS, SCORE_STEPS, TRAIN_BATCH = 64, 16, 64
+#: Tokens that a change of the weights rests on at least, also when few long texts are left.
+LEAST_TRAINED = TRAIN_BATCH * TRAIN_STEPS // 4
 #: The end of a text, counted as a token; no word is empty.
 END = b""
 
@@ -153,15 +154,20 @@ class RecurrentModel:
                 pull[order[part]] += shares.T @ self.words[c]
         return total, pull
 
-    def gradients(self, symbols: np.ndarray) -> np.ndarray:
-        """Gradients of one batch of windows (window x step), back through all their steps."""
+    def gradients(self, symbols: np.ndarray, state: np.ndarray | None = None) -> np.ndarray:
+        """Gradients of one batch of windows (window x step), back through all their steps.
+
+        The windows start from ``state``, which then takes the states they end in.
+        """
         grown = RecurrentModel(np.zeros_like(self.flat))
         inputs, targets = symbols[:, :-1].T, symbols[:, 1:].T
-        states, trail = [np.zeros((len(symbols), UNITS), dtype=np.float32)], []
+        states, trail = [np.zeros((len(symbols), UNITS), dtype=np.float32) if state is None else state.copy()], []
         for now in inputs:
-            state, *gates = self.step(np.maximum(now, 0), states[-1])
-            states.append(state)
+            after, *gates = self.step(np.maximum(now, 0), states[-1])
+            states.append(after)
             trail.append(gates)
+        if state is not None:
+            state[:] = states[-1]
         real = targets >= 0
         pulls = np.zeros((*targets.shape, UNITS), dtype=np.float32)
         pulls[real] = self.log_chances(np.stack(states[1:])[real], targets[real], grown)[1]
@@ -246,27 +252,48 @@ def _lexicon(counts: DataFrame) -> Lexicon:
     )
 
 
-def _trained_part(model: RecurrentModel, windows: Iterator[np.ndarray], rate: float) -> tuple[np.ndarray, int]:
-    """Weights after one pass over windows by gradient steps scaled to their recent size."""
+def _windows(texts: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Consecutive windows of all texts, a batch of texts side by side, and the states to carry on.
+
+    A text that ends makes room for the next one. Windows share their border
+    token, the target of one and the input of the other; -1 fills short ones.
+    """
+    open_: list[np.ndarray] = []
+    state = np.zeros((0, UNITS), dtype=np.float32)
+    while True:
+        going = [row for row, text in enumerate(open_) if len(text) > 1]
+        open_ = [open_[row] for row in going]
+        open_ += islice(texts, TRAIN_BATCH - len(open_))
+        if not open_:
+            return
+        state = np.concatenate([state[going], np.zeros((len(open_) - len(going), UNITS), dtype=np.float32)])
+        batch = np.full((len(open_), min(TRAIN_STEPS + 1, max(map(len, open_)))), -1, dtype=np.int64)
+        for row, text in zip(batch, open_, strict=True):
+            row[: len(text)] = text[: len(row)]
+        yield batch, state
+        open_ = [text[TRAIN_STEPS:] for text in open_]
+
+
+def _trained_part(model: RecurrentModel, texts: Iterator[np.ndarray], rate: float) -> tuple[np.ndarray, int]:
+    """Weights after one pass over whole texts by gradient steps scaled to their recent size, and the tokens learnt."""
     model, trained = RecurrentModel(model.flat.copy()), 0
     mean, square, steps = np.zeros_like(model.flat), np.zeros_like(model.flat), 0
-    waiting: list[np.ndarray] = []
+    waiting, total = 0, np.zeros_like(model.flat)
 
     def learn() -> None:
-        nonlocal mean, square, steps, trained
-        batch = np.full((len(waiting), max(map(len, waiting))), -1, dtype=np.int64)
-        for row, window in zip(batch, waiting, strict=True):
-            row[: len(window)] = window
-        gradient, steps = model.gradients(batch), steps + 1
+        nonlocal mean, square, steps, trained, waiting
+        gradient, steps = total / waiting, steps + 1
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient * gradient - square)
         model.flat -= rate * (mean / (1 - 0.9**steps)) / (np.sqrt(square / (1 - 0.99**steps)) + 1e-6)
-        trained += int((batch >= 0).sum())
-        waiting.clear()
-
-    for window in windows:
-        waiting.append(window)
-        if len(waiting) == TRAIN_BATCH:
+        trained += waiting
+        total[:], waiting = 0, 0
+
+    for batch, state in _windows(texts):
+        tokens = int((batch[:, 1:] >= 0).sum())
+        total += tokens * model.gradients(batch, state)
+        waiting += tokens
+        if waiting >= LEAST_TRAINED:
             learn()
     if waiting:
         learn()
@@ -291,27 +318,24 @@ def _averaged(parts: DataFrame, fan_in: int = 16) -> np.ndarray | None:
 def train_model(docs: DataFrame, lexicon: Lexicon, rounds: int = 2, rate: float = 0.01) -> RecurrentModel:
     """Fit the model on every document of ``docs`` (row, text).
 
-    Each document gives one window of ``TRAIN_STEPS`` tokens per round, at a
-    place that its hash picks, so training grows with the corpus. Partitions
-    learn side by side from the same weights and their results are averaged.
+    Every round reads each document from start to end, in windows of
+    ``TRAIN_STEPS`` tokens that carry the state on. Partitions learn side by
+    side from the same weights and their results are averaged.
     """
     model, shared = RecurrentModel.from_counts(lexicon), docs.sparkSession.sparkContext.broadcast(lexicon)
-    for turn in range(rounds):
+    for _ in range(rounds):
         start = docs.sparkSession.sparkContext.broadcast(model.flat)
 
-        def run(batches: Iterator[pa.RecordBatch], turn: int = turn, start=start) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
             known, parts = shared.value, []
 
-            def windows() -> Iterator[np.ndarray]:
+            def read() -> Iterator[np.ndarray]:
                 for batch in batches:
                     parts.append(batch.column(0)[0].as_py())
                     for text in batch.column(1):
-                        data = text.as_py()
-                        words = [END, *data.lower().split(), END]
-                        at = xxhash.xxh64_intdigest(data, turn) % max(1, len(words) - TRAIN_STEPS)
-                        yield known.symbols(words[at : at + TRAIN_STEPS + 1])[0]
+                        yield known.symbols([END, *text.as_py().lower().split(), END])[0]
 
-            flat, tokens = _trained_part(RecurrentModel(start.value), windows(), rate)
+            flat, tokens = _trained_part(RecurrentModel(start.value), read(), rate)
             if tokens:
                 arrays = [pa.array([parts[0]], pa.int64()), pa.array([tokens], pa.int64()), pa.array([flat.tobytes()], pa.binary())]
                 yield pa.RecordBatch.from_arrays(arrays, names=["part", "tokens", "flat"])

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from panelforge.llm.language_model import END, Lexicon, RecurrentModel, score_texts
+from panelforge.llm.language_model import END, TRAIN_STEPS, UNITS, Lexicon, RecurrentModel, _windows, score_texts
 from panelforge.llm.quality import fit_quality_model, fit_trees, quality_score
 
 
@@ -74,3 +74,35 @@ def test_gradients_match_differences():
             flat[at] += shift
             changed.append(-RecurrentModel(flat).text_scores(texts).sum() / 7)
         assert gradient[at] == pytest.approx((changed[0] - changed[1]) / 2e-3, rel=0.02, abs=1e-4)
+
+
+def test_word_order_is_learnt_from_all_of_a_long_text(documents):
+    cycle = [f"w{i * 7 % 40}" for i in range(40)]
+    docs = documents([" ".join(cycle * 500)] * 4 + [" ".join(cycle * 5)])
+    row = score_texts(docs, docs.where("doc_id < 4")).where("doc_id = 4").first()
+    assert row["score"] > row["base_score"] / 3
+
+
+def test_training_windows_cover_whole_texts_and_carry_their_states():
+    sizes = [2, 5000, TRAIN_STEPS, TRAIN_STEPS + 1, TRAIN_STEPS + 2, *range(2, 400, 3)]
+    texts = np.split(np.arange(1, sum(sizes) + 1), np.cumsum(sizes)[:-1])
+    starts, targets = {int(t[0]) for t in texts}, []
+    for batch, state in _windows(iter(texts)):
+        assert state.shape == (len(batch), UNITS)
+        for row, carried in zip(batch, state, strict=True):
+            real = row[row >= 0]
+            assert carried[0] == (0 if real[0] in starts else real[0])
+            targets += real[1:].tolist()
+            carried[:] = real[-1]
+    assert sorted(targets) == [i for t in texts for i in t[1:].tolist()]
+
+
+def test_windows_in_turn_end_in_the_state_of_the_whole():
+    lexicon = Lexicon({END: 0, b"a": 1, b"b": 2}, np.array([3, 5, 2]), np.zeros(24), 10, 3)
+    model, symbols = RecurrentModel.from_counts(lexicon), np.array([[0, 1, 2, 4100, 1], [0, 2, 2, 1, 0]])
+    whole, parts = np.zeros((2, UNITS), dtype=np.float32), np.zeros((2, UNITS), dtype=np.float32)
+    model.gradients(symbols, whole)
+    model.gradients(symbols[:, :3], parts)
+    model.gradients(symbols[:, 2:], parts)
+    assert np.abs(whole).max() > 0
+    assert np.allclose(whole, parts)
