@@ -14,6 +14,7 @@ from panelforge.llm.components import connected_components
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
+BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 
 
 class UrlRule(NamedTuple):
@@ -55,25 +56,45 @@ def canonical_address(url: Column) -> Column:
     return F.when(host != "", F.concat(F.lit("//"), host, path))
 
 
+def resolved_url(page: Column, link: Column) -> Column:
+    """Where a link on ``page`` leads; null for empty links and for those without a host, such as mail addresses."""
+    origin = F.nullif(F.regexp_extract(page, r"(?s)^(.*?://[^/?#]*)", 1), F.lit(""))
+    folder = F.concat(F.lit("/"), F.regexp_extract(url_path(page), r"(?s)^/(.*/)", 1))
+    return (
+        F.when(link.startswith("//"), F.concat(F.lit("http:"), link))
+        .when(link.startswith("/"), F.concat(origin, link))
+        .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(link.contains("://"), link))
+        .when(link.rlike("^[?#]"), F.concat(origin, url_path(page), link))
+        .when(link != "", F.concat(origin, folder, link))
+    )
+
+
+def without_dots(url: Column) -> Column:
+    """The URL with the ``.`` and ``..`` steps of its path taken."""
+    parts = F.split(F.regexp_replace(url_path(url), r"/(\.\.?)$", "/$1/"), "/")
+    steps = F.aggregate(
+        parts,
+        F.array().cast("array<string>"),
+        lambda kept, part: F.when(part == "..", F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(1))))
+        .when(part == ".", kept)
+        .otherwise(F.concat(kept, F.array(part))),
+    )
+    ends = [F.regexp_extract(url, p, 1) for p in (r"(?s)^(.*?://[^/?#]*)", r"(?s)^.*?://[^?#]*(.*)")]
+    return F.when(url_path(url).contains("/."), F.concat(ends[0], F.array_join(steps, "/"), ends[1])).otherwise(url)
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """(source, target) URL pairs of the pages' canonical links and refresh redirects.
 
-    Relative targets are resolved against the page's host when they start
-    with a slash and are ignored otherwise.
+    Relative targets are resolved against the page's ``base`` address if it
+    names one, else against its own.
     """
-    own = F.col(url)
-    origin = F.regexp_extract(own, r"(?s)^(.*?://[^/?#]*)", 1)
-
-    def resolved(pattern: str) -> Column:
-        target = F.regexp_extract(F.col(html), pattern, 1)
-        return (
-            F.when(target.startswith("//"), F.concat(F.lit("http:"), target))
-            .when(target.startswith("/"), F.concat(origin, target))
-            .when(target.contains("://"), target)
-        )
-
-    found = pages.select(own.alias("source"), F.explode(F.array(resolved(CANONICAL), resolved(REFRESH))).alias("target"))
-    return found.where("target is not null")
+    links = F.array(*(F.regexp_extract(F.col(html), pattern, 1) for pattern in (CANONICAL, REFRESH)))
+    found = pages.select(F.col(url).alias("source"), F.col(html).alias("html"), F.explode(F.filter(links, lambda x: x != "")).alias("link"))
+    base = resolved_url(F.col("source"), F.regexp_extract("html", BASE, 1))
+    based = found.select("source", "link", F.coalesce(base, F.col("source")).alias("base"))
+    targets = based.select("source", resolved_url(F.col("base"), F.col("link")).alias("target")).where("target is not null")
+    return targets.select("source", without_dots(F.col("target")).alias("target"))
 
 
 def filter_urls(

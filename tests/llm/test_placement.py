@@ -6,7 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 from panelforge.llm.sharding import assign_shards
-from panelforge.llm.url_filter import UrlRule, filter_urls
+from panelforge.llm.url_filter import UrlRule, filter_urls, page_links
 
 
 def test_shards_are_stable_and_slots_have_no_gaps(documents):
@@ -67,3 +67,24 @@ def test_rules_and_aliases(spark):
         6: ("www.copy.net", "/p/index.html", None, "block"), 7: ("both.net", "/", None, "allow"),
         8: ("notbad.com", "/a", None, "allow"), 9: ("moved.net", "/1", None, "block"), 10: ("bad.com", "", None, "allow"),
     }
+
+
+def test_relative_links_start_from_the_page_s_folder(spark):
+    link, base = '<link rel="canonical" href="{}">', '<base href="{}">'
+    cases = [
+        ("http://a.com/x/y.html?q=/z/", link.format("page.html"), "http://a.com/x/page.html"),
+        ("http://a.com", link.format("page.html?u=http://b.com/"), "http://a.com/page.html?u=http://b.com/"),
+        ("http://a.com/x/y/z", link.format("../../../w/./v?a/../b"), "http://a.com/w/v?a/../b"),
+        ("http://a.com/x/y/z", link.format(".."), "http://a.com/x/"),
+        ("http://a.com/x/y?b", link.format("?c=1"), "http://a.com/x/y?c=1"),
+        ("http://a.com/x/y", '<meta http-equiv="refresh" content="0; url=next">', "http://a.com/x/next"),
+        ("http://a.com/x/y", base.format("/docs/") + link.format("page"), "http://a.com/docs/page"),
+        ("http://a.com/x/y", link.format("//b.com/p"), "http://b.com/p"),
+        ("http://a.com/x/y", link.format("https://b.com/p"), "https://b.com/p"),
+        ("http://a.com/x/y", link.format("mailto:me"), None), ("no scheme", link.format("page"), None), ("http://a.com/", None, None),
+    ]
+    for source, html, target in cases:
+        found = page_links(spark.createDataFrame([(source, html)], "url string, html string")).collect()
+        assert [tuple(r) for r in found] == ([(source, target)] if target else [])
+    pages = spark.createDataFrame([(1, "http://a.com/x/y", link.format("bad/page"))], "page_id long, url string, html string")
+    assert filter_urls(pages, [UrlRule("block", "a.com", "/x/bad/")]).first()["verdict"] == "block"
