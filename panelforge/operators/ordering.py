@@ -101,3 +101,23 @@ def ranked_distinct(df: DataFrame, column: str, position: str = "position") -> D
     out = global_positions(values, [F.col(f"`{column}`")], position)
     return out.select(F.col(position).cast("int").alias(position), F.col(f"`{column}`"))
 
+
+def tied_positions(rows: DataFrame, groups: Sequence[str], value: str, tiebreak: Column) -> DataFrame:
+    """Where each distinct value of a group stands in the group's ascending order.
+
+    One row per group and distinct non-null value: ``first`` and ``last``, the
+    0-based positions of the rows that hold it, and ``size``, the rows of the
+    group. All groups are sorted at once across the cluster. ``tiebreak``
+    spreads a value that many rows share over several tasks.
+    """
+    keys = [F.col(g) for g in groups]
+    placed = global_positions(rows.where(F.col(value).isNotNull()).select(*keys, value, tiebreak.alias("__tb")), [*keys, F.col(value), F.col("__tb")], "__pos")
+    ties = placed.groupBy(*groups, value).agg(F.min("__pos").alias("__lo"), F.max("__pos").alias("__hi"))
+    spans = ties.groupBy(*groups).agg(F.min("__lo").alias("__start"), F.max("__hi").alias("__end"))
+    return ties.join(spans, list(groups)).select(
+        *groups,
+        value,
+        (F.col("__lo") - F.col("__start")).alias("first"),
+        (F.col("__hi") - F.col("__start")).alias("last"),
+        (F.col("__end") - F.col("__start") + 1).alias("size"),
+    )

@@ -32,6 +32,14 @@ def country_regions(economies: DataFrame) -> DataFrame:
     )
 
 
+def named_countries(economies: DataFrame) -> DataFrame:
+    """Country-level areas whose name no other country has, identical rows once: all columns of ``economies``."""
+    countries = economies.where(F.col("level") == "Country").distinct()
+    rest = [c for c in economies.columns if c != "table_name"]
+    alone = countries.groupBy("table_name").agg(F.count("*").alias("__n"), *(F.first(col(c)).alias(c) for c in rest)).where("__n = 1")
+    return alone.select(*(col(c) for c in economies.columns))
+
+
 def regional_means(refined: DataFrame, economies: DataFrame, measure: str, key: str = "Country") -> DataFrame:
     """Per region: countries with the measure above 0, their mean, min and max."""
     m = col_or_null(refined, measure)

@@ -12,7 +12,6 @@ from panelforge.plans import zones
 from panelforge.plans.presets import DEFAULT_SPEC, StudySpec
 from panelforge.plans.workspace import Workspace
 from panelforge.sources.archives import PANEL_MEMBER, archive_validity, land_archives, snapshot_id
-from panelforge.sources.panel import read_panel_csv
 from panelforge.sources.tables import TableSet
 from panelforge.sources.zones import read_zone, write_zone
 
@@ -25,13 +24,12 @@ def ingest_summary(manifest: DataFrame) -> DataFrame:
 
 
 def land_to_zone(spark: SparkSession, archives: DataFrame, raw_root: str, manifest_path: str) -> DataFrame:
-    """Land every archive under ``raw_root``, write the manifest once, and return it as read back.
+    """Land every archive under ``raw_root``, write the manifest once, and return it as stored.
 
     Materializing the manifest means later summaries read it instead of
     expanding the archives again.
     """
-    write_zone(land_archives(archives, raw_root), manifest_path)
-    return read_zone(spark, manifest_path)
+    return write_zone(land_archives(archives, raw_root), manifest_path)
 
 
 def newest_valid_snapshot(archives: DataFrame) -> DataFrame:
@@ -58,7 +56,6 @@ def ingest_and_rebuild(
     trusted_path: str,
     refined_path: str,
     spec: StudySpec = DEFAULT_SPEC,
-    quarantine_path: str | None = None,
 ) -> DataFrame:
     """The periodic run: land everything, then rebuild the zones only if nothing failed.
 
@@ -76,7 +73,7 @@ def ingest_and_rebuild(
         newest = panels.agg(F.max(snapshot_id(F.col("archive")))).first()[0]
         if newest is not None:
             csv_path = f"{raw_root.rstrip('/')}/{newest}/{PANEL_MEMBER}"
-            zones.build_zones(spark, read_panel_csv(spark, csv_path), trusted_path, refined_path, spec, quarantine_path)
+            zones.build_zones(spark, csv_path, trusted_path, refined_path, spec, newest)
             rebuilt = True
     schema = StructType(
         [StructField("landed", LongType(), False), StructField("failed", LongType(), False), StructField("rebuilt", BooleanType(), False)]
@@ -133,6 +130,4 @@ def scheduled_ingest_and_rebuild(spark: SparkSession, tables_dir: str) -> DataFr
         ws.path("scheduled", "manifest"),
         ws.path("scheduled", "trusted"),
         ws.path("scheduled", "refined"),
-        DEFAULT_SPEC,
-        ws.path("scheduled", "refined_quarantine"),
     )

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from panelforge.functions.names import col
 from panelforge.operators import pairs, series
 from panelforge.plans import sqlparts
+from panelforge.operators.comparisons import rank_correlations
 from panelforge.operators.metadata import name_variants
+from panelforge.operators.ordering import pin
 from panelforge.operators.robust import trimmed_means
 from panelforge.plans.presets import ENTITY, INDICATOR, LIFE_EXPECTANCY_TOTAL, POPULATION, STUDY_INDICATORS
 from panelforge.sources.tables import TableSet
@@ -85,6 +87,19 @@ def trimmed_indicator_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trimmed_means(values, INDICATOR, "value", 3.0, 3)
 
 
+def life_expectancy_correlates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank correlation of every indicator with total life expectancy across areas, by their 2022 values.
+
+    Ranks keep a cell that is a thousand times too large from deciding the result.
+    """
+    clean = clean_rows(spark, tables_dir)
+    values = pin(clean.select(ENTITY, INDICATOR, series.year_values(clean, 2022, 2022)[2022].alias("value")).where("value is not null"))
+    total = col(INDICATOR) == F.lit(LIFE_EXPECTANCY_TOTAL)
+    both = values.where(~total).join(values.where(total).select(ENTITY, F.col("value").alias("life_expectancy")), ENTITY)
+    found = rank_correlations(both, INDICATOR, "value", "life_expectancy", 3)
+    return found.select(INDICATOR, F.col("pairs").alias("areas"), F.round("correlation", 9).alias("correlation"))
+
+
 def indicator_year_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per indicator and year: clean rows, rows reporting a number, and the share."""
     return series.year_coverage(clean_rows(spark, tables_dir), INDICATOR)
@@ -183,6 +198,20 @@ UNIT_SLIP_OUTLIERS_SQL = _C + (
     "WHERE m.m > 0 AND l.value > 100 * m.m"
 )
 
+LIFE_EXPECTANCY_CORRELATES_SQL = _C + (
+    ", cells AS (SELECT country_name, indicator_name, value FROM clean_long WHERE year = 2022), "
+    "pairs AS (SELECT i.indicator_name, i.value AS x, l.value AS y FROM cells i JOIN cells l USING (country_name) "
+    f"WHERE l.indicator_name = {sqlparts.lit(LIFE_EXPECTANCY_TOTAL)} AND i.indicator_name <> l.indicator_name), "
+    "ranks AS (SELECT indicator_name, "
+    + ", ".join(
+        f"rank() OVER (PARTITION BY indicator_name ORDER BY {s}) "
+        f"+ (count(*) OVER (PARTITION BY indicator_name, {s}) - 1) / 2 AS r{s}"
+        for s in "xy"
+    )
+    + " FROM pairs) SELECT indicator_name, count(*) AS areas, CASE WHEN min(rx) < max(rx) AND min(ry) < max(ry) "
+    "THEN round(corr(rx, ry), 9) END AS correlation FROM ranks GROUP BY indicator_name HAVING count(*) >= 3"
+)
+
 INDICATOR_YEAR_COVERAGE_SQL = _CELLS + (
     "SELECT indicator_name, year, count(*) AS rows, count(value) AS reported, count(value) / count(*) AS share "
     "FROM clean_cells GROUP BY indicator_name, year"

@@ -28,7 +28,7 @@ from panelforge.plans.presets import (
 from panelforge.plans.workspace import Workspace
 from panelforge.sources.records import to_json_records, write_json_lines
 from panelforge.sources.tables import TableSet
-from panelforge.sources.zones import read_zone, register_table, write_zone
+from panelforge.sources.zones import register_table, write_zone
 
 # The threshold of the historical life-expectancy query, in years.
 LIFE_EXPECTANCY_LIMIT = 70.0
@@ -47,12 +47,10 @@ def refined_frame(spark: SparkSession, tables_dir: str, names: list[str] | None
     return zones.refine(trusted, DEFAULT_SPEC, names)
 
 
-def refined_zone(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
-    """Build trusted, refined and quarantine zones from the raw panel; return refined as read back."""
-    ws = ws or Workspace.for_build(spark, tables_dir)
-    return zones.build_zones(
-        spark, TableSet(spark, tables_dir).panel(), ws.trusted, ws.refined, DEFAULT_SPEC, ws.quarantine
-    )
+def built_zones(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Build the trusted and refined zones from the raw panel; return what was stored."""
+    ws = Workspace.for_tables(spark, tables_dir)
+    return zones.build_zones(spark, TableSet(spark, tables_dir).panel(), ws.trusted, ws.refined)
 
 
 # --- raw panel -------------------------------------------------------------
@@ -72,7 +70,7 @@ def filter_study_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_panel_to_trusted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the trusted zone (keys, study window, study indicators) and return it."""
-    ws = Workspace.for_build(spark, tables_dir)
+    ws = Workspace.for_tables(spark, tables_dir)
     return zones.clean_to_trusted(spark, TableSet(spark, tables_dir).panel(), ws.trusted, DEFAULT_SPEC)
 
 
@@ -141,10 +139,8 @@ def narrow_to_float(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def panel_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trusted rows held back by the refine step; written beside the refined zone."""
-    ws = Workspace.for_build(spark, tables_dir)
-    write_zone(zones.quarantine(trusted_frame(spark, tables_dir)), ws.quarantine)
-    return read_zone(spark, ws.quarantine)
+    """Trusted rows held back by the refine step, in a zone of their own."""
+    return write_zone(zones.quarantine(trusted_frame(spark, tables_dir)), Workspace.for_tables(spark, tables_dir).quarantine)
 
 
 def _validated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,9 +184,14 @@ def entity_window_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- refined table -------------------------------------------------------------
 
 
+def build_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the trusted and refined zones and the quarantine; report the rows and columns of each."""
+    return zones.zone_sizes(built_zones(spark, tables_dir))
+
+
 def refine_country_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the trusted, refined and quarantine zones; return the refined table."""
-    return refined_zone(spark, tables_dir)
+    """Build the trusted and refined zones; return the refined table."""
+    return built_zones(spark, tables_dir)["refined"]
 
 
 def life_expectancy_below_70(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,11 +213,10 @@ def catalog_life_expectancy_below_70(spark: SparkSession, tables_dir: str) -> Da
     queried with a lower-case, backticked column name, as an analyst would
     in a SQL console; Catalyst pushes the comparison into the Parquet scan.
     """
-    ws = Workspace.for_build(spark, tables_dir)
-    refined_zone(spark, tables_dir, ws)
+    built_zones(spark, tables_dir)
     measures = [StructField(measure_name(i).lower(), FloatType()) for i in STUDY_INDICATORS]
     schema = StructType([StructField(REFINED_KEY.lower(), StringType()), *measures])
-    table = register_table(spark, CATALOG_TABLE, ws.refined, schema, database=CATALOG_DATABASE)
+    table = register_table(spark, CATALOG_TABLE, Workspace.for_tables(spark, tables_dir).refined, schema, database=CATALOG_DATABASE)
     measure = quote(measure_name(LIFE_EXPECTANCY_TOTAL).lower())
     return spark.sql(f"SELECT country AS Country, {measure} FROM {table} WHERE {measure} < {LIFE_EXPECTANCY_LIMIT}")
 
@@ -278,7 +278,7 @@ def measure_line_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def measure_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every refined row as a JSON object; also written as JSON lines beside the refined zone."""
-    refined = refined_zone(spark, tables_dir)
+    refined = built_zones(spark, tables_dir)["refined"]
     records = to_json_records(refined, key=REFINED_KEY)
     write_json_lines(records.select("record"), Workspace.for_build(spark, tables_dir).path("refined_json"))
     return records

@@ -9,12 +9,16 @@
 
 Two Spark actions take the trusted data to refined: one to list the study
 indicators present (skipped when the spec pins them) and the write itself;
-the quarantine is a third, separate write.
+the quarantine is a third write, published together with the refined rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelforge.functions.years import year_of
 from panelforge.operators.filters import filter_indicators
@@ -23,7 +27,10 @@ from panelforge.operators.pivot import distinct_names, refine_averages
 from panelforge.operators.window import select_periods
 from panelforge.plans.presets import DEFAULT_SPEC, ENTITY, INDICATOR, MEASURE_PREFIX, REFINED_KEY, StudySpec
 from panelforge.sources.panel import read_panel_csv
-from panelforge.sources.zones import read_zone, write_zone
+from panelforge.sources.zones import ROWS, write_tables, write_zone
+
+#: Tables of the refined zone beside its rows.
+QUARANTINE, SNAPSHOT = "quarantine", "snapshot"
 
 
 def trusted_rows(panel: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
@@ -67,28 +74,24 @@ def quarantine(trusted: DataFrame) -> DataFrame:
 
 
 def clean_to_trusted(spark: SparkSession, panel: DataFrame, trusted_path: str, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
-    """Write the trusted zone from a raw panel, replacing it whole; return it as read back.
+    """Write the trusted zone from a raw panel, replacing it whole; return it as stored.
 
     The window is validated while planning, so a panel whose window columns
     are not consecutive years fails before anything is written.
     """
-    write_zone(trusted_rows(panel, spec), trusted_path)
-    return read_zone(spark, trusted_path)
+    return write_zone(trusted_rows(panel, spec), trusted_path)
 
 
-def refine_to_zone(
-    spark: SparkSession,
-    trusted_path: str,
-    refined_path: str,
-    quarantine_path: str | None = None,
-    spec: StudySpec = DEFAULT_SPEC,
-) -> DataFrame:
-    """Write the refined zone (and the quarantine beside it) from the trusted zone."""
-    trusted = read_zone(spark, trusted_path, require=(ENTITY, INDICATOR))
-    write_zone(refine(trusted, spec), refined_path)
-    if quarantine_path:
-        write_zone(quarantine(trusted), quarantine_path)
-    return read_zone(spark, refined_path, require=(REFINED_KEY,))
+def refine_to_zone(trusted: DataFrame, refined_path: str, spec: StudySpec = DEFAULT_SPEC, snapshot: str | None = None) -> dict[str, DataFrame]:
+    """Write the refined zone from trusted rows: its rows and their quarantine, which readers see change together.
+
+    ``snapshot`` names the release that the rows come from and is stored with
+    them. Returns the zone's tables as stored.
+    """
+    tables = {ROWS: refine(trusted, spec), QUARANTINE: quarantine(trusted)}
+    if snapshot is not None:
+        tables[SNAPSHOT] = trusted.sparkSession.range(1).select(F.lit(snapshot).alias("snapshot_id"))
+    return write_tables(tables, refined_path)
 
 
 def build_zones(
@@ -97,14 +100,25 @@ def build_zones(
     trusted_path: str,
     refined_path: str,
     spec: StudySpec = DEFAULT_SPEC,
-    quarantine_path: str | None = None,
-) -> DataFrame:
-    """Raw panel (a CSV path or a frame) -> trusted zone -> refined zone, as a full overwrite.
-
-    Stops at the first failed stage: a bad window raises before the trusted
-    zone is touched, and the refined zone is only rebuilt from a trusted
-    zone this run wrote. Returns the refined zone as read back.
+    snapshot: str | None = None,
+) -> dict[str, DataFrame]:
+    """Raw panel (a CSV path or a frame) -> trusted zone -> refined zone with its quarantine.
+
+    Stops at the first failed stage: if the trusted zone cannot be written,
+    every zone stays as it was; if the refined zone cannot, it and its
+    quarantine keep their old content beside the new trusted zone. Returns
+    what this run stored: ``trusted``, ``refined`` and ``quarantine``.
     """
     panel = read_panel_csv(spark, raw) if isinstance(raw, str) else raw
-    clean_to_trusted(spark, panel, trusted_path, spec)
-    return refine_to_zone(spark, trusted_path, refined_path, quarantine_path, spec)
+    trusted = clean_to_trusted(spark, panel, trusted_path, spec)
+    refined = refine_to_zone(trusted, refined_path, spec, snapshot)
+    return {"trusted": trusted, "refined": refined[ROWS], "quarantine": refined[QUARANTINE]}
+
+
+def zone_sizes(stored: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows and columns of stored tables, one row per table: zone, row_count, column_count."""
+    sizes = [
+        df.agg(F.count("*").alias("row_count")).select(F.lit(zone).alias("zone"), "row_count", F.lit(len(df.columns)).alias("column_count"))
+        for zone, df in stored.items()
+    ]
+    return reduce(DataFrame.unionAll, sizes)

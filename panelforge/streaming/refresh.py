@@ -4,7 +4,7 @@ The raw zone holds one folder per snapshot id, ``<raw>/<snapshot id>/IndicatorsD
 A file stream over the raw zone sees each newly landed panel file once (its
 checkpoint is the only state). For every micro-batch, the greatest snapshot
 id among the new files is compared with the snapshot the zones were last
-built from, recorded in a one-row table beside the refined zone; only a
+built from, which the refined zone stores with its rows; only a
 greater id triggers a rebuild. Replays and late arrivals of older snapshots
 therefore change nothing, and a rebuild always uses the newest snapshot.
 """
@@ -17,21 +17,20 @@ from pyspark.sql import functions as F
 from panelforge.plans import zones
 from panelforge.plans.presets import DEFAULT_SPEC, StudySpec
 from panelforge.sources.archives import BINARY_FILE_SCHEMA, PANEL_MEMBER, snapshot_id
-from panelforge.sources.panel import read_panel_csv
 from panelforge.sources.zones import read_zone, zone_status
 
 _SNAPSHOT_IN_RAW = r"/([^/]+)/" + PANEL_MEMBER.replace(".", r"\.") + "$"
 
 
-def built_snapshot(spark: SparkSession, marker_path: str) -> str | None:
+def built_snapshot(spark: SparkSession, refined_path: str) -> str | None:
     """The snapshot id the zones were last built from, or None before the first build.
 
     A record that exists but can't be read is an error: an older snapshot
     must not replace a newer one because storage failed for a moment.
     """
-    if zone_status(spark, marker_path) == "missing":
+    if zone_status(spark, refined_path, zones.SNAPSHOT) == "missing":
         return None
-    row = read_zone(spark, marker_path).first()
+    row = read_zone(spark, refined_path, table=zones.SNAPSHOT).first()
     return row["snapshot_id"] if row else None
 
 
@@ -56,20 +55,18 @@ def refresh_zones(
     nothing newer arrived). Runs with ``availableNow`` and stops when
     caught up.
     """
-    marker = refined_path.rstrip("/") + "_snapshot"
     rebuilt: list[str] = []
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
         ids = batch.select(F.regexp_extract("path", _SNAPSHOT_IN_RAW, 1).alias("s")).where(F.col("s") != "")
         if manifest_path:
-            ids = ids.join(failed_snapshots(spark.read.parquet(manifest_path)), "s", "left_anti")
+            ids = ids.join(failed_snapshots(read_zone(spark, manifest_path)), "s", "left_anti")
         newest = ids.agg(F.max("s")).first()[0]
-        current = built_snapshot(spark, marker)
+        current = built_snapshot(spark, refined_path)
         if newest is None or (current is not None and newest <= current):
             return
         csv_path = f"{raw_root.rstrip('/')}/{newest}/{PANEL_MEMBER}"
-        zones.build_zones(spark, read_panel_csv(spark, csv_path), trusted_path, refined_path, spec, refined_path.rstrip("/") + "_quarantine")
-        spark.createDataFrame([(newest,)], "snapshot_id string").write.mode("overwrite").parquet(marker)
+        zones.build_zones(spark, csv_path, trusted_path, refined_path, spec, newest)
         rebuilt.append(newest)
 
     files = (

@@ -11,6 +11,7 @@ import golden
 
 from panelforge.plans import archive_jobs
 from panelforge.sources.archives import land_archives
+from panelforge.sources.zones import read_zone
 from panelforge.streaming.landing import stream_land_archives
 from panelforge.streaming.refresh import refresh_zones
 
@@ -79,13 +80,13 @@ def test_rebuild_skipped_on_failure_and_done_otherwise(spark, tmp_path):
     args = [str(tmp_path / n) for n in ("raw", "manifest", "trusted", "refined")]
     row = archive_jobs.ingest_and_rebuild(spark, ok, *args).first()
     assert (row["landed"], row["failed"], row["rebuilt"]) == (2, 0, True)
-    refined = spark.read.parquet(args[3])
+    refined = read_zone(spark, args[3])
     assert refined.count() == 4
     failing = _archives(spark, [("file:/l/snapshot=20260301T000000-000003/bad.zip", b"PK")])
     before = sorted(map(tuple, refined.collect()))
     row = archive_jobs.ingest_and_rebuild(spark, failing, *args).first()
     assert row["rebuilt"] is False
-    assert sorted(map(tuple, spark.read.parquet(args[3]).collect())) == before
+    assert sorted(map(tuple, read_zone(spark, args[3]).collect())) == before
 
 
 def _drop(landing, rel, data, when):
@@ -123,10 +124,10 @@ def test_refresh_uses_newest_snapshot_only(spark, tmp_path):
     assert refresh_zones(spark, raw, trusted, refined, checkpoint) == []
     land("20260301T000000-000003", golden.csv_text(trailing_comma=True))
     assert refresh_zones(spark, raw, trusted, refined, checkpoint) == ["20260301T000000-000003"]
-    after_three = sorted(map(tuple, spark.read.parquet(refined).collect()))
+    after_three = sorted(map(tuple, read_zone(spark, refined).collect()))
     land("20260201T000000-000002", golden.csv_text())
     assert refresh_zones(spark, raw, trusted, refined, checkpoint) == []
-    assert sorted(map(tuple, spark.read.parquet(refined).collect())) == after_three
+    assert sorted(map(tuple, read_zone(spark, refined).collect())) == after_three
 
 
 

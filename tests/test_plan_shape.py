@@ -43,8 +43,8 @@ def test_catalog_table_over_refined_zone(spark, tmp_path):
     rows = spark.sql(f"SELECT Country, `{measure.lower()}` FROM {name} WHERE `{measure.lower()}` < 70").collect()
     assert sorted(r[0] for r in rows) == ["Alpha", "Beta, Rep.", "Gamma"]
     write_zone(zones.refine(zones.trusted_rows(golden.panel(spark).where("country_name <> 'Gamma'"))), path)
-    spark.catalog.refreshTable(name)
-    assert spark.table(name).count() == 3
+    assert spark.table(name).count() == 4
+    assert spark.table(register_table(spark, "tabla", path, database="indicators")).count() == 3
 
 
 def test_interpolation_window_reuses_the_validation_shuffle(spark, small_tables):

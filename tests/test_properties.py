@@ -24,11 +24,11 @@ def test_excluded_year_changes_nothing(spark):
 
 
 def test_rebuild_gives_the_same_tables(spark, tmp_path):
-    paths = [str(tmp_path / n) for n in ("trusted", "refined", "quarantine")]
-    first = _sorted(zones.build_zones(spark, golden.panel(spark), paths[0], paths[1], quarantine_path=paths[2]))
-    trusted_first = _sorted(spark.read.parquet(paths[0]))
-    second = _sorted(zones.build_zones(spark, golden.panel(spark), paths[0], paths[1], quarantine_path=paths[2]))
-    assert first == second and trusted_first == _sorted(spark.read.parquet(paths[0]))
+    paths = [str(tmp_path / n) for n in ("trusted", "refined")]
+    first, second = (zones.build_zones(spark, golden.panel(spark), *paths) for _ in range(2))
+    assert first["refined"].count() and not first["quarantine"].count()
+    for name, df in first.items():
+        assert _sorted(df) == _sorted(second[name])
 
 
 def test_period_means_match_python_on_random_rows(spark):
