@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelforge.llm.bpe import decode_documents, encode_documents
 from panelforge.llm.decontaminate import benchmark_passages
+from panelforge.llm.jaccard import jaccard_groups
 from panelforge.llm.language_model import score_texts
 from panelforge.llm.licenses import scan_licenses
 from panelforge.llm.neighbours import nearest_vectors
@@ -43,6 +44,11 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def overlapping_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of every document by shared three-word sequences, from a similarity of 90 per cent."""
+    return jaccard_groups(TableSet(spark, tables_dir).table("documents"), size=3, percent=90)
+
+
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence labels of every document, with the places of exactly worded phrases."""
     found = scan_licenses(TableSet(spark, tables_dir).table("documents"))
