@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelforge.llm.alignment import align_tokens, alignment_scores, link_frequencies
 from panelforge.llm.bpe import decode_documents, encode_documents
+from panelforge.llm.common import pinned
 from panelforge.llm.decontaminate import benchmark_passages
 from panelforge.llm.jaccard import jaccard_groups
 from panelforge.llm.language_model import score_texts
@@ -114,6 +116,14 @@ def token_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None =
     )
 
 
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer group in every document, and how usual their links are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = align_tokens(TableSet(spark, tables_dir).table("documents"), *files)
+    return alignment_scores(aligned, pinned(link_frequencies(aligned)))
+
+
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What removing strings of 400 bytes that occur twice or more leaves of every document."""
     left = remove_repeats(TableSet(spark, tables_dir).table("documents"), length=400)
