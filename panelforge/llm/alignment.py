@@ -63,39 +63,28 @@ class TokenizerPair:
         self._bpe = tiktoken.Encoding("pair", pat_str=SPLIT_PATTERN, mergeable_ranks=tokens, special_tokens={})
         self._pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         pieces = [self._pieces.id_to_piece(i) for i in range(self._pieces.get_piece_size())]
-        self.bytes = (
-            self._table({number: token for token, number in tokens.items()}),
-            self._table({i: bytes([int(p[3:5], 16)]) if self._pieces.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)}),
+        self.tokens = (
+            {number: token for token, number in tokens.items()},
+            {i: bytes([int(p[3:5], 16)]) if self._pieces.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)},
         )
-        self.lengths = [pc.binary_length(table).to_numpy(zero_copy_only=False) for table in self.bytes]
+        self.lengths = [np.array([len(own.get(i, b"")) for i in range(max(own) + 1)]) for own in self.tokens]
 
-    @staticmethod
-    def _table(tokens: dict[int, bytes]) -> pa.Array:
-        return pa.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], pa.large_binary())
+    def fragments(self, piece: str) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The tokens that end in each byte range of a piece, which starts with a space.
 
-    def encode(self, piece: str) -> tuple[np.ndarray, np.ndarray] | None:
-        """Ids of a piece that starts with a space, group ends as complements; None if the tokens spell another text."""
-        ids = [np.array(self._bpe.encode_ordinary(piece), np.int32), np.array(self._pieces.encode(piece[1:]), np.int32)]
+        There are none if the tokens of one side spell another text.
+        """
         text = piece.encode()
-        if any(b"".join(table.take(own).to_pylist()) != text for table, own in zip(self.bytes, ids, strict=True)):
-            return None
+        lists = self._bpe.encode_ordinary(piece), self._pieces.encode(piece[1:])
+        if any(b"".join(map(tokens.__getitem__, own)) != text for tokens, own in zip(self.tokens, lists, strict=True)):
+            return []
+        ids = [np.array(own, np.int32) for own in lists]
         ends = [lengths[own].cumsum() for lengths, own in zip(self.lengths, ids, strict=True)]
-        common = np.intersect1d(*ends)
-        for own, end in zip(ids, ends, strict=True):
-            closing = np.isin(end, common)
-            own[closing] = ~own[closing]
-        return ids[0], ids[1]
-
-    def fragments(self, piece: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The tokens of a piece that end in each byte range, as two lists."""
-        found = self.encode(piece)
-        if found is None:
-            return
-        ends = [lengths[np.where(own < 0, ~own, own)].cumsum() for lengths, own in zip(self.lengths, found, strict=True)]
-        borders = np.arange(BYTE_RANGE, ends[0][-1] + BYTE_RANGE, BYTE_RANGE)
-        cuts = [[0, *np.searchsorted(end, borders, side="right")] for end in ends]
-        for (a, after_a), (b, after_b) in zip(pairwise(cuts[0]), pairwise(cuts[1]), strict=True):
-            yield found[0][a:after_a], found[1][b:after_b]
+        for own, end, other in ((ids[0], ends[0], ends[1]), (ids[1], ends[1], ends[0])):
+            np.invert(own, out=own, where=other[np.searchsorted(other, end)] == end)
+        cuts = [[0, *np.searchsorted(end, np.arange(BYTE_RANGE, len(text), BYTE_RANGE), side="right"), len(end)] for end in ends]
+        ranges = zip(*(pairwise(cut) for cut in cuts), strict=True)
+        return [(ids[0][a:after_a], ids[1][b:after_b]) for (a, after_a), (b, after_b) in ranges]
 
 
 @lru_cache(maxsize=1)
@@ -113,18 +102,24 @@ def _pieces_of(text: str) -> list[str]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for document, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            pieces = _pieces_of(text.as_py())
-            yield pa.RecordBatch.from_pydict(
-                {"document": [document] * len(pieces), "piece": range(len(pieces)), "pieces": [len(pieces)] * len(pieces), "text": pieces},
-                schema=_PIECE,
-            )
+    for batch in _slices(batches):
+        rows = [
+            (document, own, i, len(pieces), piece)
+            for document, own, text in zip(*(batch.column(c).to_pylist() for c in range(3)), strict=True)
+            for pieces in [_pieces_of(text or "")]
+            for i, piece in enumerate(pieces)
+        ]
+        yield _batch(rows, _PIECE)
+
 
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)], schema=schema)
 
-_PIECE = pa.schema([("document", pa.int64()), ("piece", pa.int64()), ("pieces", pa.int64()), ("text", pa.string())])
+
+_PIECE = pa.schema([("document", pa.int64()), ("id", pa.int64()), ("piece", pa.int64()), ("pieces", pa.int64()), ("text", pa.string())])
 _FRAGMENT = pa.schema(
-    [("document", pa.int64()), ("part", pa.int64()), ("alone", pa.bool_()), ("sound", pa.bool_()), ("a", pa.list_(pa.int32())), ("b", pa.list_(pa.int32()))]
+    [(c, pa.int64()) for c in ("document", "id", "part")] + [(c, pa.bool_()) for c in ("alone", "sound")] + [(c, pa.list_(pa.int32())) for c in "ab"]
 )
 
 
@@ -132,7 +127,7 @@ def _joined(fragments: DataFrame, *groups: Column) -> DataFrame:
     """Fragments of each group put one after the other."""
     in_order = F.array_sort(F.collect_list(F.struct("part", "a", "b")))
     lists = [F.flatten(in_order.getField(side)).alias(side) for side in "ab"]
-    return fragments.groupBy("document", *groups).agg(F.min("part").alias("part"), F.bool_and("sound").alias("sound"), *lists)
+    return fragments.groupBy("document", "id", *groups).agg(F.min("part").alias("part"), F.bool_and("sound").alias("sound"), *lists)
 
 
 def align_tokens(docs: DataFrame, bpe_path: str, piece_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -141,7 +136,7 @@ def align_tokens(docs: DataFrame, bpe_path: str, piece_path: str, key: str = "do
     ``document`` numbers the rows, so that rows that repeat a key stay apart.
     The byte-level tokenizer reads the text behind one space, as the piece
     tokenizer adds one. Special tokens in a text are plain text. Null and
-    empty texts, and those that the tokens do not spell exactly, have null
+    empty texts, and those that the tokens do not spell exactly, have empty
     lists. A single word is encoded by one task, however long it is. The
     result is a table in the cluster's shared folder.
     """
@@ -149,26 +144,26 @@ def align_tokens(docs: DataFrame, bpe_path: str, piece_path: str, key: str = "do
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = _tokenizers(*files)
-        for batch in batches:
-            for part in (batch.slice(at, 200) for at in range(0, len(batch), 200)):
-                rows = []
-                for document, piece, pieces, text in zip(*(column.to_pylist() for column in part.columns), strict=True):
-                    found = list(tokenizers.fragments(text)) or [None]
-                    alone = pieces == len(found) == 1
-                    rows += [(document, piece << 24 | i, alone, f is not None, *(f or ([], []))) for i, f in enumerate(found)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _FRAGMENT.types, strict=True)], schema=_FRAGMENT)
-
-    numbered = pinned(docs.select(F.col(key).alias("id"), F.col(text).alias("text")).withColumn("document", F.monotonically_increasing_id()))
-    pieces = numbered.where("text <> ''").select("document", "text").mapInArrow(_cut, "document long, piece long, pieces long, text string")
+        for batch in _slices(batches):
+            rows = []
+            for document, own, piece, pieces, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                found = tokenizers.fragments(text) if pieces > 1 or text != " " else []
+                alone = pieces == 1 and len(found) < 2
+                rows += [(document, own, piece << 24 | i, alone, bool(found), *f) for i, f in enumerate(found or [([], [])])]
+            yield _batch(rows, _FRAGMENT)
+
+    numbered = docs.select(F.monotonically_increasing_id().alias("document"), F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    pieces = numbered.mapInArrow(_cut, "document long, id long, piece long, pieces long, text string")
     fragments = pieces.repartition("document", "piece").mapInArrow(
-        encode, "document long, part long, alone boolean, sound boolean, a array<int>, b array<int>"
+        encode, "document long, id long, part long, alone boolean, sound boolean, a array<int>, b array<int>"
     )
-    folder = f"{shared_root(docs.sparkSession)}/alignment-{uuid4().hex}"
-    fragments.write.option("compression", "zstd").parquet(f"{folder}/fragments")
-    fragments = docs.sparkSession.read.parquet(f"{folder}/fragments")
+    path = f"{shared_root(docs.sparkSession)}/alignment-{uuid4().hex}"
+    fragments.write.option("compression", "zstd").parquet(path)
+    fragments = docs.sparkSession.read.parquet(path)
     several = _joined(_joined(fragments.where("not alone"), F.floor(F.col("part") / (FAN << 24)).alias("branch")))
-    whole = fragments.where("alone").select("document", "sound", "a", "b").unionByName(several.select("document", "sound", "a", "b")).where("sound")
-    return numbered.select("document", F.col("id").alias(key)).join(whole.drop("sound"), "document", "left")
+    nothing = F.array().cast("array<int>")
+    lists = [F.when(F.col("sound"), F.col(side)).otherwise(nothing).alias(side) for side in "ab"]
+    return fragments.where("alone").unionByName(several, allowMissingColumns=True).select("document", F.col("id").alias(key), *lists)
 
 
 def link_counts(a: np.ndarray, b: np.ndarray, document: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -200,7 +195,7 @@ def link_counts(a: np.ndarray, b: np.ndarray, document: np.ndarray) -> tuple[np.
 def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Tokens of all documents of a batch (a, b) and the documents' numbers of tokens in each."""
     a, b = batch.column("a"), batch.column("b")
-    sizes = [pc.fill_null(pc.list_value_length(own), 0).to_numpy(zero_copy_only=False) for own in (a, b)]
+    sizes = [pc.list_value_length(own).to_numpy(zero_copy_only=False) for own in (a, b)]
     return a.flatten().to_numpy(zero_copy_only=False), b.flatten().to_numpy(zero_copy_only=False), *sizes
 
 
@@ -219,7 +214,7 @@ def link_frequencies(aligned: DataFrame) -> DataFrame:
             pairs, documents = np.unique(links & ((1 << 2 * ID_BITS) - 1), return_counts=True)
             yield pa.RecordBatch.from_arrays([pairs, documents], ["pair", "documents"])
 
-    return aligned.where("a is not null").select("a", "b").mapInArrow(run, "pair long, documents long").groupBy("pair").agg(F.sum("documents").alias("documents"))
+    return aligned.select("a", "b").mapInArrow(run, "pair long, documents long").groupBy("pair").agg(F.sum("documents").alias("documents"))
 
 
 def group_digests(a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> list[str]:
@@ -281,16 +276,17 @@ def alignment_scores(aligned: DataFrame, frequencies: DataFrame, key: str = "doc
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("document"),
+                    batch.column("id"),
                     *(pa.array(c.astype(np.int64)) for c in columns),
                     pa.array(group_digests(a, b, size_a + size_b), pa.string()),
                     pa.ListArray.from_arrays(pa.array(borders), rest),
                 ],
-                ["document", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "rest"],
+                ["document", "id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "rest"],
             )
 
     numbers = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
-    schema = ", ".join(["document long", *(f"{n} long" for n in numbers), "groups_sha256 string, rest array<struct<pair: long, times: long>>"])
-    scored = pinned(aligned.select("document", "a", "b").mapInArrow(run, schema))
+    schema = ", ".join(["document long", "id long", *(f"{n} long" for n in numbers), "groups_sha256 string, rest array<struct<pair: long, times: long>>"])
+    scored = pinned(aligned.select("document", F.col(key).alias("id"), "a", "b").mapInArrow(run, schema))
     rare = frequencies.where(F.col("documents") < floor).withColumn("a", first).join(best, "a")
     late = (
         scored.select("document", F.inline("rest"))
@@ -298,9 +294,8 @@ def alignment_scores(aligned: DataFrame, frequencies: DataFrame, key: str = "doc
         .groupBy("document")
         .agg(F.sum(F.when(F.col("documents") == F.col("best"), F.col("times")).otherwise(0)).alias("late_best"), F.sum(F.col("times") * F.col("documents")).alias("late_sum"))
     )
-    whole = aligned.select("document", key).join(scored.drop("rest"), "document").join(late, "document", "left")
-    return whole.select(
-        key, "n_a", "n_b", "n_groups", "n_links",
+    return scored.join(late, "document", "left").select(
+        F.col("id").alias(key), "n_a", "n_b", "n_groups", "n_links",
         (F.col("n_best") + F.coalesce("late_best", F.lit(0))).alias("n_best"),
         (F.col("count_sum") + F.coalesce("late_sum", F.lit(0))).alias("count_sum"),
         "groups_sha256",

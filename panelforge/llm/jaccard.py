@@ -30,6 +30,10 @@ WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 TEXT_PIECE, SET_PIECE = 1 << 20, 4096
 #: Odd factors that keep the places of a word within its n-gram apart.
 PLACES = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+#: Low bits of a fragment's key that hold its level.
+LEVEL_BITS = 7
+#: Documents whose texts are fetched by a broadcast of their digests; more are joined by a shuffle.
+BROADCAST_ROWS = 1 << 20
 #: Members of a group of equal fragments that are compared in one task.
 GROUP_PART = 4096
 
@@ -64,7 +68,7 @@ class Levels:
     def __init__(self, percent: int) -> None:
         self.percent, self.lows = percent, [1]
         while self.lows[-1] < 1 << 40:
-            self.lows.append(max(self.lows[-1] + 1, self.lows[-1] * 5 // 4))
+            self.lows.append(max(self.lows[-1] + 1, self.lows[-1] * 3 // 2))
 
     def most_apart(self, total: int) -> int:
         """N-grams that only one of two similar sets can hold, given the sum of their sizes."""
@@ -85,8 +89,8 @@ def _cut(grams: np.ndarray, fragments: int) -> list[np.ndarray]:
     return [grams[a:b] for a, b in pairwise(ends)]
 
 
-def fragment_keys(grams: np.ndarray, levels: Levels) -> Iterator[tuple[int, int]]:
-    """(level, key) of a set; similar but different sets share one at least.
+def fragment_keys(grams: np.ndarray, levels: Levels) -> Iterator[int]:
+    """Keys of a set, each with its level in the low bits; similar but different sets share one at least.
 
     Many sets have an empty fragment in common, which says little. If it is
     all that two similar sets agree in, each other fragment differs by one
@@ -100,38 +104,41 @@ def fragment_keys(grams: np.ndarray, levels: Levels) -> Iterator[tuple[int, int]
         for number, part in enumerate(parts):
             seed = level << 40 | number
             if len(part):
-                yield level, xxhash.xxh64_intdigest(part.tobytes(), seed)
+                yield xxhash.xxh64_intdigest(part.tobytes(), seed) >> LEVEL_BITS << LEVEL_BITS | level
                 continue
             after = parts[(number + 1) % len(parts)]
             for less in (after, *(np.delete(after, i) for i in range(len(after)))):
-                yield level, xxhash.xxh64_intdigest(b"next" + less.tobytes(), seed)
+                yield xxhash.xxh64_intdigest(b"next" + less.tobytes(), seed) >> LEVEL_BITS << LEVEL_BITS | level
 
 
-def _sets(docs: DataFrame, size: int, key: str, text: str) -> DataFrame:
+def _keyed(docs: DataFrame, size: int, levels: Levels) -> DataFrame:
+    """(row, id, text_digest, n, digest, keys) of every document's n-gram set."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(at, 256) for at in range(0, len(batch), 256)):
-                grams = [ngram_set(t.as_py(), size) for t in part.column(1)]
-                blobs = [g.tobytes() for g in grams]
-                yield pa.RecordBatch.from_pydict(
-                    {"id": part.column(0), "n": [len(g) for g in grams], "digest": [xxhash.xxh3_128_digest(b) for b in blobs], "grams": blobs}
-                )
+                sets = [ngram_set(text.as_py(), size) for text in part.column(2)]
+                keys = [np.fromiter(fragment_keys(grams, levels), np.uint64).view(np.int64) for grams in sets]
+                digests = [xxhash.xxh3_128_digest(grams.tobytes()) for grams in sets]
+                columns = [part.column(0), part.column(1), [len(grams) for grams in sets], digests, pa.array(keys, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["id", "text_digest", "n", "digest", "keys"])
 
-    rows = docs.select(F.col(key).cast("long").alias("id"), text_bytes(text).alias("text"))
-    return rows.mapInArrow(run, "id long, n long, digest binary, grams binary").withColumn("row", F.monotonically_increasing_id())
+    rows = docs.select("id", "text_digest", "text").mapInArrow(run, "id long, text_digest string, n long, digest binary, keys array<long>")
+    return rows.withColumn("row", F.monotonically_increasing_id())
 
 
-def _members(sets: DataFrame, levels: Levels) -> DataFrame:
-    """(key, level, row) of every set's fragments."""
+def _ngrams(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """(row, grams) of the wanted (row, text_digest), made from their texts again."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, blob in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                keys = np.array(list(fragment_keys(np.frombuffer(blob.as_py(), np.uint64), levels)), dtype=np.uint64).reshape(-1, 2)
-                rows = np.full(len(keys), row, dtype=np.int64)
-                yield pa.RecordBatch.from_arrays([keys[:, 1].astype(np.int64), keys[:, 0].astype(np.int32), rows], ["key", "level", "row"])
+            grams = [ngram_set(text.as_py(), size).tobytes() for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(grams, pa.binary())], ["row", "grams"])
 
-    return sets.select("row", "grams").mapInArrow(run, "key long, level int, row long")
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    texts = docs.select("text_digest", "text").join(wanted, "text_digest").dropDuplicates(["row"])
+    return texts.select("row", "text").mapInArrow(run, "row long, grams binary")
 
 
 def _segments(sets: DataFrame, wanted: DataFrame, levels: Levels) -> DataFrame:
@@ -248,21 +255,25 @@ def jaccard_groups(docs: DataFrame, size: int = 3, percent: int = 90, key: str =
     has a null id. An empty table gives no rows; other columns are ignored.
     """
     levels = Levels(percent)
-    sets = pinned(_sets(docs, size, key, text))
+    docs = docs.select(F.col(key).cast("long").alias("id"), text_bytes(text).alias("text")).withColumn("text_digest", F.md5("text"))
+    sets = pinned(_keyed(docs, size, levels))
     classes = pinned(sets.where("n > 0").groupBy("digest", "n").agg(F.min("row").alias("row"), F.min("id").alias("least")))
-    alone = sets.join(classes, "row", "left_semi")
-    members = pinned(_members(alone, levels))
-    several = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    shared = pinned(members.join(several, "key")).withColumn("component", F.col("row"))
+    alone = sets.join(classes.select("row"), "row").select("row", "text_digest", "keys")
+    members = alone.select("row", F.explode("keys").alias("key"))
+    several = pinned(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
+    shared = pinned(members.join(several, "key").withColumn("level", F.col("key").bitwiseAND((1 << LEVEL_BITS) - 1).cast("int")))
+    related = shared.select("row").distinct().join(alone.select("row", "text_digest"), "row")
+    ngrams = pinned(_ngrams(docs, pinned(related), size))
+    shared = shared.withColumn("component", F.col("row"))
     links, labelled, turn = None, shared, 0
     while True:
         order = F.struct(F.xxhash64("row", F.lit(turn)), "row", "component")
         centres = labelled.groupBy("key").agg(F.min(order).alias("centre")).select("key", "centre.row", "centre.component").toDF("key", "c", "cc")
         star = labelled.join(centres, "key").where("component <> cc").select("level", F.least("row", "c").alias("a"), F.greatest("row", "c").alias("b"))
-        found = pinned(_links(star.groupBy("a", "b").agg(F.min("level").alias("level")), alone, levels))
+        found = pinned(_links(star.groupBy("a", "b").agg(F.min("level").alias("level")), ngrams, levels))
         last = found.isEmpty()
         if last:
-            found = pinned(_links(_rest(labelled, alone, levels), alone, levels))
+            found = pinned(_links(_rest(labelled, ngrams, levels), ngrams, levels))
         links = found if links is None else links.unionByName(found)
         components = pinned(connected_components(links, "a", "b"))
         if last:
