@@ -34,8 +34,10 @@ PLACES = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 LEVEL_BITS = 7
 #: Documents whose texts are fetched by a broadcast of their digests; more are joined by a shuffle.
 BROADCAST_ROWS = 1 << 20
-#: Members of a group of equal fragments that are compared in one task.
-GROUP_PART = 4096
+#: Members of a group that are compared with all others before the pairs that are left.
+CENTRES = 2
+#: Members of a group whose pairs are all joined, and of a larger one that are compared in one task.
+FEW, GROUP_PART = 16, 4096
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -207,35 +209,36 @@ def _sketches(sets: DataFrame, wanted: DataFrame, levels: Levels) -> DataFrame:
 
 
 def _possible_pairs(levels: Levels, members: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of different components whose sketches allow them to be similar, of one group's two parts."""
-    if members.empty:
-        return pd.DataFrame({"level": [], "a": [], "b": []})
+    """Pairs of different components whose sketches allow them to be similar, of two parts of a group."""
     members = members.sort_values("row", ignore_index=True)
     sketches = np.frombuffer(b"".join(members["sketch"]), np.uint64).reshape(len(members), -1)
     row, component, size = (members[c].to_numpy() for c in ("row", "component", "n"))
-    found = []
+    left, right = [row[:0]], [row[:0]]
     for i in range(len(members) - 1):
         others = np.flatnonzero(component[i + 1 :] != component[i]) + i + 1
         apart = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1)
         near = others[apart <= levels.most_apart(size[others] + size[i])]
-        found.append(pd.DataFrame({"level": members["level"].iloc[0], "a": row[i], "b": row[near]}))
-    return pd.concat(found) if found else pd.DataFrame({"level": [], "a": [], "b": []})
+        left.append(np.full(len(near), row[i]))
+        right.append(row[near])
+    return pd.DataFrame({"a": np.concatenate(left), "b": np.concatenate(right)}).assign(level=members["level"].iloc[0])[["level", "a", "b"]]
 
 
 def _rest(shared: DataFrame, sets: DataFrame, levels: Levels) -> DataFrame:
     """All pairs of different components that share a key and can be similar: (level, a, b)."""
-    open_keys = shared.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n")).where("lo < hi")
-    members = pinned(shared.join(open_keys.select("key", F.ceil(F.col("n") / GROUP_PART).alias("parts")), "key"))
-    known = _sketches(sets, members.select("level", "row").distinct(), levels)
-    part = F.pmod(F.xxhash64("row"), F.col("parts"))
+    sizes = shared.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("of_key"))
+    members = pinned(shared.join(sizes.where("lo < hi").select("key", "of_key"), "key"))
+    few, many = members.where(F.col("of_key") <= FEW), members.where(F.col("of_key") > FEW)
+    left, right = (few.select("key", "level", F.col("row").alias(side), F.col("component").alias(f"c{side}")) for side in "ab")
+    pairs = left.join(right.drop("level"), "key").where("a < b and ca <> cb").select("level", "a", "b")
+    parts = F.ceil(F.col("of_key") / GROUP_PART)
     met = (
-        members.join(known, ["level", "row"])
-        .withColumn("part", part)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        many.join(_sketches(sets, many.select("level", "row").distinct(), levels), ["level", "row"])
+        .withColumn("part", F.pmod(F.xxhash64("row"), parts))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
         .withColumns({"lo": F.least("part", "other"), "hi": F.greatest("part", "other")})
     )
-    pairs = met.groupBy("key", "lo", "hi").applyInPandas(lambda group: _possible_pairs(levels, group), "level int, a long, b long")
-    return pairs.groupBy("a", "b").agg(F.min("level").alias("level")).select("level", "a", "b")
+    possible = met.groupBy("key", "lo", "hi").applyInPandas(lambda group: _possible_pairs(levels, group), "level int, a long, b long")
+    return pairs.unionByName(possible).groupBy("a", "b").agg(F.min("level").alias("level"))
 
 
 def jaccard_groups(docs: DataFrame, size: int = 3, percent: int = 90, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -244,10 +247,10 @@ def jaccard_groups(docs: DataFrame, size: int = 3, percent: int = 90, key: str =
     Documents link when the n-grams that both hold are at least ``percent``
     per cent of those that either holds; ``component_id`` is the smallest key
     reachable over links. Equal sets are compared once. In a group of equal
-    fragments one member is compared with all others; this repeats with other
-    members until it finds no new link, and then all pairs that are still in
-    different components and can be similar are compared. So a large group of
-    near copies costs few comparisons, and no link is lost.
+    fragments one member, then another, is compared with all others. After
+    that all pairs that are still in different components and can be similar
+    are compared. So a large group of near copies costs few comparisons, and
+    no link is lost.
 
     Texts with fewer than ``size`` words have one n-gram, the whole sequence.
     Null, empty and blank texts have none and stay alone. Rows that repeat a
@@ -265,22 +268,20 @@ def jaccard_groups(docs: DataFrame, size: int = 3, percent: int = 90, key: str =
     related = shared.select("row").distinct().join(alone.select("row", "text_digest"), "row")
     ngrams = pinned(_ngrams(docs, pinned(related), size))
     shared = shared.withColumn("component", F.col("row"))
-    links, labelled, turn = None, shared, 0
-    while True:
-        order = F.struct(F.xxhash64("row", F.lit(turn)), "row", "component")
-        centres = labelled.groupBy("key").agg(F.min(order).alias("centre")).select("key", "centre.row", "centre.component").toDF("key", "c", "cc")
-        star = labelled.join(centres, "key").where("component <> cc").select("level", F.least("row", "c").alias("a"), F.greatest("row", "c").alias("b"))
-        found = pinned(_links(star.groupBy("a", "b").agg(F.min("level").alias("level")), ngrams, levels))
-        last = found.isEmpty()
-        if last:
-            found = pinned(_links(_rest(labelled, ngrams, levels), ngrams, levels))
+    links, labelled = None, shared
+    for turn in range(CENTRES + 1):
+        if turn < CENTRES:
+            order = F.struct(F.xxhash64("row", F.lit(turn)), "row", "component")
+            centres = labelled.groupBy("key").agg(F.min(order).alias("centre")).select("key", "centre.row", "centre.component").toDF("key", "c", "cc")
+            star = labelled.join(centres, "key").where("component <> cc")
+            pairs = star.groupBy(F.least("row", "c").alias("a"), F.greatest("row", "c").alias("b")).agg(F.min("level").alias("level"))
+        else:
+            pairs = _rest(labelled, ngrams, levels)
+        found = pinned(_links(pairs, ngrams, levels))
         links = found if links is None else links.unionByName(found)
-        components = pinned(connected_components(links, "a", "b"))
-        if last:
-            break
-        labelled = shared.drop("component").join(components.withColumnRenamed("node", "row"), "row", "left").withColumn("component", F.coalesce("component", "row"))
-        turn += 1
-    grouped = classes.join(components.withColumnRenamed("node", "row"), "row", "left").withColumn("component", F.coalesce("component", "row"))
+        components = pinned(connected_components(links, "a", "b")).withColumnRenamed("node", "row")
+        labelled = shared.drop("component").join(components, "row", "left").withColumn("component", F.coalesce("component", "row"))
+    grouped = classes.join(components, "row", "left").withColumn("component", F.coalesce("component", "row"))
     least = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
     ids = grouped.join(least, "component").select("digest", "n", "component_id")
     return sets.join(ids, ["digest", "n"], "left").select(
