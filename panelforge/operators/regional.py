@@ -32,12 +32,16 @@ def country_regions(economies: DataFrame) -> DataFrame:
     )
 
 
-def named_countries(economies: DataFrame) -> DataFrame:
-    """Country-level areas whose name no other country has, identical rows once: all columns of ``economies``."""
-    countries = economies.where(F.col("level") == "Country").distinct()
-    rest = [c for c in economies.columns if c != "table_name"]
-    alone = countries.groupBy("table_name").agg(F.count("*").alias("__n"), *(F.first(col(c)).alias(c) for c in rest)).where("__n = 1")
-    return alone.select(*(col(c) for c in economies.columns))
+def uniquely_named(areas: DataFrame) -> DataFrame:
+    """The rows of ``areas`` whose table_name no other row has; identical rows count once."""
+    rest = [c for c in areas.columns if c != "table_name"]
+    alone = areas.distinct().groupBy("table_name").agg(F.count("*").alias("__n"), *(F.first(col(c)).alias(c) for c in rest))
+    return alone.where("__n = 1").select(*(col(c) for c in areas.columns))
+
+
+def countries_of(economies: DataFrame) -> DataFrame:
+    """Country-level areas that their name identifies."""
+    return uniquely_named(economies.where(F.col("level") == "Country"))
 
 
 def regional_means(refined: DataFrame, economies: DataFrame, measure: str, key: str = "Country") -> DataFrame:

@@ -71,6 +71,12 @@ def _present(values: dict[int, Column]) -> Column:
     return F.filter(_cells(values), lambda c: c["value"].isNotNull())
 
 
+def year_cells(df: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """One row per input row and year, whether its cell is a number or not: ``ids``, year, value."""
+    parsed, values = parse_years(df, ids)
+    return _unpivot(parsed, ids, values, "value")
+
+
 def long_form(df: DataFrame, ids: Sequence[str]) -> DataFrame:
     """One row per input row and year whose cell is a number: ``ids``, year, value.
 
