@@ -47,8 +47,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that they share or repeat; a document may end up empty."""
-    left = remove_repeats(docs, PASSAGE_BYTES, into="_stripped")
-    text = F.when(F.col("_stripped.n_spans") > 0, F.make_valid_utf8(F.col("_stripped.kept").cast("string"))).otherwise(F.col("text"))
+    stripped = f"stripped_{uuid4().hex}"
+    left = remove_repeats(docs, PASSAGE_BYTES, into=stripped)
+    text = F.when(F.col(f"{stripped}.n_spans") > 0, F.make_valid_utf8(F.col(f"{stripped}.kept").cast("string"))).otherwise(F.col("text"))
     return left.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

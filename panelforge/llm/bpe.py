@@ -7,6 +7,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import accumulate
 from pathlib import Path
 
@@ -22,6 +23,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PAIRED_SPACE, BETWEEN_WORDS = re.compile(r"\s\s"), re.compile(r"(?<=\S)(?= \S)")
 #: Distinct words whose ids a Python worker keeps; the least recently used give way.
 KEPT_WORDS = 1 << 17
+#: Bytes from which a word's pairs are kept in a heap, and from which it is not remembered.
+LONG_WORD = 256
 
 
 def parsed_ranks(table: bytes) -> dict[bytes, int]:
@@ -34,6 +37,8 @@ def merged(word: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
     """Token ids of one word: its bytes, folded by the lowest-ranked merge until none is left."""
     if word in ranks:
         return (ranks[word],)
+    if len(word) > LONG_WORD:
+        return _merged_long(word, ranks)
     parts = [word[i : i + 1] for i in range(len(word))]
     absent = len(ranks) + 1
     pairs = [ranks.get(a + b, absent) for a, b in zip(parts, parts[1:], strict=False)]
@@ -48,12 +53,45 @@ def merged(word: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
     return tuple(ranks[part] for part in parts)
 
 
+def _merged_long(word: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
+    """The same merges with all pairs in a heap: a part at ``i`` ends where ``after[i]`` starts."""
+    size = len(word)
+    after, before = list(range(1, size + 1)), list(range(-1, size))
+    pairs = [(ranks[word[i : i + 2]], i, i + 2) for i in range(size - 1) if word[i : i + 2] in ranks]
+    heapify(pairs)
+    while pairs:
+        _, at, end = heappop(pairs)
+        middle = after[at]
+        if middle in (0, size) or after[middle] != end:
+            continue
+        after[at], after[middle], before[end] = end, 0, at
+        for start, stop in ((before[at], end), (at, after[end] if end < size else 0)):
+            if start >= 0 and stop and (rank := ranks.get(word[start:stop])) is not None:
+                heappush(pairs, (rank, start, stop))
+    parts, at = [], 0
+    while at < size:
+        parts.append(ranks[word[at : after[at]]])
+        at = after[at]
+    return tuple(parts)
+
+
 @lru_cache(maxsize=1)
 def _chunk_encoder(table: bytes) -> Callable[[str], bytes]:
     """A worker's encoder of text chunks into 32-bit ids; it keeps what earlier batches and tasks taught it."""
     ranks, split = parsed_ranks(table), regex.compile(SPLIT_PATTERN).findall
-    word_ids = lru_cache(maxsize=KEPT_WORDS)(lambda word: array("i", merged(word.encode(), ranks)).tobytes())
-    return lru_cache(maxsize=KEPT_WORDS)(lambda chunk: b"".join(map(word_ids, split(chunk))))
+
+    def word_ids(word: str) -> bytes:
+        return array("i", merged(word.encode(), ranks)).tobytes()
+
+    known_word = lru_cache(maxsize=KEPT_WORDS)(word_ids)
+    known_chunk = lru_cache(maxsize=KEPT_WORDS)(lambda chunk: b"".join(map(known_word, split(chunk))))
+
+    def encode(chunk: str) -> bytes:
+        if len(chunk) <= LONG_WORD:
+            return known_chunk(chunk)
+        return b"".join((known_word if len(word) <= LONG_WORD else word_ids)(word) for word in split(chunk))
+
+    return encode
 
 
 def chunks(text: str) -> list[str]:

@@ -303,7 +303,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text
     Removes each byte covered by a string of ``length`` bytes that starts
     anywhere else too, in the same document or another, judged on the texts as
     given. ``kept`` holds the remaining bytes; a cut may part the bytes of one
-    character.
+    character. A column of ``docs`` named ``into`` is replaced.
 
     Equal strings meet by the smallest hash of their short parts; equal
     pieces of text are settled by counting, and pieces that differ are matched
@@ -316,4 +316,4 @@ def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text
     own = T.StructType([T.StructField("kept", T.BinaryType()), *(T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans"))])
     schema = T.StructType([rows.schema["doc"], T.StructField("own", own)])
     joined = rows.join(found, "row", "left").select("doc", "text", "ranges")
-    return joined.mapInArrow(_without, schema).select("doc.*", F.col("own").alias(into))
+    return joined.mapInArrow(_without, schema).select(*(F.col("doc")[c].alias(c) for c in docs.columns if c != into), F.col("own").alias(into))

@@ -46,14 +46,16 @@ def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
 
 
 def canonical_address(url: Column) -> Column:
-    """The address that spellings of one page share.
+    """The address that equivalent spellings of one URL share.
 
-    Scheme, query, fragment, a leading ``www.`` or ``m.``, an ``index`` page,
-    ``.htm(l)`` and trailing slashes are dropped. Null where there is no host.
+    Scheme and host are lower-cased, the scheme's own port and the fragment
+    go, and an empty path is ``/``. The query stays, as it can name another
+    page. Null where there is no host.
     """
-    host = F.regexp_replace(url_host(url), r"^(www|m)\.", "")
-    path = F.regexp_replace(url_path(url), r"(/index)?(\.html?)?/*$", "")
-    return F.when(host != "", F.concat(F.lit("//"), host, path))
+    scheme = F.lower(F.regexp_extract(url, r"(?s)^(.*?)://", 1))
+    site = F.regexp_replace(F.concat(scheme, F.lit("://"), url_host(url)), r"^(http://.*):80$|^(https://.*):443$", "$1$2")
+    path = F.when(url_path(url) == "", "/").otherwise(url_path(url))
+    return F.when(url_host(url) != "", F.concat(site, path, F.regexp_extract(url, r"(?s)^[^#?]*(\?[^#]*)", 1)))
 
 
 def resolved_url(page: Column, link: Column) -> Column:
@@ -109,8 +111,8 @@ def filter_urls(
 
     A page's longest fitting rule decides. A page without one takes the
     decision of its aliases, the URLs connected to it over redirects
-    (``redirects`` holds further source and target URLs), canonical links and
-    shared canonical addresses. An explicit allow among the aliases wins over
+    (``redirects`` holds further source and target URLs) and canonical links;
+    equivalent spellings of a URL are one. An explicit allow among the aliases wins over
     a block, and without either the page is allowed. Null and malformed URLs
     have no aliases and are allowed; repeated rows are judged alike.
     """

@@ -53,6 +53,8 @@ def test_rules_and_aliases(spark):
         (7, "http://both.net/", '<link rel=canonical href="http://bad.com/ok/2">'),
         (8, "http://notbad.com/a", '<meta http-equiv="refresh" content="0; url=/b">'),
         (9, "http://moved.net/1", ""), (9, "http://moved.net/1", ""), (10, "http://bad.com", ""),
+        # Spellings of one URL pass on verdicts; another query or host is another page.
+        (11, "HTTP://COPY.net:80/p#top", ""), (12, "http://copy.net/p?id=2", ""), (13, "http://m.copy.net/p", ""),
     ]
     redirects = [("http://moved.net/1", "http://old.org/xyz"), ("http://both.net/", "http://bad.com/z2")]
     got = filter_urls(
@@ -64,8 +66,9 @@ def test_rules_and_aliases(spark):
     assert verdicts == {
         1: ("bad.com", "/a", "bad.com/", "block"), 2: ("www.bad.com", "/ok/1", "bad.com/ok/", "allow"),
         3: ("", "", None, "allow"), 4: ("", "", None, "allow"), 5: ("copy.net", "/p", None, "block"),
-        6: ("www.copy.net", "/p/index.html", None, "block"), 7: ("both.net", "/", None, "allow"),
+        6: ("www.copy.net", "/p/index.html", None, "allow"), 7: ("both.net", "/", None, "allow"),
         8: ("notbad.com", "/a", None, "allow"), 9: ("moved.net", "/1", None, "block"), 10: ("bad.com", "", None, "allow"),
+        11: ("copy.net:80", "/p", None, "block"), 12: ("copy.net", "/p", None, "allow"), 13: ("m.copy.net", "/p", None, "allow"),
     }
 
 

@@ -63,3 +63,9 @@ def test_run_length_index_finds_longest_matches():
 
 def test_empty_table(documents):
     assert repeats.remove_repeats(documents([]), 50).count() == 0
+
+
+def test_a_column_of_the_result_s_name_is_replaced(spark):
+    docs = spark.createDataFrame([(1, "ab" * 60, 5, "x")], "doc_id long, text string, stripped int, own string")
+    row = repeats.remove_repeats(docs, 50).first()
+    assert (row["stripped"]["n_removed"], row["own"], len(row)) == (120, "x", 4)
