@@ -201,7 +201,7 @@ def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from (batch.slice(at, 500) for at in range(0, len(batch), 500))
+        yield from (batch.slice(at, 100) for at in range(0, len(batch), 100))
 
 
 def link_frequencies(aligned: DataFrame) -> DataFrame:

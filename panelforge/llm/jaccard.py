@@ -34,8 +34,8 @@ PLACES = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 LEVEL_BITS = 7
 #: Documents whose texts are fetched by a broadcast of their digests; more are joined by a shuffle.
 BROADCAST_ROWS = 1 << 20
-#: Members of a group that are compared with all others before the pairs that are left.
-CENTRES = 2
+#: Members of a group that are compared with all others, by round, before the pairs that are left.
+CENTRES = (1, 8)
 #: Members of a group whose pairs are all joined, and of a larger one that are compared in one task.
 FEW, GROUP_PART = 16, 4096
 
@@ -247,9 +247,9 @@ def jaccard_groups(docs: DataFrame, size: int = 3, percent: int = 90, key: str =
     Documents link when the n-grams that both hold are at least ``percent``
     per cent of those that either holds; ``component_id`` is the smallest key
     reachable over links. Equal sets are compared once. In a group of equal
-    fragments one member, then another, is compared with all others. After
-    that all pairs that are still in different components and can be similar
-    are compared. So a large group of near copies costs few comparisons, and
+    fragments one member, then a few more, are compared with those in other
+    components. After that all pairs that are still in different components
+    and can be similar are compared. So a large group of near copies costs few comparisons, and
     no link is lost.
 
     Texts with fewer than ``size`` words have one n-gram, the whole sequence.
@@ -269,10 +269,10 @@ def jaccard_groups(docs: DataFrame, size: int = 3, percent: int = 90, key: str =
     ngrams = pinned(_ngrams(docs, pinned(related), size))
     shared = shared.withColumn("component", F.col("row"))
     links, labelled = None, shared
-    for turn in range(CENTRES + 1):
-        if turn < CENTRES:
-            order = F.struct(F.xxhash64("row", F.lit(turn)), "row", "component")
-            centres = labelled.groupBy("key").agg(F.min(order).alias("centre")).select("key", "centre.row", "centre.component").toDF("key", "c", "cc")
+    for number in (*CENTRES, 0):
+        if number:
+            first = [F.min(F.struct(F.xxhash64("row", F.lit(i)), F.col("row").alias("c"), F.col("component").alias("cc"))) for i in range(number)]
+            centres = labelled.groupBy("key").agg(F.array(*first).alias("centres")).select("key", F.inline("centres")).select("key", "c", "cc").distinct()
             star = labelled.join(centres, "key").where("component <> cc")
             pairs = star.groupBy(F.least("row", "c").alias("a"), F.greatest("row", "c").alias("b")).agg(F.min("level").alias("level"))
         else:
