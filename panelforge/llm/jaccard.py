@@ -34,6 +34,8 @@ PLACES = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 LEVEL_BITS = 7
 #: Documents whose texts are fetched by a broadcast of their digests; more are joined by a shuffle.
 BROADCAST_ROWS = 1 << 20
+#: Bytes of n-gram sets up to which every task gets them all; larger ones are joined by a shuffle.
+BROADCAST_BYTES = 1 << 26
 #: Members of a group that are compared with all others, by round, before the pairs that are left.
 CENTRES = (1, 8)
 #: Members of a group whose pairs are all joined, and of a larger one that are compared in one task.
@@ -181,6 +183,9 @@ def _links(pairs: DataFrame, sets: DataFrame, levels: Levels) -> DataFrame:
     wanted = pairs.select("level", F.explode(F.array("a", "b")).alias("row")).distinct()
     segments = pinned(_segments(sets, wanted, levels))
     left, right = (segments.select("level", F.col("row").alias(s), "segment", F.col("n").alias(f"n{s}"), F.col("grams").alias(f"g{s}")) for s in "ab")
+    size = segments.agg(F.sum(F.octet_length("grams"))).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        left, right = F.broadcast(left), F.broadcast(right)
     partial = pairs.join(left, ["level", "a"]).join(right, ["level", "b", "segment"])
     sums = partial.select("a", "b", "na", "nb", _common("ga", "gb").alias("common")).groupBy("a", "b", "na", "nb").agg(F.sum("common").alias("common"))
     return sums.where((100 + levels.percent) * F.col("common") >= levels.percent * (F.col("na") + F.col("nb"))).select("a", "b")

@@ -40,6 +40,7 @@ def test_groups_match_all_pairs(documents, monkeypatch, part):
     monkeypatch.setattr(jaccard, "GROUP_PART", part)
     monkeypatch.setattr(jaccard, "SET_PIECE", 8 * part)
     monkeypatch.setattr(jaccard, "FEW", part // 4 % 16)
+    monkeypatch.setattr(jaccard, "BROADCAST_BYTES", part * 1000 - 8000)
     rnd = random.Random(part)
     words = [f"w{i}" for i in range(300)]
     texts = [None, "", " \n", "one", "One", "two words", "two  Words", "two other", "a b c", "a b c d", "é ß a"]
