@@ -1,4 +1,4 @@
-"""Jobs that put countries together: groups, inequality inside them, forecasts by level, and the observation mart."""
+"""Jobs that put countries together: groups, inequality inside them, forecasts by level, peers, and the observation mart."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.functions.names import col
-from panelforge.operators import backtest, country_groups, mart, regional, series
+from panelforge.operators import backtest, country_groups, mart, peers, regional, series
 from panelforge.plans import sqlparts
 from panelforge.plans.presets import ENTITY, INDICATOR, LIFE_EXPECTANCY_TOTAL, POPULATION, STUDY_INDICATORS
 from panelforge.plans.series_jobs import clean_rows
@@ -19,6 +19,8 @@ RATE_MEASURES = STUDY_INDICATORS[:5]
 INEQUALITY_YEAR = 2022
 #: Years from which past forecasts start, and years that they look ahead.
 ORIGINS, HORIZONS = (2005, 2023), 5
+#: Years over which countries are compared.
+PEER_YEARS = (2013, 2022)
 
 
 def aggregate_country_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,6 +47,26 @@ def life_expectancy_forecast_backtest(spark: SparkSession, tables_dir: str) -> D
     return backtest.median_errors(errors.join(levels, ENTITY), ["level", "horizon"])
 
 
+def country_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five countries whose life expectancy and adult mortality developed most like each country's.
+
+    Countries are compared by their positions in every year, which a cell that is a thousand times too large hardly moves.
+    """
+    clean = clean_rows(spark, tables_dir).where(col(INDICATOR).isin(*RATE_MEASURES))
+    countries = regional.uniquely_named(TableSet(spark, tables_dir).economies().where("level = 'Country'"))
+    first, last = PEER_YEARS
+    years = last - first + 1
+    measure = F.array_position(F.array(*map(F.lit, RATE_MEASURES)), col(INDICATOR)) - 1
+    cells = (
+        series.long_form(clean, [ENTITY, INDICATOR])
+        .where(F.col("year").between(first, last))
+        .join(countries.select(F.col("table_name").alias(ENTITY)), ENTITY)
+        .select(F.col(ENTITY).alias("Country"), (measure * years + F.col("year") - first).cast("int").alias("cell"), "value")
+    )
+    places = peers.relative_positions(cells, "Country", "cell")
+    return peers.nearest_peers(places, "Country", "cell", len(RATE_MEASURES) * years)
+
+
 def publish_observation_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All observations with their country, topic, unit and number of notes; written with those held back."""
     tables = TableSet(spark, tables_dir)
@@ -106,6 +128,19 @@ LIFE_EXPECTANCY_FORECAST_BACKTEST_SQL = _LONG + (
     f"AND a.year BETWEEN t + 1 AND t + {HORIZONS} GROUP BY l.level, a.year - t"
 )
 
+COUNTRY_PEERS_SQL = _LONG + (
+    ", countries AS (SELECT table_name AS country_name FROM (SELECT DISTINCT * FROM economies WHERE level = 'Country') "
+    "GROUP BY table_name HAVING count(*) = 1), "
+    "cells AS (SELECT country_name, indicator_name, year, value FROM clean_long JOIN countries USING (country_name) "
+    f"WHERE indicator_name IN ({', '.join(map(sqlparts.lit, RATE_MEASURES))}) AND year BETWEEN {PEER_YEARS[0]} AND {PEER_YEARS[1]}), "
+    "places AS (SELECT *, (rank() OVER (PARTITION BY indicator_name, year ORDER BY value) - 1 "
+    "+ (count(*) OVER (PARTITION BY indicator_name, year, value) - 1) / 2) / (count(*) OVER (PARTITION BY indicator_name, year) - 1) AS place FROM cells), "
+    "compared AS (SELECT a.country_name AS Country, b.country_name AS peer, round(avg(abs(a.place - b.place)), 9) AS distance, count(*) AS shared_cells "
+    "FROM places a JOIN places b USING (indicator_name, year) WHERE a.country_name <> b.country_name GROUP BY ALL HAVING count(*) >= 10) "
+    "SELECT Country, CAST(row_number() OVER (PARTITION BY Country ORDER BY distance, peer) AS INTEGER) AS rank, peer, distance, shared_cells "
+    "FROM compared QUALIFY rank <= 5"
+)
+
 PUBLISH_OBSERVATION_MART_SQL = _LONG.replace("WITH ", "WITH RECURSIVE ", 1) + (
     ", areas AS (SELECT DISTINCT country_code, table_name, level, region, income_group, parent_code FROM economies), "
     "up(country_code, area, depth) AS (SELECT country_code, country_code, 0 FROM areas UNION "
