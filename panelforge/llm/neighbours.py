@@ -92,15 +92,19 @@ def nearest_vectors(
     placed = nodes.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)))
     columns, search = "ids array<long>, vector array<double>, length int, shard long", partial(_searched, nearest=nearest)
     if beam:
+        # A number of partitions of its own: shards are small but take long, and would be put together by their size.
+        placed = placed.repartition(2 * shards, "length", "shard")
         placed = pinned(placed.groupBy("length", "shard").applyInPandas(_linked, f"{columns}, place long, start boolean, links array<int>"))
         search = partial(_walked, nearest=nearest, beam=beam)
     sent = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
     left = placed.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
     right = sent.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
+    parts = ["length", "shard", "block"]
+    left, right = (side.repartition(2 * shards * blocks, *parts) for side in (left, right))
     found = (
-        left.groupBy("length", "shard", "block")
-        .cogroup(right.groupBy("length", "shard", "block"))
-        .applyInPandas(lambda a, b: search(a, b), "query_id long, ids array<long>, score double")
+        left.groupBy(*parts)
+        .cogroup(right.groupBy(*parts))
+        .applyInPandas(lambda index, asked: search(index, asked), "query_id long, ids array<long>, score double")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), key)
     return (
