@@ -30,15 +30,15 @@ def relative_positions(values: DataFrame, key: str, cell: str) -> DataFrame:
 
 
 def _block_peers(rows: pd.DataFrame, others: pd.DataFrame, nearest: int, at_least: int) -> pd.DataFrame:
-    """The nearest of ``others`` for each of ``rows``, both with a name and an array of positions."""
+    """The nearest of ``others`` (peer, places) for each of ``rows`` (name, positions)."""
     columns = ["name", "peer", "distance", "shared"]
     if rows.empty or others.empty:
         return pd.DataFrame({c: [] for c in columns})
     # In the order of their names, which a stable sort keeps among equal distances.
-    others = others.sort_values("name")
-    names, peers = rows["name"].to_numpy(), others["name"].to_numpy()
+    others = others.sort_values("peer")
+    names, peers = rows["name"].to_numpy(), others["peer"].to_numpy()
     total, shared = np.zeros((len(rows), len(others))), np.zeros((len(rows), len(others)), np.int64)
-    for own, other in zip(np.stack(rows["positions"]).T, np.stack(others["positions"]).T):
+    for own, other in zip(np.stack(rows["positions"]).T, np.stack(others["places"]).T):
         apart = np.abs(own[:, None] - other)
         shared += ~np.isnan(apart)
         total += np.nan_to_num(apart)
@@ -66,7 +66,8 @@ def nearest_peers(positions: DataFrame, key: str, cell: str, cells: int, nearest
     blocks = max(1, -(-profiles.count() // BLOCK_ROWS))
     block, every = F.pmod(F.xxhash64("name"), F.lit(blocks)), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
     rows = profiles.withColumn("block", block).withColumn("other", every)
-    others = profiles.withColumn("other", block).withColumn("block", every)
+    # Names of their own: two sides with the same columns lose some of them when Spark prunes the plan.
+    others = profiles.select(F.col("name").alias("peer"), F.col("positions").alias("places"), block.alias("other")).withColumn("block", every)
     at_least = max(1, at_least)
     found = (
         rows.groupBy("block", "other")

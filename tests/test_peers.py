@@ -38,9 +38,11 @@ def test_peers_match_a_plain_comparison(spark, monkeypatch):
     rows = [(name, cell, value) for (name, cell), value in values.items()]
     table = spark.createDataFrame([*rows, ("no value", 0, None)], "name string, cell int, value double")
     got: dict[str, list[tuple]] = {}
-    for r in peers.nearest_peers(peers.relative_positions(table, "name", "cell"), "name", "cell", 9, 4, 5).orderBy("name", "rank").collect():
+    found = peers.nearest_peers(peers.relative_positions(table, "name", "cell"), "name", "cell", 9, 4, 5)
+    for r in found.orderBy("name", "rank").collect():
         got.setdefault(r["name"], []).append((r["distance"], r["peer"], r["shared_cells"]))
     assert got == _plain_peers(values, 4, 5)
+    assert found.count() == sum(map(len, got.values()))
     assert got["copy a"][0] == (0.0, "copy b", 8)
 
 
