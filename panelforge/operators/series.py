@@ -51,7 +51,7 @@ def parse_years(
     return parsed, {y: F.col(f"__v{y}") for y in values}
 
 
-def _unpivot(parsed: DataFrame, keep: Sequence[str], columns: dict[int, Column], name: str) -> DataFrame:
+def rows_per_year(parsed: DataFrame, keep: Sequence[str], columns: dict[int, Column], name: str) -> DataFrame:
     """One row per kept row and year: ``keep``, year and the year's column as ``name``.
 
     ``columns`` maps each year to a column of ``parsed`` (all of one type).
@@ -74,7 +74,7 @@ def _present(values: dict[int, Column]) -> Column:
 def year_cells(df: DataFrame, ids: Sequence[str]) -> DataFrame:
     """One row per input row and year, whether its cell is a number or not: ``ids``, year, value."""
     parsed, values = parse_years(df, ids)
-    return _unpivot(parsed, ids, values, "value")
+    return rows_per_year(parsed, ids, values, "value")
 
 
 def long_form(df: DataFrame, ids: Sequence[str]) -> DataFrame:
@@ -84,7 +84,7 @@ def long_form(df: DataFrame, ids: Sequence[str]) -> DataFrame:
     the number of numeric cells.
     """
     parsed, values = parse_years(df, ids)
-    return _unpivot(parsed, ids, values, "value").where(F.col("value").isNotNull())
+    return rows_per_year(parsed, ids, values, "value").where(F.col("value").isNotNull())
 
 
 def latest_value(df: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame:
@@ -123,7 +123,7 @@ def year_over_year(df: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame:
                 F.when(prev != 0, F.try_divide(F.lit(100.0) * change, prev)).alias("pct_change"),
             ),
         )
-    long = _unpivot(parsed, key, steps, "__s").where(F.col("__s").isNotNull())
+    long = rows_per_year(parsed, key, steps, "__s").where(F.col("__s").isNotNull())
     return long.select(*[col(k) for k in key], "year", "__s.change", "__s.pct_change")
 
 
@@ -138,7 +138,7 @@ def rolling_mean(df: DataFrame, span: int = 3, key: Sequence[str] = SERIES_KEY,
         cells = [values[v] for v in years]
         complete = reduce(lambda a, b: a & b, [c.isNotNull() for c in cells])
         means[y] = F.when(complete, reduce(add, cells) / F.lit(float(span)))
-    return _unpivot(parsed, key, means, out).where(F.col(out).isNotNull())
+    return rows_per_year(parsed, key, means, out).where(F.col(out).isNotNull())
 
 
 def linear_trend(df: DataFrame, keep: Sequence[str], first: int, last: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.functions.names import col
-from panelforge.operators import backtest, country_groups, mart, peers, regional, series
+from panelforge.operators import backtest, country_groups, mart, pairs, peers, regional, series
 from panelforge.plans import sqlparts
 from panelforge.plans.presets import ENTITY, INDICATOR, LIFE_EXPECTANCY_TOTAL, POPULATION, STUDY_INDICATORS
 from panelforge.plans.series_jobs import clean_rows
@@ -26,8 +26,8 @@ PEER_YEARS = (2013, 2022)
 def aggregate_country_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every indicator for the world, each region and each income group, beside the figure reported for the group."""
     tables = TableSet(spark, tables_dir)
-    observations = series.long_form(clean_rows(spark, tables_dir), [ENTITY, INDICATOR])
-    return country_groups.aggregate_groups(observations, tables.economies(), tables.series(), POPULATION)
+    clean = pairs.unique_rows_per_pair(country_groups.rows_of_groups(tables.panel(), tables.economies()), (ENTITY, INDICATOR))
+    return country_groups.aggregate_groups(clean, tables.economies(), tables.series(), POPULATION)
 
 
 def health_inequality_within_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
