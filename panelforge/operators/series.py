@@ -4,8 +4,7 @@ Most of these run row by row: a clean panel row already holds its whole
 series (one column per year), so changes, moving means, trends and outlier
 tests are column expressions over that row, evaluated JVM-side with no
 shuffle; rows per year come from ``unpivot``, which Spark plans as a
-code-generated Expand. Only interpolation uses a window, partitioned by the series key,
-whose groups are at most one row per year.
+code-generated Expand.
 
 Inputs are clean rows (see :func:`panelforge.operators.pairs.unique_rows_per_pair`)
 whose year columns hold raw text; cells are parsed with
@@ -18,7 +17,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.functions.cells import to_number
@@ -212,35 +211,24 @@ def interpolate_gaps(df: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFram
     """Fill gaps inside each series by linear interpolation; no extrapolation.
 
     One row per series and year from its first to its last reported year:
-    year, value, imputed. The window is partitioned by the series key; a
-    series has at most one row per year, so no window group can grow with
-    the data. Clean rows are already hash-partitioned by that key, so the
-    window adds no shuffle.
+    year, value, imputed. A row holds its whole series, so its gaps are
+    filled before it becomes one row per year, and nothing is sorted.
     """
-    key = list(key)
     parsed, values = parse_years(df, key)
-    # inline (a Generate) keeps the clean rows' hash partitioning by series key,
-    # so the window below needs no exchange; an unpivot (Expand) would drop it.
-    cells = parsed.select(*[col(k) for k in key], F.inline(_cells(values)))
-    by_year = Window.partitionBy(*[col(k) for k in key]).orderBy("year")
-    before = by_year.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = by_year.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    reported_year = F.when(F.col("value").isNotNull(), F.col("year"))
-    framed = cells.select(
-        "*",
-        F.last("value", ignorenulls=True).over(before).alias("__pv"),
-        F.last(reported_year, ignorenulls=True).over(before).alias("__py"),
-        F.first("value", ignorenulls=True).over(after).alias("__nv"),
-        F.first(reported_year, ignorenulls=True).over(after).alias("__ny"),
-    ).where(F.col("__py").isNotNull() & F.col("__ny").isNotNull())
-    gap = F.col("__nv") - F.col("__pv")
-    share = F.try_divide((F.col("year") - F.col("__py")).cast("double"), (F.col("__ny") - F.col("__py")).cast("double"))
-    return framed.select(
-        *[col(k) for k in key],
-        F.col("year").cast("int").alias("year"),
-        F.coalesce(F.col("value"), F.col("__pv") + gap * share).alias("value"),
-        F.col("value").isNull().alias("imputed"),
-    )
+    reported = parsed.select(*[col(k) for k in key], _present(values).alias("__v"))
+
+    def up_to_next(cell: Column, position: Column) -> Column:
+        following = F.get("__v", position + 1)
+        gap, years = following["value"] - cell["value"], (following["year"] - cell["year"]).cast("double")
+
+        def filled(year: Column) -> Column:
+            share = F.try_divide((year - cell["year"]).cast("double"), years)
+            value = F.when(year == cell["year"], cell["value"]).otherwise(cell["value"] + gap * share)
+            return F.struct(year.alias("year"), value.alias("value"), (year > cell["year"]).alias("imputed"))
+
+        return F.transform(F.sequence(cell["year"], F.coalesce(following["year"] - 1, cell["year"])), filled)
+
+    return reported.select(*[col(k) for k in key], F.inline(F.flatten(F.transform("__v", up_to_next))))
 
 
 def unit_slips(df: DataFrame, factor: float = 100.0, min_values: int = 3, key: Sequence[str] = SERIES_KEY) -> DataFrame:

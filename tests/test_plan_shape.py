@@ -53,4 +53,4 @@ def test_interpolation_window_reuses_the_validation_shuffle(spark, small_tables)
     df = series_jobs.impute_missing_years(spark, small_tables)
     df.write.format("noop").mode("overwrite").save()
     plan = _plan(df)
-    assert plan.count("Exchange") == 1 and "Window" in plan, plan
+    assert plan.count("Exchange") == 1 and "Window" not in plan, plan
