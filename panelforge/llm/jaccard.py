@@ -2,7 +2,8 @@
 
 The hash order of all n-grams is cut into fragments. Two sets that differ in
 at most ``k`` n-grams are equal in one of ``k + 1`` fragments, so equal
-fragments name the pairs to look at. Their overlap is counted fragment by
+fragments name the pairs to look at. Short sketches of the sets rule out most
+pairs that are not similar. The overlap of the others is counted fragment by
 fragment and summed per pair.
 """
 
@@ -32,7 +33,7 @@ TEXT_PIECE, SET_PIECE = 1 << 20, 4096
 PLACES = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 #: Low bits of a fragment's key that hold its level.
 LEVEL_BITS = 7
-#: Documents whose texts are fetched by a broadcast of their digests; more are joined by a shuffle.
+#: Documents whose texts or sets are fetched by a broadcast of their keys; more are joined by a shuffle.
 BROADCAST_ROWS = 1 << 20
 #: Bytes of n-gram sets up to which every task gets them all; larger ones are joined by a shuffle.
 BROADCAST_BYTES = 1 << 26
@@ -131,18 +132,33 @@ def _keyed(docs: DataFrame, size: int, levels: Levels) -> DataFrame:
     return rows.withColumn("row", F.monotonically_increasing_id())
 
 
-def _ngrams(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """(row, grams) of the wanted (row, text_digest), made from their texts again."""
+def _sketch(grams: np.ndarray, bits: int) -> bytes:
+    """One bit per remainder of the hashes, set if an odd number of n-grams has it.
+
+    Two sets differ in at least as many n-grams as their sketches in bits.
+    """
+    counts = np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((counts % 2).astype(np.uint8)).tobytes()
+
+
+def _ngrams(docs: DataFrame, wanted: DataFrame, size: int, levels: Levels) -> DataFrame:
+    """(row, grams, sketches) of the wanted (row, text_digest), made from their texts again; one sketch per level."""
+    sketches_type = pa.list_(pa.struct([("level", pa.int32()), ("sketch", pa.binary())]))
+
+    def sketches(grams: np.ndarray) -> list[dict]:
+        bits = {level: max(64, 1 << (8 * levels.most_apart(2 * levels.largest(level))).bit_length()) for level in levels.of(len(grams))}
+        return [{"level": level, "sketch": _sketch(grams, n)} for level, n in bits.items()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = [ngram_set(text.as_py(), size).tobytes() for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(grams, pa.binary())], ["row", "grams"])
+            sets = [ngram_set(text.as_py(), size) for text in batch.column(1)]
+            columns = [batch.column(0), pa.array([grams.tobytes() for grams in sets], pa.binary()), pa.array(map(sketches, sets), sketches_type)]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "grams", "sketches"])
 
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
     texts = docs.select("text_digest", "text").join(wanted, "text_digest").dropDuplicates(["row"])
-    return texts.select("row", "text").mapInArrow(run, "row long, grams binary")
+    return texts.select("row", "text").mapInArrow(run, "row long, grams binary, sketches array<struct<level: int, sketch: binary>>")
 
 
 def _segments(sets: DataFrame, wanted: DataFrame, levels: Levels) -> DataFrame:
@@ -177,10 +193,26 @@ def _common(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(counts, pa.int64())
 
 
-def _links(pairs: DataFrame, sets: DataFrame, levels: Levels) -> DataFrame:
+@F.arrow_udf(LongType())
+def _bits_apart(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Number of bits in which two sketches differ."""
+    pairs = ((np.frombuffer(side.as_py(), np.uint64) for side in pair) for pair in zip(left, right, strict=True))
+    return pa.array([int(np.bitwise_count(a ^ b).sum()) for a, b in pairs], pa.int64())
+
+
+def _near(pairs: DataFrame, sketches: DataFrame, levels: Levels) -> DataFrame:
+    """The (level, a, b) pairs whose sketches allow them to be similar."""
+    left, right = (sketches.select("level", F.col("row").alias(s), F.col("n").alias(f"n{s}"), F.col("sketch").alias(f"s{s}")) for s in "ab")
+    most = F.expr(f"(na + nb) * {100 - levels.percent} div {100 + levels.percent}")
+    return pairs.join(left, ["level", "a"]).join(right, ["level", "b"]).where(_bits_apart("sa", "sb") <= most).select("level", "a", "b")
+
+
+def _links(pairs: DataFrame, sets: DataFrame, sketches: DataFrame, levels: Levels) -> DataFrame:
     """The (level, a, b) pairs that are similar enough: partial overlaps summed per pair."""
-    pairs = pinned(pairs)
+    pairs = pinned(_near(pairs, sketches, levels))
     wanted = pairs.select("level", F.explode(F.array("a", "b")).alias("row")).distinct()
+    if 2 * pairs.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
     segments = pinned(_segments(sets, wanted, levels))
     left, right = (segments.select("level", F.col("row").alias(s), "segment", F.col("n").alias(f"n{s}"), F.col("grams").alias(f"g{s}")) for s in "ab")
     size = segments.agg(F.sum(F.octet_length("grams"))).first()[0] or 0
@@ -191,28 +223,6 @@ def _links(pairs: DataFrame, sets: DataFrame, levels: Levels) -> DataFrame:
     return sums.where((100 + levels.percent) * F.col("common") >= levels.percent * (F.col("na") + F.col("nb"))).select("a", "b")
 
 
-def _sketch(grams: np.ndarray, bits: int) -> bytes:
-    """One bit per remainder of the hashes, set if an odd number of n-grams has it.
-
-    Two sets differ in at least as many n-grams as their sketches in bits.
-    """
-    counts = np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits)
-    return np.packbits((counts % 2).astype(np.uint8)).tobytes()
-
-
-def _sketches(sets: DataFrame, wanted: DataFrame, levels: Levels) -> DataFrame:
-    """Wanted (level, row) sets with their size and sketch."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams = [np.frombuffer(blob.as_py(), np.uint64) for blob in batch.column(2)]
-            bits = [max(64, 1 << (8 * levels.most_apart(2 * levels.largest(level))).bit_length()) for level in batch.column(0).to_pylist()]
-            made = pa.array([_sketch(g, b) for g, b in zip(grams, bits, strict=True)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([len(g) for g in grams], pa.int64()), made], ["level", "row", "n", "sketch"])
-
-    return wanted.join(sets.select("row", "grams"), "row").select("level", "row", "grams").mapInArrow(run, "level int, row long, n long, sketch binary")
-
-
 def _possible_pairs(levels: Levels, members: pd.DataFrame) -> pd.DataFrame:
     """Pairs of different components whose sketches allow them to be similar, of two parts of a group."""
     members = members.sort_values("row", ignore_index=True)
@@ -228,7 +238,7 @@ def _possible_pairs(levels: Levels, members: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": np.concatenate(left), "b": np.concatenate(right)}).assign(level=members["level"].iloc[0])[["level", "a", "b"]]
 
 
-def _rest(shared: DataFrame, sets: DataFrame, levels: Levels) -> DataFrame:
+def _rest(shared: DataFrame, sketches: DataFrame, levels: Levels) -> DataFrame:
     """All pairs of different components that share a key and can be similar: (level, a, b)."""
     sizes = shared.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("of_key"))
     members = pinned(shared.join(sizes.where("lo < hi").select("key", "of_key"), "key"))
@@ -237,7 +247,7 @@ def _rest(shared: DataFrame, sets: DataFrame, levels: Levels) -> DataFrame:
     pairs = left.join(right.drop("level"), "key").where("a < b and ca <> cb").select("level", "a", "b")
     parts = F.ceil(F.col("of_key") / GROUP_PART)
     met = (
-        many.join(_sketches(sets, many.select("level", "row").distinct(), levels), ["level", "row"])
+        many.join(sketches, ["level", "row"])
         .withColumn("part", F.pmod(F.xxhash64("row"), parts))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
         .withColumns({"lo": F.least("part", "other"), "hi": F.greatest("part", "other")})
@@ -271,7 +281,8 @@ def jaccard_groups(docs: DataFrame, size: int = 3, percent: int = 90, key: str =
     several = pinned(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
     shared = pinned(members.join(several, "key").withColumn("level", F.col("key").bitwiseAND((1 << LEVEL_BITS) - 1).cast("int")))
     related = shared.select("row").distinct().join(alone.select("row", "text_digest"), "row")
-    ngrams = pinned(_ngrams(docs, pinned(related), size))
+    ngrams = pinned(_ngrams(docs, pinned(related), size, levels))
+    sketches = pinned(ngrams.select("row", (F.octet_length("grams") / 8).cast("long").alias("n"), F.inline("sketches")))
     shared = shared.withColumn("component", F.col("row"))
     links, labelled = None, shared
     for number in (*CENTRES, 0):
@@ -281,8 +292,8 @@ def jaccard_groups(docs: DataFrame, size: int = 3, percent: int = 90, key: str =
             star = labelled.join(centres, "key").where("component <> cc")
             pairs = star.groupBy(F.least("row", "c").alias("a"), F.greatest("row", "c").alias("b")).agg(F.min("level").alias("level"))
         else:
-            pairs = _rest(labelled, ngrams, levels)
-        found = pinned(_links(pairs, ngrams, levels))
+            pairs = _rest(labelled, sketches, levels)
+        found = pinned(_links(pairs, ngrams, sketches, levels))
         links = found if links is None else links.unionByName(found)
         components = pinned(connected_components(links, "a", "b")).withColumnRenamed("node", "row")
         labelled = shared.drop("component").join(components, "row", "left").withColumn("component", F.coalesce("component", "row"))

@@ -58,6 +58,25 @@ def test_groups_match_all_pairs(documents, monkeypatch, part):
     assert got == plain_groups(texts, ids)
 
 
+def test_sets_of_texts_that_only_share_a_passage_stay_where_they_are(documents, monkeypatch):
+    moved, segments = [], jaccard._segments
+
+    def counted(sets, wanted, levels):
+        moved.append(wanted.count())
+        return segments(sets, wanted, levels)
+
+    monkeypatch.setattr(jaccard, "_segments", counted)
+    rnd = random.Random(3)
+    words = [f"w{i}" for i in range(300)]
+    passage = " ".join(rnd.choices(words, k=160))
+    texts = [passage + " " + " ".join(rnd.choices(words, k=40)) for _ in range(30)]
+    copy = " ".join(rnd.choices(words, k=200))
+    texts += [copy, copy + " end"]
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_groups(documents(texts)).collect()}
+    assert got == {i: min(i, 30) for i in range(32)}
+    assert sum(moved) == 2
+
+
 def test_similar_sets_share_a_key():
     rng, levels = np.random.default_rng(4), Levels(90)
     for _ in range(3000):
