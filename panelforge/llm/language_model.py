@@ -23,14 +23,21 @@ TAIL_LENGTHS = 12
 TAILS = 2 * TAIL_LENGTHS
 #: Words whose counts travel to the tasks; the counts of all others are joined.
 COMMON_WORDS = 200_000
-#: Steps of a training window and of a scoring window, and texts trained on side by side.
-TRAIN_STEPS, SCORE_STEPS, TRAIN_BATCH = 64, 16, 64
+#: Steps of a training window and of a scoring window, and texts trained on and scored side by side.
+TRAIN_STEPS, SCORE_STEPS, TRAIN_BATCH, SCORE_BATCH = 64, 16, 64, 256
 #: Tokens that a change of the weights rests on at least, also when few long texts are left.
 LEAST_TRAINED = TRAIN_BATCH * TRAIN_STEPS // 4
+#: Weights changed at once, so that they stay in a core's cache.
+WEIGHTS_PIECE = 1 << 14
 #: The end of a text, counted as a token; no word is empty.
 END = b""
 
 
+def _keep_freed_memory() -> None:
+    """Free one large block, after which the C library keeps those of a window for the next instead of returning them."""
+    np.empty(30 << 20, dtype=np.uint8)
+
+
 def tail_class(word: bytes) -> int:
     return 2 * min((len(word) - 1) // 2, TAIL_LENGTHS - 1) + (not word.isascii())
 
@@ -47,10 +54,6 @@ def softmax_logs(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np
     return logs - np.log(sums), sums
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * (1 + np.tanh(0.5 * x))
-
-
 @dataclass
 class Lexicon:
     """What the tasks know of the corpus: the common words with their counts, and totals."""
@@ -115,43 +118,76 @@ class RecurrentModel:
         model.class_bias[:] = np.log(totals / totals.sum())
         return model
 
-    def step(self, symbols: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        given, past = self.inputs[symbols], state @ self.state
-        gates = _sigmoid(given[:, : 2 * UNITS] + past[:, : 2 * UNITS])
-        keep, reset = gates[:, :UNITS], gates[:, UNITS:]
-        fresh = np.tanh(given[:, 2 * UNITS :] + reset * past[:, 2 * UNITS :])
-        return fresh + keep * (state - fresh), keep, reset, fresh, past[:, 2 * UNITS :]
+    def walk(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+        """States before and after every step of a window (step x text), the gates, and the state's part in them.
+
+        Gates are kept apart (gate x step x text x unit): how much of the state stays, how much of it the new one sees, and the new one.
+        """
+        gates = np.empty((3, *inputs.shape, UNITS), dtype=self.flat.dtype)
+        for gate, weights in zip(gates, np.split(self.inputs, 3, axis=1), strict=True):
+            gate[:] = weights[inputs]
+        weights = np.stack(np.split(self.state, 3, axis=1))
+        # A sigmoid is half of one plus the hyperbolic tangent of half.
+        gates[:2] *= 0.5
+        weights[:2] *= 0.5
+        past = np.empty_like(gates)
+        states = np.empty((len(inputs) + 1, *state.shape), dtype=self.flat.dtype)
+        states[0] = state
+        for t, (before, after) in enumerate(zip(states[:-1], states[1:], strict=True)):
+            held, shut, fresh = past[:, t], gates[:2, t], gates[2, t]
+            np.matmul(before, weights, out=held)
+            shut += held[:2]
+            np.tanh(shut, out=shut)
+            shut += 1
+            shut *= 0.5
+            np.multiply(shut[1], held[2], out=after)
+            fresh += after
+            np.tanh(fresh, out=fresh)
+            np.subtract(before, fresh, out=after)
+            after *= shut[0]
+            after += fresh
+        return states, gates, past[2]
 
     def log_chances(self, states: np.ndarray, targets: np.ndarray, grown: RecurrentModel | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log probability of each target's class and word.
 
         With ``grown``, adds the loss's gradients to it and returns those of the states.
         """
-        group = np.where(targets < MODEL_WORDS, targets // CLASS_WORDS, targets - MODEL_WORDS + CLASSES)
-        shares = self.classes.T @ states.T + self.class_bias[:, None]
-        total, sums = softmax_logs(shares, group)
-        pull = None
-        if grown:
-            shares /= sums
-            shares[group, np.arange(len(group))] -= 1
-            grown.classes += (shares @ states).T
-            grown.class_bias += shares.sum(axis=1)
-            pull = (self.classes @ shares).T
+        group = np.where(targets < MODEL_WORDS, targets // CLASS_WORDS, targets - MODEL_WORDS + CLASSES).astype(np.int16)
         order = group.argsort(kind="stable")
-        ends = np.searchsorted(group[order], np.arange(CLASSES + 1))
-        sorted_states, spots = states[order], targets[order] % CLASS_WORDS
-        for c in np.flatnonzero(np.diff(ends)):
-            part = slice(ends[c], ends[c + 1])
-            own, spot = sorted_states[part], spots[part]
-            shares = self.words[c] @ own.T + self.word_bias[c][:, None]
-            logs, sums = softmax_logs(shares, spot)
-            total[order[part]] += logs
-            if grown:
-                shares /= sums
-                shares[spot, np.arange(len(spot))] -= 1
-                grown.words[c] += shares @ own
-                grown.word_bias[c] += shares.sum(axis=1)
-                pull[order[part]] += shares.T @ self.words[c]
+        group = group[order]
+        ends = np.searchsorted(group, np.arange(CLASSES + 1))
+        parts = [(c, slice(ends[c], ends[c + 1])) for c in np.flatnonzero(np.diff(ends)).tolist()]
+        spots = targets[order[: ends[-1]]] % CLASS_WORDS
+        # The last unit is always one, and its weights are the biases.
+        own = np.ones((len(order), UNITS + 1), dtype=states.dtype)
+        own[:, :UNITS] = states[order]
+        classes = np.concatenate([self.classes, self.class_bias[None]])
+        words = np.concatenate([self.words, self.word_bias[:, :, None]], axis=2)
+        shares = classes.T @ own.T
+        inside = np.empty((CLASS_WORDS, len(spots)), dtype=states.dtype)
+        for c, part in parts:
+            np.matmul(words[c], own[part].T, out=inside[:, part])
+        logs, sums = softmax_logs(shares, group)
+        word_logs, word_sums = softmax_logs(inside, spots)
+        logs[: len(spots)] += word_logs
+        total, pull = np.empty_like(logs), None
+        total[order] = logs
+        if grown:
+            for chances, whole, chosen in ((shares, sums, group), (inside, word_sums, spots)):
+                chances *= 1 / whole
+                chances[chosen, np.arange(len(chosen))] -= 1
+            change = shares @ own
+            grown.classes += change[:, :UNITS].T
+            grown.class_bias += change[:, UNITS]
+            pulls = shares.T @ self.classes.T
+            for c, part in parts:
+                change = inside[:, part] @ own[part]
+                grown.words[c] += change[:, :UNITS]
+                grown.word_bias[c] += change[:, UNITS]
+                pulls[part] += inside[:, part].T @ self.words[c]
+            pull = np.empty_like(pulls)
+            pull[order] = pulls
         return total, pull
 
     def gradients(self, symbols: np.ndarray, state: np.ndarray | None = None) -> np.ndarray:
@@ -160,62 +196,63 @@ class RecurrentModel:
         The windows start from ``state``, which then takes the states they end in.
         """
         grown = RecurrentModel(np.zeros_like(self.flat))
-        inputs, targets = symbols[:, :-1].T, symbols[:, 1:].T
-        states, trail = [np.zeros((len(symbols), UNITS), dtype=np.float32) if state is None else state.copy()], []
-        for now in inputs:
-            after, *gates = self.step(np.maximum(now, 0), states[-1])
-            states.append(after)
-            trail.append(gates)
+        inputs, targets = np.maximum(symbols[:, :-1].T, 0), symbols[:, 1:].T.ravel()
+        states, gates, past = self.walk(inputs, np.zeros((len(symbols), UNITS), dtype=np.float32) if state is None else state)
         if state is not None:
             state[:] = states[-1]
-        real = targets >= 0
-        pulls = np.zeros((*targets.shape, UNITS), dtype=np.float32)
-        pulls[real] = self.log_chances(np.stack(states[1:])[real], targets[real], grown)[1]
+        real = np.flatnonzero(targets >= 0)
+        pulls = np.zeros(past.shape, dtype=self.flat.dtype)
+        pulls.reshape(-1, UNITS)[real] = self.log_chances(states[1:].reshape(-1, UNITS)[real], targets[real], grown)[1]
+        # How the gates' inputs move the state, for all steps at once; the way back then only scales it.
+        keep, reset, fresh = gates
+        new = (1 - keep) * (1 - fresh * fresh)
+        moved = np.empty_like(gates)
+        np.multiply((states[:-1] - fresh) * keep, 1 - keep, out=moved[0])
+        np.multiply(new, reset, out=moved[2])
+        np.multiply(moved[2] * past, 1 - reset, out=moved[1])
+        weights = np.stack([part.T for part in np.split(self.state, 3, axis=1)])
         back = np.zeros_like(states[0])
-        given, past_given = (np.empty((*targets.shape, 3 * UNITS), dtype=self.flat.dtype) for _ in range(2))
         for t in range(len(inputs) - 1, -1, -1):
-            keep, reset, fresh, past = trail[t]
-            back = back + pulls[t]
-            new = back * (1 - keep) * (1 - fresh * fresh)
-            given[t, :, :UNITS] = back * (states[t] - fresh) * keep * (1 - keep)
-            given[t, :, UNITS : 2 * UNITS] = new * past * reset * (1 - reset)
-            given[t, :, 2 * UNITS :] = new
-            past_given[t] = given[t]
-            past_given[t, :, 2 * UNITS :] *= reset
-            back = back * keep + past_given[t] @ self.state.T
-        grown.state += np.concatenate(states[:-1]).T @ past_given.reshape(-1, 3 * UNITS)
-        read = np.maximum(inputs, 0).ravel()
+            back += pulls[t]
+            pulls[t] = back
+            moved[:, t] *= back
+            back *= keep[t]
+            for part in np.matmul(moved[:, t], weights):
+                back += part
+        before = states[:-1].reshape(-1, UNITS).T
+        grown.state += np.concatenate([before @ part.reshape(-1, UNITS) for part in moved], axis=1)
+        np.multiply(pulls, new, out=moved[2])
+        read = inputs.ravel()[real].astype(np.int16)
         order = read.argsort(kind="stable")
         symbol, first = np.unique(read[order], return_index=True)
-        grown.inputs[symbol] = np.add.reduceat(given.reshape(-1, 3 * UNITS)[order], first, axis=0)
-        return grown.flat / max(1, int(real.sum()))
+        rows = np.concatenate([part.reshape(-1, UNITS)[real[order]] for part in moved], axis=1)
+        grown.inputs[symbol] = np.add.reduceat(rows, first, axis=0)
+        grown.flat /= max(1, len(real))
+        return grown.flat
 
     def text_scores(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Natural log probability of every text's classes and words, all texts walking side by side.
+        """Natural log probability of every text's classes and words, texts of like length walking side by side.
 
         Each text's state is carried from one window of steps to the next until the text ends.
         """
-        sizes = np.array([len(t) for t in texts])
+        sizes, total = np.array([len(t) for t in texts], dtype=np.int64), np.zeros(len(texts))
         order = (-sizes).argsort(kind="stable")
-        sizes = sizes[order]
-        starts = np.cumsum(sizes) - sizes
-        tokens = np.concatenate([texts[i] for i in order]) if texts else np.zeros(0, dtype=np.int64)
-        total, state = np.zeros(len(texts)), np.zeros((len(texts), UNITS), dtype=np.float32)
-        last = np.zeros(len(texts), dtype=np.int64)
-        for first in range(0, int(sizes.max(initial=0)), SCORE_STEPS):
-            seen, goals, owners = [], [], []
-            for t in range(first, min(first + SCORE_STEPS, int(sizes[0]))):
-                live = int(np.searchsorted(-sizes, -t, side="left"))
-                state = self.step(last[:live], state[:live])[0]
-                last = tokens[starts[:live] + t]
-                seen.append(state)
-                goals.append(last)
-                owners.append(np.arange(live))
-            logs, _ = self.log_chances(np.concatenate(seen), np.concatenate(goals))
-            total += np.bincount(np.concatenate(owners), logs, len(total))
-        scores = np.empty(len(texts))
-        scores[order] = total
-        return scores
+        for at in range(0, len(order), SCORE_BATCH):
+            rows = order[at : at + SCORE_BATCH]
+            state, last = np.zeros((len(rows), UNITS), dtype=np.float32), np.zeros(len(rows), dtype=np.int64)
+            for first in range(0, int(sizes[rows[0]]), SCORE_STEPS):
+                rows = rows[: np.searchsorted(-sizes[rows], -first, side="left")]
+                goals = np.full((len(rows), min(SCORE_STEPS, int(sizes[rows[0]]) - first)), -1, dtype=np.int64)
+                for goal, row in zip(goals, rows.tolist(), strict=True):
+                    part = texts[row][first : first + SCORE_STEPS]
+                    goal[: len(part)] = part
+                inputs = np.concatenate([last[: len(rows), None], np.maximum(goals[:, :-1], 0)], axis=1)
+                states = self.walk(inputs.T, state[: len(rows)])[0]
+                state, last = states[-1], goals[:, -1]
+                step, owner = np.nonzero(goals.T >= 0)
+                logs, _ = self.log_chances(states[1:][step, owner], goals[owner, step])
+                total[rows] += np.bincount(owner, logs, len(rows))
+        return total
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -276,27 +313,48 @@ def _windows(texts: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarr
 
 def _trained_part(model: RecurrentModel, texts: Iterator[np.ndarray], rate: float) -> tuple[np.ndarray, int]:
     """Weights after one pass over whole texts by gradient steps scaled to their recent size, and the tokens learnt."""
+    _keep_freed_memory()
     model, trained = RecurrentModel(model.flat.copy()), 0
     mean, square, steps = np.zeros_like(model.flat), np.zeros_like(model.flat), 0
     waiting, total = 0, np.zeros_like(model.flat)
-
-    def learn() -> None:
-        nonlocal mean, square, steps, trained, waiting
-        gradient, steps = total / waiting, steps + 1
-        mean += 0.1 * (gradient - mean)
-        square += 0.01 * (gradient * gradient - square)
-        model.flat -= rate * (mean / (1 - 0.9**steps)) / (np.sqrt(square / (1 - 0.99**steps)) + 1e-6)
-        trained += waiting
-        total[:], waiting = 0, 0
+    spare = np.empty(WEIGHTS_PIECE, dtype=model.flat.dtype)
+
+    def learn(gradient: np.ndarray) -> None:
+        nonlocal steps
+        steps += 1
+        pace, size = rate / (1 - 0.9**steps), (1 - 0.99**steps) ** -0.5
+        for at in range(0, len(gradient), WEIGHTS_PIECE):
+            now, recent, power, flat = (a[at : at + WEIGHTS_PIECE] for a in (gradient, mean, square, model.flat))
+            change = spare[: len(now)]
+            np.subtract(now, recent, out=change)
+            change *= 0.1
+            recent += change
+            np.multiply(now, now, out=change)
+            change -= power
+            change *= 0.01
+            power += change
+            np.sqrt(power, out=change)
+            change *= size
+            change += 1e-6
+            np.divide(recent, change, out=change)
+            change *= pace
+            flat -= change
 
     for batch, state in _windows(texts):
         tokens = int((batch[:, 1:] >= 0).sum())
-        total += tokens * model.gradients(batch, state)
+        gradient = model.gradients(batch, state)
+        trained += tokens
+        if not waiting and tokens >= LEAST_TRAINED:
+            learn(gradient)
+            continue
+        gradient *= tokens
+        total += gradient
         waiting += tokens
         if waiting >= LEAST_TRAINED:
-            learn()
+            learn(total / waiting)
+            total[:], waiting = 0, 0
     if waiting:
-        learn()
+        learn(total / waiting)
     return model.flat, trained
 
 
@@ -368,6 +426,7 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     rare_type = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _keep_freed_memory()
         known, net = shared.value, RecurrentModel(weights.value)
         shares = np.concatenate([np.zeros(MODEL_WORDS), np.log10(np.maximum(known.tail_tokens, 0) + 1)])
         for batch in batches:

@@ -106,3 +106,14 @@ def test_windows_in_turn_end_in_the_state_of_the_whole():
     model.gradients(symbols[:, 2:], parts)
     assert np.abs(whole).max() > 0
     assert np.allclose(whole, parts)
+
+
+def test_many_texts_are_scored_in_small_windows_as_if_alone(monkeypatch):
+    lexicon = Lexicon({END: 0, b"a": 1, b"b": 2}, np.array([3, 5, 2]), np.zeros(24), 10, 3)
+    model, rng, met = RecurrentModel.from_counts(lexicon), np.random.default_rng(1), []
+    texts = [rng.integers(0, 4120, size) for size in rng.integers(1, 40, 1000)]
+    alone = [model.text_scores([text])[0] for text in texts[:50]]
+    chances = RecurrentModel.log_chances
+    monkeypatch.setattr(RecurrentModel, "log_chances", lambda self, states, *rest: met.append(len(states)) or chances(self, states, *rest))
+    assert np.allclose(model.text_scores(texts)[:50], alone, rtol=1e-5)
+    assert sum(met) == sum(map(len, texts)) and max(met) <= 4096
