@@ -36,7 +36,8 @@ LEVEL_BITS = 7
 #: Documents whose texts or sets are fetched by a broadcast of their keys; more are joined by a shuffle.
 BROADCAST_ROWS = 1 << 20
 #: Bytes of n-gram sets up to which every task gets them all; larger ones are joined by a shuffle.
-BROADCAST_BYTES = 1 << 26
+#: Spark's driver holds them several times while it hands them out.
+BROADCAST_BYTES = 1 << 24
 #: Members of a group that are compared with all others, by round, before the pairs that are left.
 CENTRES = (1, 8)
 #: Members of a group whose pairs are all joined, and of a larger one that are compared in one task.
