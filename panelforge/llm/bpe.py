@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 #: Contractions, words, numbers, other signs (each with one leading space) and runs of white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PAIRED_SPACE, BETWEEN_WORDS = re.compile(r"\s\s"), re.compile(r"(?<=\S)(?= \S)")
-#: Distinct words whose ids a Python worker keeps; the least recently used give way.
+#: Distinct words whose ids a task keeps; the least recently used give way.
 KEPT_WORDS = 1 << 17
+#: Documents encoded or decoded at once, so that their tokens need little memory.
+BLOCK = 500
 #: Bytes from which a word's pairs are kept in a heap, and from which it is not remembered.
 LONG_WORD = 256
 
@@ -75,9 +77,8 @@ def _merged_long(word: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
     return tuple(parts)
 
 
-@lru_cache(maxsize=1)
 def _chunk_encoder(table: bytes) -> Callable[[str], bytes]:
-    """A worker's encoder of text chunks into 32-bit ids; it keeps what earlier batches and tasks taught it."""
+    """Encoder of text chunks into 32-bit ids; the words it remembers go with it, as workers outlive their tasks."""
     ranks, split = parsed_ranks(table), regex.compile(SPLIT_PATTERN).findall
 
     def word_ids(word: str) -> bytes:
@@ -105,7 +106,7 @@ def chunks(text: str) -> list[str]:
 def encode_documents(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Token ids of every whole text: (key, ids).
 
-    A text is split by ``SPLIT_PATTERN`` and a worker encodes each distinct
+    A text is split by ``SPLIT_PATTERN`` and a task encodes each distinct
     word once while it remembers it. ``ranks_path`` is read where the job is
     built. Special tokens are plain text. Null and empty texts have no ids.
     """
@@ -113,7 +114,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, key: str = "doc_id", text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _chunk_encoder(table)
-        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, len(whole), 500)):
+        for batch in (whole.slice(at, BLOCK) for whole in batches for at in range(0, len(whole), BLOCK)):
             ids = [b"".join(map(encode, chunks(value.as_py()))) for value in batch.column(1)]
             ends = pa.array([0, *accumulate(len(own) // 4 for own in ids)], pa.int32())
             flat = pa.array(np.frombuffer(b"".join(ids), dtype=np.int32))
@@ -136,7 +137,6 @@ def decode_documents(encoded: DataFrame, ranks_path: str, ids: str = "ids", deco
     """
     table = Path(ranks_path).read_bytes()
 
-    @F.arrow_udf("binary")
     def joined(column: pa.Array) -> pa.Array:
         pieces = _pieces(table).take(column.flatten())
         if pieces.null_count:
@@ -148,4 +148,8 @@ def decode_documents(encoded: DataFrame, ranks_path: str, ids: str = "ids", deco
         whole = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(text_ends), data])
         return whole.cast(pa.binary())
 
-    return encoded.withColumn(decoded, joined(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
+    @F.arrow_udf("binary")
+    def texts(column: pa.Array) -> pa.Array:
+        return pa.concat_arrays([joined(column.slice(at, BLOCK)) for at in range(0, max(1, len(column)), BLOCK)])
+
+    return encoded.withColumn(decoded, texts(F.coalesce(F.col(ids), F.array().cast("array<int>"))))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 import time
+import weakref
 from pathlib import Path
 
 import tiktoken
 
-from panelforge.llm.bpe import SPLIT_PATTERN, decode_documents, encode_documents, merged, parsed_ranks
+from panelforge.llm.bpe import BLOCK, SPLIT_PATTERN, _chunk_encoder, decode_documents, encode_documents, merged, parsed_ranks
 
 TEXTS = [
     None, "", " ", "a b  c  d", "Don't stop, we'll see!", "line\n\n  next \t end  ", "日本語テキスト 🙂🙂 I'LL\r\n x",
@@ -37,3 +38,17 @@ def test_a_word_of_a_million_bytes(ranks_path):
 
 def test_empty_table(documents, ranks_path):
     assert decode_documents(encode_documents(documents([]), ranks_path), ranks_path).count() == 0
+
+
+def test_remembered_words_go_with_their_task(ranks_path):
+    encode = _chunk_encoder(Path(ranks_path).read_bytes())
+    assert encode(" remembered")
+    gone = weakref.ref(encode)
+    del encode
+    assert gone() is None
+
+
+def test_many_documents_are_decoded_in_blocks(documents, ranks_path):
+    texts = [None if i % 7 == 0 else f"text {i} " * (i % 5) for i in range(2 * BLOCK + 100)]
+    rows = decode_documents(encode_documents(documents(texts).coalesce(1), ranks_path), ranks_path).collect()
+    assert {r["doc_id"]: bytes(r["decoded"]).decode() for r in rows} == {i: t or "" for i, t in enumerate(texts)}
