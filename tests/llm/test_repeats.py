@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 
 import pytest
 
-from panelforge.llm import repeats
+from panelforge.llm import jobs, repeats
 
 
 def plain_removal(texts: list[bytes], length: int) -> list[bytes]:
@@ -69,3 +70,15 @@ def test_a_column_of_the_result_s_name_is_replaced(spark):
     docs = spark.createDataFrame([(1, "ab" * 60, 5, "x")], "doc_id long, text string, stripped int, own string")
     row = repeats.remove_repeats(docs, 50).first()
     assert (row["stripped"]["n_removed"], row["own"], len(row)) == (120, "x", 4)
+
+
+def test_job_returns_the_remaining_text(spark, documents, tmp_path):
+    rnd = random.Random(7)
+    shared, own = ("".join(rnd.choice("abcdefgh ") for _ in range(size)) for size in (450, 90))
+    # The bytes of é and è start alike, so the cut parts these characters.
+    texts = [own + shared + "é", shared + "è", own, None]
+    documents(texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r["doc_id"]: r for r in jobs.documents_without_repeats(spark, str(tmp_path)).collect()}
+    assert [rows[i]["text"] for i in range(4)] == [own + "\ufffd", "\ufffd", own, ""]
+    kept = plain_removal([(t or "").encode() for t in texts], 400)
+    assert [rows[i]["kept_sha256"] for i in range(4)] == [hashlib.sha256(k).hexdigest() for k in kept]
